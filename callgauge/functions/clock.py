@@ -62,6 +62,15 @@ class DayWindow:
         return rows
 
 
+def without_zones(rows: DataFrame) -> DataFrame:
+    """Turn every zoned timestamp column into the zone-less UTC time of the same instant."""
+    zoned = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    if not zoned:
+        return rows
+    epoch, tick = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.lit(timedelta(microseconds=1))
+    return rows.withColumns({name: epoch + tick * F.unix_micros(name) for name in zoned})
+
+
 def local_time(timestamp: Column | str) -> Column:
     """A UTC timestamp on the local clock."""
     return as_column(timestamp) - F.lit(LOCAL_CLOCK_LAG)
@@ -106,3 +115,8 @@ def microsecond_number(timestamp: Column | str) -> Column:
     """A timestamp as an exact count of microseconds."""
     seconds = (as_column(timestamp) - F.expr(_ORIGIN)).cast("decimal(18,6)")
     return (seconds * MICROS_PER_SECOND).cast("bigint")
+
+
+def time_of_microsecond(number: Column) -> Column:
+    """Inverse of `microsecond_number`."""
+    return F.expr(_ORIGIN) + F.lit(timedelta(microseconds=1)) * number

@@ -13,7 +13,7 @@ from callgauge.session import run_concurrently
 from callgauge.sinks.folder import Folder
 from callgauge.sinks.versioned import VersionedTable
 from callgauge.sources.schemas import CLIENTS, DAY, PAYMENTS, SECURITY
-from callgauge.sources.tables import read_reports
+from callgauge.sources.tables import months_in, read_reports
 from callgauge.sources.workspace import new_folder
 
 
@@ -45,8 +45,7 @@ class PercentileHistory:
 
     def backfill(self, reports: DataFrame, max_months: int | None = None) -> int:
         """Write the oldest unfinished months, `max_months` at most; return how many are left."""
-        days = reports.select(DAY).dropna().distinct()
-        months = {row[0] for row in days.select(month_start(DAY)).collect()}
+        months = set(map(date.fromisoformat, months_in(reports)))
         pending = sorted(months - set(self.finished_months()))
 
         def write(month: date) -> None:

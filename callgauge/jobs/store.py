@@ -21,7 +21,7 @@ LOADED = "loaded"
 
 
 def validate_reports(reports: DataFrame) -> DataFrame:
-    """Add `outcome`: the first reason why no indicator could place the report, or `loaded`."""
+    """Add `outcome`: the first reason why the report is unusable, or `loaded`."""
     requirements = {
         "no_time": F.col("ts").isNotNull() & F.col("ts_to_date_gmt").isNotNull(),
         "bad_role": (F.col("source") == OPENDATA) | rules.has_role(rules.CLIENT, rules.SERVER),
@@ -86,7 +86,7 @@ def deduplicate_reports(spark: SparkSession, location: str, output: str | None =
     """Write `distinct_reports`: the two-sided reports without those stored or sent twice."""
     output = output or new_folder(spark, "distinct")
     distinct = collapse_copies(read_reports(spark, location, TWO_SIDED))
-    return replace_table(distinct, f"{output}/distinct_reports", ["source"])
+    return replace_table(distinct, f"{output}/distinct_reports", ["source"], rebalance=False)
 
 
 def unified_calls(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

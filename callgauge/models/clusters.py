@@ -34,13 +34,14 @@ def cluster_connections(reports: DataFrame, clusters: int = 4, seed: int = 0) ->
 
     Every connection weighs the same, however many calls it makes.
     """
+    if clusters < 2:
+        raise ValueError(f"there must be at least two clusters: {clusters}")
     profiles = materialize(profile_connections(reports))
-    features = profiles.withColumn("features", array_to_vector("profile"))
     possible = profiles.select("profile").distinct().limit(clusters).count()
     if possible < 2:
-        assigned = profiles.withColumn("cluster", F.lit(0))
-    else:
-        assigned = _fit(features, possible, seed).transform(features).drop("features")
+        return profiles.withColumns({"cluster": F.lit(0), "squared_distance": F.lit(0.0)})
+    features = profiles.withColumn("features", array_to_vector("profile"))
+    assigned = _fit(features, possible, seed).transform(features).drop("features")
 
     mean = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS))
     # One row per cluster, so it is always small enough to broadcast.

@@ -11,7 +11,7 @@ however many rows or distinct values the group has.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callgauge.functions.arithmetic import as_column, quotient
@@ -40,8 +40,13 @@ def exact_percentiles(
     values = rows.select(*keys, as_column(value).cast("bigint").alias("value"))
 
     passes = [materialize(_first_pass(values, keys, sorted(set(percents.values()))))]
-    while not (undecided := passes[-1].where(_is_undecided())).isEmpty():
-        passes.append(materialize(_narrow(values, keys, undecided)))
+    while True:
+        undecided = passes[-1].where(_is_undecided())
+        lowest, highest = undecided.agg(F.min("low"), F.max("high")).first()
+        if lowest is None:
+            break
+        in_question = values.where(F.col("value").between(lowest, highest))
+        passes.append(materialize(_narrow(in_question, keys, undecided)))
 
     found = reduce(DataFrame.unionByName, passes).where(~_is_undecided())
     answer = F.when(F.col("rank") == 1, F.col("low")).otherwise(F.col("high"))
@@ -59,6 +64,10 @@ def _is_undecided() -> Column:
     return (F.col("rank") > 1) & (F.col("rank") < F.col("size")) & (F.col("low") < F.col("high"))
 
 
+def _ranges_up_to(keys: Sequence[str], end: int) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, end)
+
+
 def _count_ranges(values: DataFrame, keys: Sequence[str], step: Column) -> DataFrame:
     """Count the values per group and `step`, which must not fall as the value grows."""
     ranges = values.groupBy(*keys, step.alias("step")).agg(
@@ -67,7 +76,7 @@ def _count_ranges(values: DataFrame, keys: Sequence[str], step: Column) -> DataF
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    so_far = Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _ranges_up_to(keys, Window.currentRow)
     return ranges.withColumn("below", F.sum("size").over(so_far) - F.col("size"))
 
 
@@ -82,7 +91,7 @@ def _first_pass(values: DataFrame, keys: Sequence[str], percents: list[int]) ->
     value = F.col("value")
     coarse = _FINE_RANGES + F.floor(F.log2(value) * _RANGES_PER_DOUBLING)
     step = F.when(value < 0, -1).when(value < _FINE_RANGES, value).otherwise(coarse)
-    group = Window.partitionBy(*keys)
+    group = _ranges_up_to(keys, Window.unboundedFollowing)
     ranges = _count_ranges(values, keys, step).withColumns(
         {"rows": F.sum("range_rows").over(group), "qtd": F.sum("size").over(group)}
     )

@@ -1,39 +1,79 @@
-"""Repeatable stratified sampling from rows that have no key."""
+"""Repeatable stratified sampling from rows that have no key.
+
+Every row, each copy of a repeated row included, waits an exponentially distributed time that is
+derived from its content and the seed, and the first to finish are drawn. The sample therefore
+does not depend on the order or partitioning of the input.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callgauge.operators.joins import join_null_safe
+from callgauge.operators.joins import join_lookup
+from callgauge.sources.workspace import materialize
+
+# About one row in this many of a large stratum gets past the cut-offs and is shuffled.
+_BUCKETS_PER_DRAW = 12
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw `size` rows per stratum without replacement; add `draw_number` and `stratum_rows`.
 
-    Every row, each copy of a repeated row included, waits an exponentially distributed time that
-    is derived from its content and the seed, and the first to finish are drawn. The sample
-    therefore does not depend on the order or partitioning of the input. Each task passes on only
-    its own first `size` rows of a stratum, so no stratum is ever gathered in one place.
+    Each task passes on only its own first `size` rows of a stratum, so no stratum is ever
+    gathered in one place.
     """
     if size < 1:
         raise ValueError(f"the sample size must be positive: {size}")
     # The hash skips nulls, so their places are hashed too.
-    null_marks = (F.isnull(column) for column in rows.columns)
-    distinct = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", F.xxhash64(F.lit(seed), *rows.columns, *null_marks))
+    content = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    hashed = rows.withColumn("_content", content).withColumn(
+        "_bucket", F.pmod("_content", size * _BUCKETS_PER_DRAW)
+    )
+    contenders = join_lookup(
+        hashed,
+        materialize(_cutoffs(hashed, strata, size)),
+        [*strata, "_bucket"],
+        condition=_exponential(F.lit(0)) / F.col("_bucket_rows") <= F.col("_cutoff"),
+    )
+    distinct = contenders.groupBy(*rows.columns, "stratum_rows", "_content").agg(
+        F.count("*").alias("_copies")
     )
-    waiting = distinct.withColumn("_wait", F.explode(_shortest_waits(size)))
     first_to_finish = Window.partitionBy(*strata).orderBy("_wait", "_content")
-    drawn = (
-        waiting.withColumn("draw_number", F.row_number().over(first_to_finish))
+    return (
+        distinct.withColumn("_wait", F.explode(_shortest_waits(size)))
+        .withColumn("draw_number", F.row_number().over(first_to_finish))
         .where(F.col("draw_number") <= size)
         .drop("_copies", "_content", "_wait")
     )
-    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    return join_null_safe(drawn, sizes, strata)
+
+
+def _exponential(number: Column) -> Column:
+    """The `number`-th standard exponential variate of a row's content."""
+    bits = F.shiftrightunsigned(F.xxhash64("_content", number.cast("bigint")), 11)
+    return -F.log((bits + 1) / 2.0**53)
+
+
+def _cutoffs(hashed: DataFrame, strata: Sequence[str], size: int) -> DataFrame:
+    """Per stratum and hash bucket, what it takes to rule out rows before counting their copies.
+
+    The first of a row's copies waits its first variate divided by the number of copies. So every
+    bucket has a row that is done by its smallest variate, and the `size`-th smallest of those is a
+    time by which the sample is full. A row is ruled out only if it would miss that time even if
+    its whole bucket were copies of it, so the sample is exactly what it would be without this.
+    """
+    buckets = hashed.groupBy(*strata, "_bucket").agg(
+        F.count("*").alias("_bucket_rows"), F.min(_exponential(F.lit(0))).alias("_smallest")
+    )
+    stratum = (
+        Window.partitionBy(*strata)
+        .orderBy("_smallest")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    full_by = F.coalesce(F.nth_value("_smallest", size).over(stratum), F.lit(float("inf")))
+    return buckets.withColumns(
+        {"_cutoff": full_by, "stratum_rows": F.sum("_bucket_rows").over(stratum)}
+    ).drop("_smallest")
 
 
 def _shortest_waits(size: int) -> Column:
@@ -45,9 +85,8 @@ def _shortest_waits(size: int) -> Column:
     copies = F.col("_copies")
 
     def add_next(waits: Column, finished: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_content", finished), 11) + 1) / 2.0**53
         previous = F.coalesce(F.try_element_at(waits, F.lit(-1)), F.lit(0.0))
-        return F.array_append(waits, previous - F.log(uniform) / (copies - finished))
+        return F.array_append(waits, previous + _exponential(finished) / (copies - finished))
 
     places = F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)
     return F.aggregate(places, F.array().cast("array<double>"), add_next)

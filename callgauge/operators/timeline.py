@@ -1,8 +1,8 @@
 """Comparing events with their neighbours in time, without a range join.
 
-A key's timeline is cut into short slices that are handled independently. Events near the edge of
-a slice are copied into the neighbouring slice, so each one sees all it needs. The input has one
-row per key and instant, so a slice is bounded by the resolution of the clock, not by traffic.
+A key's timeline is cut into slices that are handled independently. Rows near the edge of a slice
+are copied into the neighbouring slice, so each one sees all it needs. The input has one row per
+key and instant, and a slice of instants lasts seconds, so even the sharpest burst is spread out.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,51 +12,87 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.arithmetic import quotient
-from callgauge.functions.clock import microsecond_number
+from callgauge.functions.clock import MICROS_PER_SECOND, microsecond_number, time_of_microsecond
 
-# A slice is this many times as long as the stretch that is copied into it from its neighbours.
-_SLICE_TO_OVERLAP = 4
+_SECONDS_PER_SLICE = 3600
 
 
-def _micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+def _in_slices(rows: DataFrame, at: Column, length: int, back: int, ahead: int) -> DataFrame:
+    """Add `_slice` for rows that look `back` and `ahead` of `at`; `_own` is false on the copies."""
+    needed_in = F.sequence(quotient(at - ahead, length), quotient(at + back, length))
+    sliced = rows.withColumn("_slice", F.explode_outer(needed_in))
+    return sliced.withColumn("_own", F.col("_slice").eqNullSafe(quotient(at, length)))
 
 
-def _in_slices(events: DataFrame, time: str, look_back: int, look_ahead: int) -> DataFrame:
-    """Add `_at` in microseconds and `_slice`; `_own` is false on the copies."""
-    length = max(_SLICE_TO_OVERLAP * (look_back + look_ahead), 1)
-    at = F.col("_at")
-    needed_in = F.sequence(quotient(at - look_ahead, length), quotient(at + look_back, length))
-    return (
-        events.withColumn("_at", microsecond_number(time))
-        .withColumn("_slice", F.explode_outer(needed_in))
-        .withColumn("_own", F.col("_slice").eqNullSafe(quotient(at, length)))
-    )
+def sliding_peaks(
+    events: DataFrame,
+    keys: Sequence[str],
+    period: str,
+    time: str,
+    weight: str,
+    spans: Mapping[str, int],
+) -> DataFrame:
+    """Per key and `period`: the total `weight`, and each named span's highest load with its time.
 
+    An event's load is the weight of the key's events, of any period, in the span of whole seconds
+    that ends with it. The column `<name>` has the highest load of an event in the period and
+    `<name>_at` the earliest time at which it is reached.
 
-def _without_copies(sliced: DataFrame) -> DataFrame:
-    return sliced.where("_own").drop("_at", "_slice", "_own")
+    The load inside a second is its opening load plus what has entered and left since. So the
+    greatest rise is found within each second alone, and opening loads from totals per second.
+    """
+    seconds = _greatest_rises(events, keys, period, time, weight, spans)
+    sliced = _in_slices(seconds, F.col("_second"), _SECONDS_PER_SLICE, max(spans.values()), 0)
+    in_order = Window.partitionBy("_slice", *keys).orderBy("_second")
 
+    def total_until(offset: int) -> Column:
+        total = F.sum(weight).over(in_order.rangeBetween(Window.unboundedPreceding, offset))
+        return F.coalesce(total, F.lit(0))
 
-def trailing_sums(
-    events: DataFrame, keys: Sequence[str], time: str, weight: str, spans: Mapping[str, timedelta]
-) -> DataFrame:
-    """Add, for each named span, the summed `weight` of the key's events in (time - span, time].
+    def with_opening(name: str, span: int) -> Column:
+        opening = total_until(-1) - total_until(-1 - span)
+        return F.col(name).withField("load", F.col(name)["load"] + opening)
 
-    Each sum is the difference of two running totals, which costs the same for any burst, where
-    a sliding frame would be added up anew for every event.
-    """
-    sliced = _in_slices(events, time, look_back=_micros(max(spans.values())), look_ahead=0)
-    in_order = Window.partitionBy(*keys, "_slice").orderBy("_at")
+    loads = sliced.withColumns({name: with_opening(name, span) for name, span in spans.items()})
+    return (
+        loads.where("_own")
+        .groupBy(*keys, period)
+        .agg(
+            F.sum(weight).alias(weight),
+            *(F.max(name)["load"].alias(name) for name in spans),
+            *(time_of_microsecond(-F.max(name)["earliness"]).alias(f"{name}_at") for name in spans),
+        )
+    )
 
-    def total_until(offset: int) -> Column:
-        return F.sum(weight).over(in_order.rangeBetween(Window.unboundedPreceding, offset))
 
-    sums = {
-        name: total_until(0) - F.coalesce(total_until(-_micros(span)), F.lit(0))
-        for name, span in spans.items()
-    }
-    return _without_copies(sliced.withColumns(sums))
+def _greatest_rises(
+    events: DataFrame,
+    keys: Sequence[str],
+    period: str,
+    time: str,
+    weight: str,
+    spans: Mapping[str, int],
+) -> DataFrame:
+    """Every event enters at its time and leaves each span that much later."""
+    delay = F.col("_delay")
+    moves = (
+        events.select(*keys, period, weight, microsecond_number(time).alias("_at"))
+        .withColumn("_delay", F.explode(F.lit([0, *set(spans.values())])))
+        .withColumn("_at", F.col("_at") + delay.cast("bigint") * MICROS_PER_SECOND)
+        .withColumn("_second", quotient("_at", MICROS_PER_SECOND))
+    )
+    so_far = Window.partitionBy("_second", *keys).orderBy("_at")
+
+    def rise(span: int) -> Column:
+        change = F.when(delay == 0, F.col(weight)).when(delay == span, -F.col(weight))
+        return F.struct(F.sum(change).over(so_far).alias("load"), (-F.col("_at")).alias("earliness"))
+
+    risen = moves.withColumns({name: rise(span) for name, span in spans.items()})
+    return (
+        risen.where(delay == 0)
+        .groupBy("_second", *keys, period)
+        .agg(F.sum(weight).alias(weight), *(F.max(name).alias(name) for name in spans))
+    )
 
 
 def distance_to_nearest(
@@ -70,10 +106,11 @@ def distance_to_nearest(
 
     The distance is null if there is no such event within `reach`, or if the time is null.
     """
-    limit = _micros(reach)
-    sliced = _in_slices(events, time, look_back=limit, look_ahead=limit)
+    limit = reach // timedelta(microseconds=1)
     at = F.col("_at")
-    timeline = Window.partitionBy(*keys, "_slice")
+    timed = events.withColumn("_at", microsecond_number(time))
+    sliced = _in_slices(timed, at, max(4 * limit, 1), limit, limit)
+    timeline = Window.partitionBy("_slice", *keys)
 
     def distance(kind: Column) -> Column:
         before = F.max(F.when(kind, at)).over(timeline.orderBy(at))
@@ -82,4 +119,4 @@ def distance_to_nearest(
 
     measured = sliced.withColumns({name: distance(kind) for name, kind in kinds.items()})
     in_reach = {name: F.when(F.col(name) <= limit, F.col(name)) for name in kinds}
-    return _without_copies(measured).withColumns(in_reach)
+    return measured.where("_own").drop("_at", "_slice", "_own").withColumns(in_reach)

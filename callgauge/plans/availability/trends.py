@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callgauge.functions.arithmetic import quotient
 from callgauge.functions.clock import month_start
 from callgauge.plans.availability.daily import (
     API_DAY,
@@ -44,6 +45,28 @@ def average_trailing_days(reports: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
+def spend_error_budget(reports: DataFrame, target_per_mille: int = 995) -> DataFrame:
+    """Per month and API: the down minutes that the target allows, and those that occurred.
+
+    `exhausted_on` is the day on which the second first exceeded the first, null if it never did.
+    """
+    keys = ("month_start", *API)
+    daily = measure_availability(reports.dropna(subset=[DAY])).select(
+        "*", month_start(DAY), (F.col("total_minutes") - F.col("minutes_disponible")).alias("down")
+    )
+    month = Window.partitionBy(*keys)
+    allowed = F.sum("total_minutes").over(month) * (1000 - target_per_mille)
+    running = daily.withColumns(
+        {"budget": quotient(allowed, 1000), "spent": F.sum("down").over(month.orderBy(DAY))}
+    )
+    return running.groupBy(*keys).agg(
+        F.sum("total_minutes").alias("total_minutes"),
+        F.max("budget").alias("budget_minutes"),
+        F.sum("down").alias("down_minutes"),
+        F.min(F.when(F.col("spent") > F.col("budget"), F.col(DAY))).alias("exhausted_on"),
+    )
+
+
 def availability_monthly_ranking(spark: SparkSession, location: str) -> DataFrame:
     """Monthly league table of the institutions that serve the same endpoint and method."""
     return rank_among_peers(read_reports(spark, location, [CLIENTS]))
@@ -52,3 +75,10 @@ def availability_monthly_ranking(spark: SparkSession, location: str) -> DataFram
 def availability_trailing(spark: SparkSession, location: str, days: int = 90) -> DataFrame:
     """Long-run availability of each API, as a moving average of its daily figures."""
     return average_trailing_days(read_reports(spark, location, [CLIENTS]), days)
+
+
+def error_budget_monthly(
+    spark: SparkSession, location: str, target_per_mille: int = 995
+) -> DataFrame:
+    """How much of its monthly allowance of down minutes each API used, and when it ran out."""
+    return spend_error_budget(read_reports(spark, location, [CLIENTS]), target_per_mille)

@@ -25,10 +25,17 @@ def timed_calls(
 
 
 def measure_p95(reports: DataFrame, keys: Sequence[str] = DAY_API) -> DataFrame:
-    """Per key: the number of timed calls `qtd`, the position of their p95, and its exact value."""
-    found = exact_percentiles(timed_calls(reports), keys, "processtimespan", {"p95": 95})
+    """Per key: the number of timed calls `qtd`, the position of their p95, and its exact value.
+
+    Fractional times go to the nearest millisecond, so 0.3 counts, as 0. A time that no 64-bit
+    number can hold does not count.
+    """
+    milliseconds = F.col("processtimespan")
+    if dict(reports.dtypes)["processtimespan"] != "bigint":
+        milliseconds = F.round(milliseconds).try_cast("bigint")
+    found = exact_percentiles(timed_calls(reports), keys, milliseconds, {"p95": 95})
     position = nearest_rank("qtd", 95).alias("posicao_p95_nearest_rank")
-    return found.select(*keys, "qtd", position, "p95")
+    return found.where(F.col("qtd") > 0).select(*keys, "qtd", position, "p95")
 
 
 def estimate_p95(reports: DataFrame, result_type: str = "bigint") -> DataFrame:
@@ -74,6 +81,14 @@ def latency_p95_exact_one_api(
     return _in_key_order(measure_p95(reports))
 
 
+def latency_p95_opendata_exact(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
+    """Exact p95 response time of every open-data API per local day, in key order."""
+    reports = read_reports(spark, location, [OPENDATA], first_day, last_day, local_days=True)
+    return _in_key_order(measure_p95(reports.dropna(subset=[DAY])))
+
+
 def latency_p95_opendata_approx(
     spark: SparkSession, location: str, first_day: Day = "2025-03-01", last_day: Day = "2025-09-30"
 ) -> DataFrame:

@@ -1,13 +1,11 @@
 """Load figures for capacity planning."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.clock import minute_number
-from callgauge.operators.timeline import trailing_sums
+from callgauge.operators.timeline import sliding_peaks
 from callgauge.plans.overload.daily import measure_overload, with_overload_share
 from callgauge.sources.schemas import DAY, TWO_SIDED
 from callgauge.sources.tables import read_reports
@@ -23,18 +21,9 @@ def find_peaks(reports: DataFrame) -> DataFrame:
         .groupBy("serverorgid", DAY, "ts")
         .agg(F.count("*").alias("calls"))
     )
-    spans = {"load_1s": timedelta(seconds=1), "load_60s": timedelta(seconds=60)}
-    loads = trailing_sums(instants, ["serverorgid"], "ts", "calls", spans)
-    # One row per load level first, so that the highest level has a single earliest time.
-    levels = loads.groupBy("serverorgid", DAY, "load_60s").agg(
-        F.sum("calls").alias("calls"), F.max("load_1s").alias("load_1s"), F.min("ts").alias("ts")
-    )
-    return levels.groupBy("serverorgid", DAY).agg(
-        F.sum("calls").alias("calls"),
-        F.max("load_1s").alias("peak_1s"),
-        F.max("load_60s").alias("peak_60s"),
-        F.max_by("ts", "load_60s").alias("peak_at"),
-    )
+    spans = {"peak_1s": 1, "peak_60s": 60}
+    peaks = sliding_peaks(instants, ["serverorgid"], DAY, "ts", "calls", spans)
+    return peaks.select("serverorgid", DAY, "calls", *spans, F.col("peak_60s_at").alias("peak_at"))
 
 
 def band_by_load(reports: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from callgauge.plans.overload.daily import measure_overload
 from callgauge.plans.reporting.rates import measure_morning_rate
 from callgauge.plans.volume.daily import count_by_side
 from callgauge.sources.schemas import ALL_SOURCES, CLIENTS, DAY, INSTITUTIONS, RATED
-from callgauge.sources.tables import read_reports, read_table
+from callgauge.sources.tables import months_in, read_reports, read_table
 
 
 def score_institutions(reports: DataFrame, institutions: DataFrame) -> DataFrame:
@@ -37,10 +37,8 @@ def score_institutions(reports: DataFrame, institutions: DataFrame) -> DataFrame
     }
 
     keys = ["orgid", "month_start"]
-    months = clients.select(DAY).distinct().select(F.collect_set(month_start(DAY))).scalar()
-    card = institutions.withColumn("months", months).select(
-        "orgid", F.explode("months").alias("month_start"), "org_name"
-    )
+    months = F.explode(F.lit(months_in(clients)).cast("array<date>"))
+    card = institutions.select("orgid", months.alias("month_start"), "org_name")
     for name, monthly in measures.items():
         card = card.join(monthly.select(*keys, name), keys, "left")
     return card.fillna({"volume_total": 0})

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions import rules
-from callgauge.functions.arithmetic import holds, sum_where
-from callgauge.functions.clock import Day
+from callgauge.functions.arithmetic import holds, ratio, sum_where
+from callgauge.functions.clock import Day, month_start
 from callgauge.operators.percentiles import exact_percentiles
 from callgauge.operators.timeline import distance_to_nearest
 from callgauge.sources.schemas import DAY, RATED, TWO_SIDED
@@ -76,6 +76,33 @@ def find_near_matches(reports: DataFrame, reach: timedelta = timedelta(seconds=2
     )
 
 
+def compare_failure_rates(reports: DataFrame) -> DataFrame:
+    """Per month and server: the failure rate in its clients' reports and in its own.
+
+    Unlike availability this takes both reports of a call, and inconsistent ones too, since those
+    are where the sides disagree. A positive `understated_by` means that the server admits less.
+    """
+    judged = reports.where(
+        rules.has_role(rules.CLIENT, rules.SERVER)
+        & rules.has_status(rules.PAIRED, rules.UNPAIRED, rules.INCONSISTENT)
+        & rules.is_valid()
+    )
+
+    def count(role: str) -> Column:
+        return F.count_if(rules.has_role(role))
+
+    def failure_rate(role: str) -> Column:
+        return ratio(F.count_if(rules.has_role(role) & rules.is_failure()), count(role))
+
+    return judged.groupBy(month_start(DAY), "serverorgid").agg(
+        count(rules.CLIENT).alias("client_reports"),
+        count(rules.SERVER).alias("server_reports"),
+        failure_rate(rules.CLIENT).alias("client_failure_rate"),
+        failure_rate(rules.SERVER).alias("server_failure_rate"),
+        (failure_rate(rules.CLIENT) - failure_rate(rules.SERVER)).alias("understated_by"),
+    )
+
+
 def pair_reconciliation(
     spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
 ) -> DataFrame:
@@ -89,3 +116,8 @@ def unpaired_near_matches(
     """Unpaired reports that just failed to pair, told from those whose partner was never sent."""
     reports = read_reports(spark, location, RATED)
     return find_near_matches(reports, timedelta(seconds=reach_seconds))
+
+
+def failure_rate_by_side(spark: SparkSession, location: str) -> DataFrame:
+    """Whether servers report fewer failures than their clients see."""
+    return compare_failure_rates(read_reports(spark, location, TWO_SIDED))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import ratio
-from callgauge.functions.clock import Day, local_day
+from callgauge.functions.clock import Day, local_day, month_start
+from callgauge.operators.percentiles import exact_percentiles
 from callgauge.sources.schemas import DAY, TWO_SIDED
 from callgauge.sources.tables import read_reports
 
@@ -45,6 +46,22 @@ def measure_completeness(reports: DataFrame, max_lag_days: int = 7) -> DataFrame
     )
 
 
+def measure_delays(reports: DataFrame) -> DataFrame:
+    """Per month and reporter: exact percentiles of the whole minutes from call to arrival.
+
+    `timed_reports` leaves out the reports that lack a time or claim to precede their call.
+    """
+    delay = (F.col("arrived_at") - F.col("ts")).cast("interval minute").cast("bigint")
+    delays = reports.select(
+        month_start(DAY),
+        rules.reporter(),
+        F.when(F.col("arrived_at") >= F.col("ts"), delay).alias("delay"),
+    )
+    percents = {"p50_minutes": 50, "p95_minutes": 95, "p99_minutes": 99}
+    found = exact_percentiles(delays, ["month_start", "orgid"], "delay", percents)
+    return found.withColumnsRenamed({"rows": "reports", "qtd": "timed_reports"})
+
+
 def report_deadline_counts(
     spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
 ) -> DataFrame:
@@ -57,3 +74,8 @@ def arrival_completeness(
 ) -> DataFrame:
     """How complete each day's reports were over the next week, so when figures can be trusted."""
     return measure_completeness(read_reports(spark, location, TWO_SIDED, first_day, last_day))
+
+
+def report_delay_percentiles(spark: SparkSession, location: str) -> DataFrame:
+    """How long each institution takes to report, so how much room it has before a deadline."""
+    return measure_delays(read_reports(spark, location, TWO_SIDED))

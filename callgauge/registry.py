@@ -47,6 +47,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         availability.product_availability,
         availability_trends.availability_monthly_ranking,
         availability_trends.availability_trailing,
+        availability_trends.error_budget_monthly,
         outages.outage_episodes,
         outages.outage_client_impact,
         outages.shared_outage_minutes,
@@ -55,6 +56,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
     "latency": (
         latency.latency_p95_exact_daily,
         latency.latency_p95_exact_one_api,
+        latency.latency_p95_opendata_exact,
         latency.latency_p95_opendata_approx,
         latency.latency_p95_clients_approx,
         evidence.latency_p95_for_requests,
@@ -89,10 +91,12 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         rates.group_report_rate,
         timeliness.report_deadline_counts,
         timeliness.arrival_completeness,
+        timeliness.report_delay_percentiles,
         gaps.missing_reports_by_pair,
         gaps.silent_reporter_spells,
         pairing.pair_reconciliation,
         pairing.unpaired_near_matches,
+        pairing.failure_rate_by_side,
     ),
     "quality": (
         audit.report_quality_audit,

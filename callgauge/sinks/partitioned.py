@@ -12,29 +12,29 @@ from pyspark.sql import DataFrame
 from callgauge.functions.clock import DayWindow
 from callgauge.sinks.folder import Folder
 from callgauge.sources.schemas import DAY
-from callgauge.sources.workspace import cached
+from callgauge.sources.workspace import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _write(rows: DataFrame, path: str, partitions: Sequence[str], scope: str) -> None:
-    writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions)
-    writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)
+    writer = rows.write.partitionBy(*partitions).mode("overwrite")
+    writer.option("partitionOverwriteMode", scope).parquet(path)
 
 
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def replace_table(rows: DataFrame, path: str, partitions: Sequence[str]) -> DataFrame:
-    """Make `rows` the whole content of a table, and return the table as written."""
-    _write(rows, path, partitions, "static")
-    return _read_like(rows, path)
-
+def replace_table(
+    rows: DataFrame, path: str, partitions: Sequence[str], rebalance: bool = True
+) -> DataFrame:
+    """Make `rows` the whole content of a table, and return the table as written.
 
-def replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str]) -> None:
-    """Replace the partitions in which `rows` fall and keep all others."""
-    _write(rows, path, partitions, "dynamic")
+    Rows that come evenly spread and fall in few partitions need no `rebalance`.
+    """
+    _write(rows.hint("rebalance", *partitions) if rebalance else rows, path, partitions, "static")
+    return _read_like(rows, path)
 
 
 def replace_days(rows: DataFrame, path: str, window: DayWindow) -> DataFrame:
@@ -44,15 +44,13 @@ def replace_days(rows: DataFrame, path: str, window: DayWindow) -> DataFrame:
     an empty result, so no stale figure outlives a correction.
     """
     rows = window.restrict(rows, DAY)
-    published = {day for day in _stored_days(rows, path) if day in window}
-    if not published:
-        replace_partitions(rows, path, [DAY])
-    else:
-        with cached(rows):
-            replace_partitions(rows, path, [DAY])
-            current = {row[DAY] for row in rows.select(DAY).distinct().collect()}
-        for day in published - current:
-            rows.drop(DAY).limit(0).write.mode("overwrite").parquet(f"{path}/{DAY}={day}")
+    stale = {day for day in _stored_days(rows, path) if day in window}
+    if stale:
+        rows = materialize(rows)
+        stale -= {row[DAY] for row in rows.select(DAY).distinct().collect()}
+    _write(rows.hint("rebalance", DAY), path, [DAY], "dynamic")
+    for day in stale:
+        rows.drop(DAY).limit(0).write.mode("overwrite").parquet(f"{path}/{DAY}={day}")
     return window.restrict(_read_like(rows, path), DAY)
 
 

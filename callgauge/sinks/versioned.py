@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callgauge.operators.joins import join_null_safe
 from callgauge.sinks.folder import Folder
@@ -28,10 +29,22 @@ MAX_FOLDERS_PER_PARTITION = 32
 
 @dataclass(frozen=True)
 class _Commit:
+    """The folders of each partition, and the batches applied as inclusive ranges of numbers."""
+
     version: int = 0
-    batches: list[int] = field(default_factory=list)
+    batches: list[list[int]] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
 
+    def has_batch(self, batch: int | None) -> bool:
+        return batch is not None and any(first <= batch <= last for first, last in self.batches)
+
+    def batches_with(self, batch: int | None) -> list[list[int]]:
+        if batch is None:
+            return self.batches
+        if self.batches and self.batches[-1][1] == batch - 1:
+            return [*self.batches[:-1], [self.batches[-1][0], batch]]
+        return [*self.batches, [batch, batch]]
+
 
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
@@ -48,7 +61,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
         self._spark = spark
         self._path = path
-        self._empty = spark.read.schema(schema).parquet()
+        self._schema = StructType.fromDDL(schema)
         self._partition = F.coalesce(partition.cast("string"), F.lit("none")).alias(_PART)
         self._log = Folder(spark, f"{path}/commits")
         names = self._log.names()
@@ -56,7 +69,7 @@ class VersionedTable:
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether that batch has been applied."""
-        return batch in self._head().batches
+        return self._head().has_batch(batch)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which `rows` fall."""
@@ -64,15 +77,16 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of some or all partitions; later changes do not affect the frame."""
-        folders = self._head().folders
-        wanted = folders if partitions is None else partitions
-        paths = [f"{self._path}/{folder}" for part in wanted for folder in folders.get(part, [])]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths)
+        head = self._head()
+        return self._rows_of(head, head.folders if partitions is None else partitions)
 
-    def rewrite(self, partitions: Sequence[str], combine: Combine, batch: int | None = None) -> None:
+    def rewrite(
+        self, partitions: Sequence[str], combine: Combine, batch: int | None = None
+    ) -> None:
         """Replace `partitions` by `combine` of their stored rows."""
-        if not self.has_batch(batch):
-            self._commit(combine(self.read(partitions)), replaced=partitions, batch=batch)
+        head = self._head()
+        if not head.has_batch(batch):
+            self._commit(head, combine(self._rows_of(head, partitions)), partitions, batch)
 
     def merge(self, changes: DataFrame, combine: Combine, batch: int | None = None) -> None:
         """Rewrite the partitions in which `changes` fall, computing `changes` only once."""
@@ -104,7 +118,7 @@ class VersionedTable:
 
         Returns the partitions in which `changes` fall, also if the batch was applied before.
         """
-        sums = [F.sum(name).alias(name) for name in self._empty.columns if name not in keys]
+        sums = [F.sum(name).alias(name) for name in self._schema.names if name not in keys]
 
         def combine(stored: DataFrame) -> DataFrame:
             totals = stored.unionByName(changes).groupBy(*keys).agg(*sums)
@@ -148,18 +162,23 @@ class VersionedTable:
         names = Folder(self._spark, f"{self._path}/{write}").names()
         return {name.removeprefix(f"{_PART}="): f"{write}/{name}" for name in names}
 
-    def _commit(self, rows: DataFrame, replaced: Sequence[str], batch: int | None) -> None:
-        # Building on the commit that was read makes a second writer fail instead of being lost.
-        base = self._known
+    def _rows_of(self, commit: _Commit, partitions: Iterable[str]) -> DataFrame:
+        folders = (folder for part in partitions for folder in commit.folders.get(part, []))
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
+
+    def _commit(
+        self, base: _Commit, rows: DataFrame, replaced: Sequence[str], batch: int | None
+    ) -> None:
+        # Numbering on from the commit that was read makes a second writer fail, not be lost.
         version = base.version + 1
         write = f"data/{version}-{uuid.uuid4().hex}"
-        labelled = rows.select(*self._empty.columns, self._partition).hint("rebalance", _PART)
+        labelled = rows.select(*self._schema.names, self._partition).hint("rebalance", _PART)
         labelled.write.partitionBy(_PART).parquet(f"{self._path}/{write}")
 
         folders = {part: kept for part, kept in base.folders.items() if part not in replaced}
         for part, folder in self._written_folders(write).items():
             folders[part] = [*folders.get(part, []), folder]
-        batches = base.batches if batch is None else [*base.batches, batch]
-        commit = _Commit(version, batches, folders)
+        commit = _Commit(version, base.batches_with(batch), folders)
         self._log.publish_text(_commit_name(version), json.dumps(asdict(commit)))
         self._known = commit

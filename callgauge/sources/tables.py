@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.clock import Day, DayWindow
+from callgauge.functions.clock import Day, DayWindow, month_start, without_zones
 from callgauge.session import run_concurrently
 from callgauge.sources.schemas import (
     DAY,
@@ -39,10 +39,17 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read one input table with its declared columns and types."""
     if name := _catalog_name(location, table):
         columns = (F.col(column).cast(kind) for column, kind in TABLES[table].items())
-        return spark.table(name).select(*columns)
+        return without_zones(spark.table(name)).select(*columns)
     return spark.read.schema(declared_schema(table)).parquet(table_path(location, table))
 
 
+def count_files(spark: SparkSession, location: str, table: str) -> int:
+    """How many files a stream would find under `table_path`; none for a catalog table."""
+    if _catalog_name(location, table):
+        return 0
+    return len(read_table(spark, location, table).inputFiles())
+
+
 def require_declared_columns(spark: SparkSession, location: str, tables: Iterable[str]) -> None:
     """Raise `ValueError` if a table lacks a declared column, which would be read as nulls."""
 
@@ -57,6 +64,7 @@ def require_declared_columns(spark: SparkSession, location: str, tables: Iterabl
 
 
 def _align(source: str, rows: DataFrame) -> DataFrame:
+    rows = without_zones(rows)
     day = F.col("ts_to_date_gmt")
     if source == OPENDATA:
         absent = ("role", "clientorgid", "arrived_at")
@@ -73,9 +81,7 @@ def as_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
     The counting day is the local day `ts_to_date_gmt`, except for open data, where it is the
     UTC date of the call. Open data has a null role, client and arrival time.
     """
-    return reduce(
-        DataFrame.unionByName, (_align(source, rows) for source, rows in tables.items())
-    )
+    return reduce(DataFrame.unionByName, (_align(source, rows) for source, rows in tables.items()))
 
 
 def on_local_days(reports: DataFrame) -> DataFrame:
@@ -83,6 +89,12 @@ def on_local_days(reports: DataFrame) -> DataFrame:
     return reports.withColumn(DAY, F.col("ts_to_date_gmt"))
 
 
+def months_in(reports: DataFrame) -> list[str]:
+    """The first days of the months that have reports, in order, as ISO text."""
+    days = reports.select(DAY).dropna().distinct()
+    return sorted({row[0] for row in days.select(month_start(DAY).cast("string")).collect()})
+
+
 def read_reports(
     spark: SparkSession,
     location: str,

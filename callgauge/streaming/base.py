@@ -1,5 +1,6 @@
 """Running a stream: continuously, until it has caught up, or as a replay of stored tables."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from callgauge.session import run_concurrently
 from callgauge.sources.deliveries import read_deliveries
 from callgauge.sources.schemas import declared_schema, report_table
-from callgauge.sources.tables import as_reports, table_path
+from callgauge.sources.tables import as_reports, count_files, table_path
 from callgauge.sources.workspace import new_folder
 
 DEFAULT_DELIVERIES = 3
@@ -24,6 +25,7 @@ class Stream(ABC):
     """
 
     sources: ClassVar[Sequence[str]] = ()
+    needs_arrival_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -76,21 +78,33 @@ class Stream(ABC):
 
     @classmethod
     def replay(cls, spark: SparkSession, location: str, deliveries: int) -> DataFrame:
-        """Feed stored tables to a new stream in order of arrival, and return its final result.
+        """Feed stored tables to a new stream in `deliveries` batches; return its final result.
 
-        The stream stops after each delivery and resumes from its checkpoint for the next.
+        Tables that consist of enough files are streamed where they lie. Otherwise, or if the
+        stream needs its rows in order of arrival, they are copied into an inbox part by part, and
+        the stream stops after each part and resumes from its checkpoint for the next.
         """
-        folder = new_folder(spark, "replay")
-        inbox, tables = f"{folder}/inbox", cls.tables()
+        if deliveries < 1:
+            raise ValueError(f"the number of deliveries must be positive: {deliveries}")
+        stream = cls(spark, new_folder(spark, "replay"))
+        files = [count_files(spark, location, table) for table in cls.tables()]
+        if min(files) >= max(deliveries, 2) and not cls.needs_arrival_order:
+            stream.run(location, max_files=math.ceil(max(files) / deliveries))
+        else:
+            stream._run_on_copies(location, deliveries)
+        return stream.result()
+
+    def _run_on_copies(self, location: str, deliveries: int) -> None:
+        inbox = f"{self.folder}/inbox"
 
         def cut(table: str) -> list[tuple[str, DataFrame]]:
-            return [(table, part) for part in read_deliveries(spark, location, table, deliveries)]
+            parts = read_deliveries(self.spark, location, table, deliveries)
+            return [(table, part) for part in parts]
 
         def land(delivered: tuple[str, DataFrame]) -> None:
             table, part = delivered
             part.write.mode("append").parquet(table_path(inbox, table))
 
-        for delivery in zip(*run_concurrently(spark, cut, tables)):
-            run_concurrently(spark, land, delivery)
-            cls(spark, folder).run(inbox)
-        return cls(spark, folder).result()
+        for delivery in zip(*run_concurrently(self.spark, cut, self.tables())):
+            run_concurrently(self.spark, land, delivery)
+            self.run(inbox)

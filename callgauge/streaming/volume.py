@@ -37,12 +37,16 @@ def _as_day(event_time: str) -> Column:
 class DailyCloseStream(Stream):
     """Appends each server's calls of a day to `closed_days` when its reporting period is over.
 
-    Calls reported after the period go to `late_reports` instead. Reports must come in order of
-    arrival. Their arrival moves the watermark while their call time picks the window, so a wrong
-    call time cannot close a day early. Spark drops a day's state as it publishes the day.
+    Calls reported after the period go to `late_reports` instead. A report's arrival moves the
+    watermark while its call time picks the window, so a wrong call time cannot close a day early.
+    Spark drops a day's state as it publishes the day.
+
+    Files must land in order of arrival. If one is held back until its days are closed, its calls
+    show up in the query's `numRowsDroppedByWatermark`.
     """
 
     sources = (CLIENTS,)
+    needs_arrival_order = True
     _SCHEMA = "ts_to_date date, serverorgid string, calls bigint"
 
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:
