@@ -1,21 +1,33 @@
 """Building small inputs and comparing results. All ids, paths and payloads are made up."""
 
+import itertools
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from callgauge.sources.schemas import CLIENTS, TABLES, report_table
+from callgauge.sinks.folder import Folder
+from callgauge.sources.schemas import CLIENTS, TABLES, declared_schema, report_table
 from callgauge.sources.tables import as_reports
 
 NOON = datetime(2025, 9, 10, 15, 0)
 TODAY = date(2025, 9, 10)
 
+IS_CALL = "(role = 'CLIENT' OR role = 'SERVER' AND status = 'UNPAIRED')"
+TWO_SIDED_REPORTS = """(
+    FROM reports_clients UNION ALL FROM reports_payments UNION ALL FROM reports_security
+)"""
+TWO_SIDED_CALLS = f"(FROM {TWO_SIDED_REPORTS} WHERE {IS_CALL})"
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -45,13 +57,43 @@ def report(**changes) -> dict:
     }
 
 
+def open_call(**changes) -> dict:
+    """A report of a successful open-data call to B, with `changes`."""
+    return {**report(), "organisationid": "B", "ts_to_date": NOON, **changes}
+
+
+def feed_line(line_id: int, report_id: int = 1, changed_at: datetime = NOON, **members) -> dict:
+    return {
+        "line_id": line_id,
+        "report_id": report_id,
+        "report_kind": CLIENTS,
+        "changed_at": changed_at,
+        "payload": json.dumps(members),
+    }
+
+
+@contextmanager
+def crash_before_publishing(after: int = 0) -> Iterator[None]:
+    """Let `after` commit or marker files be published, then fail as a killed job would."""
+    publish, calls = Folder.publish_text, itertools.count()
+
+    def failing(folder: Folder, name: str, text: str) -> None:
+        if next(calls) >= after:
+            raise OSError("simulated crash")
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", failing):
+        with pytest.raises(Exception, match="simulated crash"):
+            yield
+
+
 def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
     return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame_of(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(table, rows))
+    return spark.createDataFrame(arrow_table(table, rows), declared_schema(table))
 
 
 def reports_of(spark: SparkSession, rows: Iterable[dict], source: str = CLIENTS) -> DataFrame:

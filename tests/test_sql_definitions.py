@@ -1,0 +1,52 @@
+"""Every query that has a SQL definition returns what DuckDB makes of that definition."""
+
+import pytest
+
+from callgauge.registry import QUERIES, sql_definition
+from tests.support import assert_same_table, records, run_sql
+
+DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
+SORTED = ["latency_p95_exact_daily", "latency_p95_opendata_exact", "overload_rate_daily"]
+
+# These look at their data while they build their plan, so they could trip over finding none.
+DATA_DEPENDENT = [
+    "failure_explanations",
+    "slow_calls",
+    "volume_month_over_month",
+    "group_report_rate",
+    "audit_sample",
+    "late_report_model",
+    "volume_forecast",
+    "inconsistency_attribution",
+    "client_traffic_clusters",
+    "incident_grouping",
+    "run_all_indicators",
+    "export_institution_extracts",
+    "backfill_p95_resumable",
+    "stream_daily_close",
+    "stream_pairing_status",
+]
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_equals_its_definition(spark, location, name):
+    query = QUERIES[name]
+    expected = run_sql(location, sql_definition(query))
+    assert expected.num_rows > 0
+    assert_same_table(query(spark, location), expected)
+
+
+@pytest.mark.parametrize("name", SORTED)
+def test_rows_come_in_key_order_with_nulls_last(spark, awkward, name):
+    query = QUERIES[name]
+    keys = 2 if name == "overload_rate_daily" else 4
+    actual, expected = (
+        [list(row.values())[:keys] for row in records(result)]
+        for result in (query(spark, awkward), run_sql(awkward, sql_definition(query)))
+    )
+    assert actual == expected
+
+
+@pytest.mark.parametrize("name", DATA_DEPENDENT)
+def test_empty_tables_give_an_empty_result(spark, empty, name):
+    assert QUERIES[name](spark, empty).collect() == []
