@@ -1,13 +1,15 @@
-"""The command line: one subcommand per query or job, and `follow` for live streams."""
+"""The command line: one subcommand per query or job, `follow` for live streams, and `folders`."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from callgauge.registry import QUERIES, STREAMS, Query
-from callgauge.session import build_session
+from callgauge.session import STATE_ON_DISK, build_session, session_defaults
+from callgauge.sinks.commits import CommitLog
 
 _LOCATION_HELP = "folder that holds <table>.parquet, or catalog:<prefix> for catalog tables"
 
@@ -32,38 +34,19 @@ def _add_setting(command: argparse.ArgumentParser, setting: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser; a query's options are its function's parameters."""
-    parser = argparse.ArgumentParser(prog="callgauge", description="Indicators from call reports.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    for name, query in QUERIES.items():
-        description = inspect.getdoc(query)
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--input", required=True, help=_LOCATION_HELP)
-        for setting in _settings_of(query):
-            _add_setting(command, setting)
-        command.add_argument("--save", help="new folder for the result; without it, show some rows")
-        command.add_argument("--format", default="parquet", help="file format for --save")
-
-    follow = commands.add_parser("follow", help="Keep a result current as report files land.")
-    follow.add_argument("stream", choices=STREAMS)
-    follow.add_argument("--input", required=True, help="folder whose <table>.parquet/ get new files")
-    follow.add_argument("--output", required=True, help="folder for checkpoints and results")
-    follow.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
-    follow.add_argument("--max-files", type=int, help="most files of one table in a batch")
-    return parser
+def _add_query_command(commands, name: str, query: Query) -> None:
+    description = inspect.getdoc(query)
+    summary = description.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(name, help=summary, description=description)
+    command.add_argument("--input", required=True, help=_LOCATION_HELP)
+    for setting in _settings_of(query):
+        _add_setting(command, setting)
+    command.add_argument("--save", help="new folder for the result; without it, show some rows")
+    command.add_argument("--format", default="parquet", help="file format for --save")
+    command.set_defaults(action=_run_query)
 
 
-def execute(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Carry out a parsed command line."""
-    if options.command == "follow":
-        stream = STREAMS[options.stream](spark, options.output)
-        stream.run(options.input, options.interval, options.max_files)
-        stream.result().show(truncate=False)
-        return
-
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.command]
     settings = {setting.name: getattr(options, setting.name) for setting in _settings_of(query)}
     result = query(spark, options.input, **settings)
@@ -73,11 +56,55 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _add_follow_command(commands) -> None:
+    command = commands.add_parser("follow", help="Keep a result current as report files land.")
+    command.add_argument("stream", choices=STREAMS)
+    command.add_argument("--input", required=True, help="folder whose <table>.parquet/ get files")
+    command.add_argument("--output", required=True, help="folder for checkpoints and results")
+    command.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
+    command.add_argument("--max-files", type=int, help="most files of one table in a batch")
+    command.set_defaults(action=_follow)
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    stream = STREAMS[options.stream](spark, options.output)
+    with session_defaults(spark, STATE_ON_DISK):
+        stream.run(options.input, options.interval, options.max_files)
+    stream.result().show(truncate=False)
+
+
+def _add_folders_command(commands) -> None:
+    command = commands.add_parser("folders", help="List the Parquet folders of a versioned table.")
+    command.add_argument("table", help="the folder that holds commits/ and data/")
+    command.add_argument("--superseded", action="store_true", help="list those no longer in use")
+    command.set_defaults(action=_list_folders)
+
+
+def _list_folders(spark: SparkSession, options: argparse.Namespace) -> None:
+    commits = CommitLog(spark, options.table)
+    paths = commits.superseded_paths() if options.superseded else commits.paths(commits.latest())
+    for path in paths:
+        print(path)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser; a query's options are its function's parameters."""
+    parser = argparse.ArgumentParser(prog="callgauge", description="Indicators from call reports.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, query in QUERIES.items():
+        _add_query_command(commands, name, query)
+    _add_follow_command(commands)
+    _add_folders_command(commands)
+    return parser
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line, then start Spark and run it."""
     parser = build_parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("callgauge").setLevel(logging.INFO)
     try:
-        execute(build_session(f"callgauge {options.command}"), options)
+        options.action(build_session(f"callgauge {options.command}"), options)
     except ValueError as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")

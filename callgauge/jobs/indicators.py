@@ -1,5 +1,6 @@
 """Publishing all daily indicators for one window of days."""
 
+import logging
 from collections.abc import Callable
 from functools import reduce
 
@@ -13,11 +14,13 @@ from callgauge.plans.overload.daily import overload_rate_daily
 from callgauge.plans.reporting.rates import report_rate_daily
 from callgauge.plans.volume.daily import valid_calls_daily, volume_by_side, volume_opendata
 from callgauge.session import run_concurrently
-from callgauge.sinks.partitioned import replace_days
+from callgauge.sinks.partitioned import PartitionedTable, many_folders
 from callgauge.sources.schemas import ALL_SOURCES, DAY, report_table
 from callgauge.sources.tables import require_declared_columns
 from callgauge.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 # Each indicator, and the column whose daily sum serves as its control total.
 CONTROL_COLUMNS = {
     valid_calls_daily: "requisicoes_validas",
@@ -50,13 +53,17 @@ def run_all_indicators(
 
     def publish(indicator: Callable[..., DataFrame]) -> DataFrame:
         rows = indicator(spark, location, first_day, last_day)
-        return replace_days(rows, f"{output}/{indicator.__name__}", window).select(
+        table = PartitionedTable(spark, f"{output}/{indicator.__name__}", [DAY])
+        written = table.replace_days(rows, window)
+        log.info("published %s from %s to %s", table.path, first_day, last_day)
+        return written.select(
             F.lit(indicator.__name__).alias("indicator"),
             DAY,
             F.col(CONTROL_COLUMNS[indicator]).alias("control"),
         )
 
-    published = reduce(DataFrame.unionByName, run_concurrently(spark, publish, CONTROL_COLUMNS))
+    with many_folders(spark):
+        published = reduce(DataFrame.unionByName, run_concurrently(spark, publish, CONTROL_COLUMNS))
     return published.groupBy("indicator", DAY).agg(
         F.count("*").alias("row_count"), F.sum("control").alias("control_total")
     )

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from callgauge.functions import payload
 from callgauge.functions.clock import local_day
 from callgauge.functions.rules import first_broken, passes
-from callgauge.sinks.partitioned import replace_table
+from callgauge.sinks.partitioned import PartitionedTable
 from callgauge.sources.schemas import FEED, REPORT_COLUMNS
 from callgauge.sources.tables import read_table
-from callgauge.sources.workspace import cached, new_folder
+from callgauge.sources.workspace import materialize, new_folder
 
 ACCEPTED = "accepted"
 REQUIRED_MEMBERS = ("role", "serverorgid", "endpoint", "ts")
@@ -18,13 +18,13 @@ _LINE = ("line_id", "report_id", "report_kind", "changed_at", "outcome")
 
 
 def parse_lines(feed: DataFrame) -> DataFrame:
-    """One row per distinct line, with its `outcome`, its typed members and its local day.
+    """Each line with its `outcome`, its typed members and its local day.
 
     A line is `malformed` unless it is one JSON object, `bad_value` if a time or the response time
     has the wrong form, `incomplete` without a required member, and otherwise `accepted`. Only the
     lines that are not accepted keep their `payload`.
     """
-    lines = payload.with_members(feed.dropDuplicates(["line_id"]), *payload.MEMBER_TYPES)
+    lines = payload.with_members(feed, *payload.MEMBER_TYPES)
     members = F.col("members")
     requirements = {
         "malformed": members.isNotNull(),
@@ -47,17 +47,25 @@ def ingest_report_feed(spark: SparkSession, location: str, output: str | None =
     """Parse the report feed into a table of typed reports and a quarantine of bad lines.
 
     `feed_reports` is split by kind and day; `feed_quarantine` keeps each bad payload with the
-    reason. Returns all lines written, the quarantined ones without any report values.
+    reason. A run adds only the lines that neither table holds yet, so the feed may come in pieces
+    and any piece may come again. Returns all stored lines, the bad ones without report values.
     """
     output = output or new_folder(spark, "feed")
-    good = F.col("outcome") == ACCEPTED
-    with cached(parse_lines(read_table(spark, location, FEED))) as lines:
-        accepted = replace_table(
-            lines.where(good).select(*_LINE, *REPORT_COLUMNS),
-            f"{output}/feed_reports",
-            ["report_kind", "ts_to_date_gmt"],
-        )
-        quarantined = replace_table(
-            lines.where(~good).select(*_LINE, "payload"), f"{output}/feed_quarantine", ["outcome"]
-        )
-    return accepted.unionByName(quarantined, allowMissingColumns=True).drop("changed_at", "payload")
+    store = PartitionedTable(spark, f"{output}/feed_reports", ["report_kind", "ts_to_date_gmt"])
+    quarantine = PartitionedTable(spark, f"{output}/feed_quarantine", ["outcome"])
+
+    unseen = read_table(spark, location, FEED).dropDuplicates(["line_id"])
+    for table in (store, quarantine):
+        if table.partition_folders():
+            stored = table.read(unseen.select("line_id").schema)
+            unseen = unseen.join(stored, "line_id", "left_anti")
+    lines = materialize(parse_lines(unseen))
+    good = lines.where(F.col("outcome") == ACCEPTED).select(*_LINE, *REPORT_COLUMNS)
+    bad = lines.where(F.col("outcome") != ACCEPTED).select(*_LINE, "payload")
+    store.append(good)
+    quarantine.append(bad)
+
+    # A kind is never null, but an empty one comes back from its folder name as null.
+    accepted = store.read(good.schema).fillna({"report_kind": ""})
+    written = accepted.unionByName(quarantine.read(bad.schema), allowMissingColumns=True)
+    return written.drop("changed_at", "payload")

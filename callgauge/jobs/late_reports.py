@@ -89,6 +89,8 @@ class RunningVolume:
 
     def add(self, reports: DataFrame, batch: int) -> None:
         """Add a batch's calls, unless a batch of that number was added before."""
+        if self._table.has_batch(batch):
+            return
         counts = count_by_side(reports).withColumn("last_batch", F.lit(batch))
 
         def combine(stored: DataFrame) -> DataFrame:

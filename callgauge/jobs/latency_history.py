@@ -1,6 +1,7 @@
 """Stored history of response times: exact daily percentiles, and mergeable summaries."""
 
 import calendar
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from callgauge.sources.schemas import CLIENTS, DAY, PAYMENTS, SECURITY
 from callgauge.sources.tables import months_in, read_reports
 from callgauge.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 class PercentileHistory:
     """Exact daily p95 per source and API, as plain Parquet split by `month_start`.
@@ -54,6 +57,7 @@ class PercentileHistory:
             rows = measure_p95(of_month, ["source", *DAY_API])
             rows.write.mode("overwrite").parquet(self._folder_of(month))
             self._markers.publish_text(month.isoformat(), "")
+            log.info("%s: finished %s", self._path, month)
 
         written = run_concurrently(self._spark, write, pending[:max_months])
         return len(pending) - len(written)
@@ -90,7 +94,7 @@ class LatencySummaries:
             self.read().select("*", F.inline(periods)),
             ["serverorgid", "period", "period_start"],
             {"p50_ms": 50, "p95_ms": 95},
-        )
+        ).withColumnRenamed("value_count", "qtd")
 
 
 def backfill_p95_resumable(

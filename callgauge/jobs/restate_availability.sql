@@ -6,7 +6,8 @@ WITH judged AS (
     WHERE (role = 'CLIENT' OR role = 'SERVER' AND status = 'UNPAIRED')
         AND status != 'PAIRED_INCONSISTENT' AND regexp_matches(statuscode, '^([25]|408$|422$)')
 ), minutes AS (
-    SELECT serverorgid, endpoint, httpmethod, ts_to_date_gmt AS ts_to_date, date_trunc('minute', ts),
+    SELECT serverorgid, endpoint, httpmethod, ts_to_date_gmt AS ts_to_date,
+        date_trunc('minute', ts),
         count(*) AS calls, count(*) FILTER (timely) AS timely_calls,
         avg(good) >= 0.95 AS up, avg(good) FILTER (timely) >= 0.95 AS first_up
     FROM judged

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import holds
-from callgauge.sinks.partitioned import replace_table
+from callgauge.functions.clock import Day, DayWindow
+from callgauge.sinks.partitioned import PartitionedTable
 from callgauge.sources.schemas import (
     ALL_SOURCES,
     DAY,
@@ -56,41 +57,57 @@ def list_calls(reports: DataFrame) -> DataFrame:
     )
 
 
-def load_report_store(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def load_report_store(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+) -> DataFrame:
     """Load all usable reports into one store, and put the others in a quarantine.
 
-    `report_store` is split by source and day; `report_quarantine` holds whole rows with the
-    reason. Open data keeps its fractional response times in `opendata_processtimespan`, since no
-    single type holds both kinds unchanged. Returns the rows written per source, day and outcome.
+    `report_store` is split by source and local day; `report_quarantine` holds whole rows with the
+    reason. A run replaces the days of its window, by default all. Open data keeps its fractional
+    response times in `opendata_processtimespan`, since no single type holds both kinds unchanged.
+    Returns the number of rows written per source, day and outcome.
     """
+    window, day = DayWindow.of(first_day, last_day), "ts_to_date_gmt"
     require_declared_columns(spark, location, map(report_table, ALL_SOURCES))
     output = output or new_folder(spark, "store")
+    store = PartitionedTable(spark, f"{output}/report_store", ["source", day])
+    quarantine = PartitionedTable(spark, f"{output}/report_quarantine", [day])
+
     opendata = read_reports(spark, location, [OPENDATA]).withColumnRenamed(
         "processtimespan", "opendata_processtimespan"
     )
     two_sided = read_reports(spark, location, TWO_SIDED)
-    judged = validate_reports(two_sided.unionByName(opendata, allowMissingColumns=True).drop(DAY))
-
+    checked = validate_reports(two_sided.unionByName(opendata, allowMissingColumns=True).drop(DAY))
     usable = F.col("outcome") == LOADED
-    store = replace_table(
-        judged.where(usable).drop("outcome"), f"{output}/report_store", ["source", "ts_to_date_gmt"]
-    )
-    quarantine = replace_table(judged.where(~usable), f"{output}/report_quarantine", ["source"])
-    written = quarantine.unionByName(store.withColumn("outcome", F.lit(LOADED)))
-    return written.groupBy("source", "ts_to_date_gmt", "outcome").agg(
-        F.count("*").alias("row_count")
-    )
+    loaded = store.replace_days(checked.where(usable).drop("outcome"), window)
+    refused = quarantine.replace_days(checked.where(~usable), window)
+
+    written = refused.unionByName(loaded.withColumn("outcome", F.lit(LOADED)))
+    return written.groupBy("source", day, "outcome").agg(F.count("*").alias("row_count"))
 
 
 def deduplicate_reports(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write `distinct_reports`: the two-sided reports without those stored or sent twice."""
-    output = output or new_folder(spark, "distinct")
+    path = f"{output or new_folder(spark, 'distinct')}/distinct_reports"
     distinct = collapse_copies(read_reports(spark, location, TWO_SIDED))
-    return replace_table(distinct, f"{output}/distinct_reports", ["source"], rebalance=False)
+    return PartitionedTable(spark, path, ["source"], rebalance=False).replace(distinct)
+
 
+def unified_calls(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+) -> DataFrame:
+    """Write `calls`: one row per call over all four sources, split by day.
 
-def unified_calls(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Write `calls`: one row per call over all four sources, split by day."""
-    output = output or new_folder(spark, "calls")
+    A run replaces the days of its window, by default all.
+    """
+    table = PartitionedTable(spark, f"{output or new_folder(spark, 'calls')}/calls", [DAY])
     calls = list_calls(read_reports(spark, location, ALL_SOURCES))
-    return replace_table(calls, f"{output}/calls", [DAY])
+    return table.replace_days(calls, DayWindow.of(first_day, last_day))

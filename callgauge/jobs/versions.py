@@ -62,6 +62,7 @@ class ReportVersions:
         """
         with cached(_fold(_as_versions(lines))) as incoming:
             known = self.read().join(incoming.select("report_id"), "report_id", "left_semi")
+            # Leaving out the payload keeps this search of the whole table to its narrow columns.
             with cached(known.withColumn("payload", F.lit(None).cast("string"))) as before:
                 involved = before.unionByName(incoming)
                 if announce:

@@ -20,7 +20,8 @@ from callgauge.sources.workspace import materialize
 
 _HISTORY_DAYS = 26 * 7
 _SHARE_HALF_LIFE_DAYS = 42
-# A day is damped to this many times the server's 95th-percentile day: one flood is not a trend.
+# One flood is not a trend. A server's day is damped to this many times its 95th-percentile day,
+# or to the median day of all servers together if that is more.
 _SPIKE_FACTOR = 3
 
 
@@ -49,7 +50,10 @@ def _damped_history(earlier: DataFrame) -> DataFrame:
     recent = earlier.where(F.col("day") >= -_HISTORY_DAYS)
     series = fill_gaps(recent, ["serverorgid"], "day", "calls", last=F.lit(-1))
     busy_day = F.percentile("calls", 0.95).over(Window.partitionBy("serverorgid"))
-    return series.withColumn("calls", F.least("calls", _SPIKE_FACTOR * (busy_day + 1)))
+    ceilings = series.withColumn("ceiling", _SPIKE_FACTOR * busy_day)
+    median_total = _totals(recent).select(F.median("total")).scalar()
+    damped = F.least("calls", F.greatest("ceiling", median_total))
+    return ceilings.select("serverorgid", "day", damped.alias("calls"))
 
 
 def _totals(history: DataFrame) -> DataFrame:

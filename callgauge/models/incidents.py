@@ -182,7 +182,7 @@ def _upstream_causes(cells: DataFrame, troubled: DataFrame, episodes: DataFrame)
 
 
 def _wave_leaders(episodes: DataFrame) -> DataFrame:
-    """`leader`: the first of the episodes that began with this one, if chance cannot explain them."""
+    """`leader`: the first of the episodes that began with this one, if too many for chance."""
     span = F.max("first_slot") - F.min("first_slot") + 1
     day = MINUTES_PER_DAY // SLOT_MINUTES
     expected = episodes.agg(F.count("*") * WAVE_SLOTS / F.greatest(span, F.lit(day))).first()[0]
@@ -204,7 +204,8 @@ def _summarize_incidents(episodes: DataFrame) -> DataFrame:
     pattern = F.when(F.bool_or(only_coincides), "shared").when(F.count("*") > 1, "cascade")
     opening = F.min_by("opening", "episode")
     incidents = episodes.groupBy(
-        F.col("root.serverorgid").alias("origin_orgid"), F.col("root.started_at").alias("started_at")
+        F.col("root.serverorgid").alias("origin_orgid"),
+        F.col("root.started_at").alias("started_at"),
     )
     return incidents.agg(
         _start_of(F.max("last_slot") + 1).alias("ended_at"),

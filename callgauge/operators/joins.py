@@ -49,12 +49,10 @@ def join_lookup(
     Otherwise both sides are shuffled, with every crowded key split over as many tasks as its
     size calls for. The look-up table is read twice and should be cheap to read.
     """
-    settings = rows.sparkSession.conf
-    budget = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(lookup) <= budget:
+    if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how, condition)
 
-    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     crowded = F.broadcast(_crowded_keys(rows, keys, slice_rows))
     slices = F.coalesce("_slices", F.lit(1))
 
@@ -71,12 +69,13 @@ def join_lookup(
     ).drop("_salt")
 
 
-def _size_in_bytes(frame: DataFrame) -> int:
-    """The size in memory of a frame of plain columns."""
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a frame of plain columns as it would lie in memory, against the session's budget."""
+    budget = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     texts = (name for name, kind in frame.dtypes if kind == "string")
     lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
     row_bytes = reduce(add, lengths, F.lit(16 * len(frame.columns)))
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= budget
 
 
 def _crowded_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:

@@ -21,6 +21,9 @@ from callgauge.sources.workspace import materialize
 _FINE_RANGES = 1 << 16
 _RANGES_PER_DOUBLING = 256
 
+# What each pass hands to the next about one group's search for one percentile.
+_SEARCH = ("row_count", "value_count", "percent", "rank")
+
 
 def nearest_rank(count: Column | str, percent: Column | int) -> Column:
     """The ascending position of a percentile: `percent` % of `count`, halves going up."""
@@ -30,10 +33,10 @@ def nearest_rank(count: Column | str, percent: Column | int) -> Column:
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: Column | str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """One row per group with `rows`, `qtd` and a column for each entry of `percents`.
+    """One row per group with `row_count`, `value_count` and a column per entry of `percents`.
 
-    `rows` counts the group's rows and `qtd` its non-null values. Each percentile is a value that
-    occurs in the group, or null if the group has none.
+    Null values count as rows only. Each percentile is a value that occurs in the group, or null if
+    the group has none.
     """
     if not all(0 <= percent <= 100 for percent in percents.values()):
         raise ValueError(f"percentiles must lie between 0 and 100: {dict(percents)}")
@@ -51,12 +54,12 @@ def exact_percentiles(
     found = reduce(DataFrame.unionByName, passes).where(~_is_undecided())
     answer = F.when(F.col("rank") == 1, F.col("low")).otherwise(F.col("high"))
     if len(percents) == 1:
-        return found.select(*keys, "rows", "qtd", answer.alias(*percents))
+        return found.select(*keys, "row_count", "value_count", answer.alias(*percents))
     columns = (
         F.max(F.when(F.col("percent") == percent, answer)).alias(name)
         for name, percent in percents.items()
     )
-    return found.groupBy(*keys, "rows", "qtd").agg(*columns)
+    return found.groupBy(*keys, "row_count", "value_count").agg(*columns)
 
 
 def _is_undecided() -> Column:
@@ -83,8 +86,8 @@ def _count_ranges(values: DataFrame, keys: Sequence[str], step: Column) -> DataF
 def _range_holding(ranges: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     """Keep the range that holds `rank`, and restate the rank as a position inside it."""
     located = ranges.withColumn("rank", rank - F.col("below"))
-    holding = located.where(F.col("rank").between(1, F.col("size")) | (F.col("qtd") == 0))
-    return holding.select(*keys, "rows", "qtd", "percent", "rank", "size", "low", "high")
+    holding = located.where(F.col("rank").between(1, F.col("size")) | (F.col("value_count") == 0))
+    return holding.select(*keys, *_SEARCH, "size", "low", "high")
 
 
 def _first_pass(values: DataFrame, keys: Sequence[str], percents: list[int]) -> DataFrame:
@@ -93,15 +96,15 @@ def _first_pass(values: DataFrame, keys: Sequence[str], percents: list[int]) ->
     step = F.when(value < 0, -1).when(value < _FINE_RANGES, value).otherwise(coarse)
     group = _ranges_up_to(keys, Window.unboundedFollowing)
     ranges = _count_ranges(values, keys, step).withColumns(
-        {"rows": F.sum("range_rows").over(group), "qtd": F.sum("size").over(group)}
+        {"row_count": F.sum("range_rows").over(group), "value_count": F.sum("size").over(group)}
     )
     asked = ranges.withColumn("percent", F.explode(F.lit(percents)))
-    return _range_holding(asked, keys, nearest_rank("qtd", F.col("percent")))
+    return _range_holding(asked, keys, nearest_rank("value_count", F.col("percent")))
 
 
 def _narrow(values: DataFrame, keys: Sequence[str], undecided: DataFrame) -> DataFrame:
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     inside = join_lookup(values, undecided, keys, condition=value.between(low, high))
     step = quotient(value - low, quotient(high - low, _FINE_RANGES) + 1)
-    ranges = _count_ranges(inside, [*keys, "rows", "qtd", "percent", "rank"], step)
+    ranges = _count_ranges(inside, [*keys, *_SEARCH], step)
     return _range_holding(ranges, keys, F.col("rank"))

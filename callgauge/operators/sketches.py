@@ -26,17 +26,16 @@ def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def merged_percentiles(
     summaries: DataFrame, keys: Sequence[str], percents: Mapping[str, int]
 ) -> DataFrame:
-    """Merge each group's summaries into its exact count `qtd` and estimated percentiles."""
+    """Merge each group's summaries into its exact `value_count` and estimated percentiles."""
     entries = summaries.select(*keys, F.explode("buckets").alias("bucket", "count"))
     merged = entries.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
     group = Window.partitionBy(*keys)
-    ranked = merged.withColumns(
-        {"so_far": F.sum("count").over(group.orderBy("bucket")), "qtd": F.sum("count").over(group)}
-    )
+    so_far = F.sum("count").over(group.orderBy("bucket"))
+    ranked = merged.withColumns({"so_far": so_far, "value_count": F.sum("count").over(group)})
 
     def estimate(percent: int) -> Column:
-        reached = F.col("so_far") >= nearest_rank("qtd", percent)
+        reached = F.col("so_far") >= nearest_rank("value_count", percent)
         return F.pow(F.lit(BUCKET_GROWTH), F.min(F.when(reached, F.col("bucket"))) + 0.5)
 
     estimates = (estimate(percent).alias(name) for name, percent in percents.items())
-    return ranked.groupBy(*keys, "qtd").agg(*estimates)
+    return ranked.groupBy(*keys, "value_count").agg(*estimates)

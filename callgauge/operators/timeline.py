@@ -85,7 +85,8 @@ def _greatest_rises(
 
     def rise(span: int) -> Column:
         change = F.when(delay == 0, F.col(weight)).when(delay == span, -F.col(weight))
-        return F.struct(F.sum(change).over(so_far).alias("load"), (-F.col("_at")).alias("earliness"))
+        earliness = -F.col("_at")
+        return F.struct(F.sum(change).over(so_far).alias("load"), earliness.alias("earliness"))
 
     risen = moves.withColumns({name: rise(span) for name, span in spans.items()})
     return (

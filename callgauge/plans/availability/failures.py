@@ -18,7 +18,7 @@ ATTRIBUTES = ("serverorgid", "clientorgid", "endpoint", "httpmethod", DAY)
 
 
 def explain_failures(reports: DataFrame, min_per_mille: int = 5, min_lift: int = 2) -> DataFrame:
-    """All patterns with `min_per_mille` of the failures and `min_lift` times the usual failure rate.
+    """All patterns with `min_per_mille` of the failures and `min_lift` times their usual rate.
 
     A pattern fixes some attributes; the others are null and match anything. A pattern cannot hold
     more failures than any one of its values, so values that are too rare on their own are blanked

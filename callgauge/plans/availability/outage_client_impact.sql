@@ -1,6 +1,7 @@
 -- Calls that fell into a down minute of their API, per day, server and client.
 WITH judged AS (
-    SELECT *, date_trunc('minute', ts) AS minute_start, regexp_matches(statuscode, '^(2|422$)') AS good
+    SELECT *, date_trunc('minute', ts) AS minute_start,
+        regexp_matches(statuscode, '^(2|422$)') AS good
     FROM reports_clients
     WHERE (role = 'CLIENT' OR role = 'SERVER' AND status = 'UNPAIRED')
         AND status != 'PAIRED_INCONSISTENT' AND regexp_matches(statuscode, '^([25]|408$|422$)')

@@ -72,18 +72,13 @@ def find_shared_minutes(reports: DataFrame, min_servers: int = 2) -> DataFrame:
     """The minutes in which at least `min_servers` were down, each judged over all its APIs."""
     servers = _timed_minutes(reports.where(F.col("serverorgid").isNotNull()), ["serverorgid"])
     down = ~rules.is_up()
-    seen = servers.withColumns(
-        {
-            "servers_seen": F.count("*").over(Window.partitionBy("minute")),
-            "servers_down": F.count_if(down).over(Window.partitionBy("minute")),
-        }
+    minutes = servers.groupBy(start_of_minute("minute").alias("minute_start")).agg(
+        F.count("*").alias("servers_seen"),
+        F.count_if(down).alias("servers_down"),
+        F.sort_array(F.collect_list(F.when(down, F.col("serverorgid")))).alias("down_orgids"),
+        sum_where(down, _failures()).alias("failed_calls"),
     )
-    shared = seen.where(down & (F.col("servers_down") >= min_servers))
-    minutes = shared.groupBy("minute", "servers_seen", "servers_down").agg(
-        F.sort_array(F.collect_list("serverorgid")).alias("down_orgids"),
-        F.sum(_failures()).alias("failed_calls"),
-    )
-    return minutes.select(start_of_minute("minute").alias("minute_start"), "*").drop("minute")
+    return minutes.where(F.col("servers_down") >= min_servers)
 
 
 def outage_episodes(spark: SparkSession, location: str) -> DataFrame:

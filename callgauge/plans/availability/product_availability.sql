@@ -4,7 +4,8 @@ WITH reports AS (
     UNION ALL SELECT * FROM reports_payments
     UNION ALL SELECT * FROM reports_security
 ), minutes AS (
-    SELECT serverorgid, endpoint, httpmethod, ts_to_date_gmt AS ts_to_date, date_trunc('minute', ts),
+    SELECT serverorgid, endpoint, httpmethod, ts_to_date_gmt AS ts_to_date,
+        date_trunc('minute', ts),
         count(*) AS calls, count(*) FILTER (regexp_matches(statuscode, '^(2|422$)')) AS good
     FROM reports
     WHERE (role = 'CLIENT' OR role = 'SERVER' AND status = 'UNPAIRED')

@@ -34,8 +34,9 @@ def measure_p95(reports: DataFrame, keys: Sequence[str] = DAY_API) -> DataFrame:
     if dict(reports.dtypes)["processtimespan"] != "bigint":
         milliseconds = F.round(milliseconds).try_cast("bigint")
     found = exact_percentiles(timed_calls(reports), keys, milliseconds, {"p95": 95})
-    position = nearest_rank("qtd", 95).alias("posicao_p95_nearest_rank")
-    return found.where(F.col("qtd") > 0).select(*keys, "qtd", position, "p95")
+    calls = F.col("value_count")
+    position = nearest_rank(calls, 95).alias("posicao_p95_nearest_rank")
+    return found.where(calls > 0).select(*keys, calls.alias("qtd"), position, "p95")
 
 
 def estimate_p95(reports: DataFrame, result_type: str = "bigint") -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.clock import Day
-from callgauge.operators.joins import join_lookup
+from callgauge.operators.joins import fits_broadcast, join_lookup
 from callgauge.operators.percentiles import exact_percentiles
 from callgauge.plans.latency.daily import DAY_API, measure_p95, timed_calls
 from callgauge.sources.schemas import API, CLIENTS, DAY, LOOKUP_REQUESTS
@@ -35,11 +35,16 @@ def find_slow_calls(reports: DataFrame) -> DataFrame:
     # Where the p95 is the slowest call nothing can exceed it. That rules out the long tail of
     # rare paths and leaves a far smaller table to look up.
     exceedable = measure_p95(reports).where(F.col("posicao_p95_nearest_rank") < F.col("qtd"))
+    limits = exceedable.select(*DAY_API, "p95")
     calls = timed_calls(reports).select(
         *DAY_API, "clientorgid", "ts", "statuscode", "processtimespan"
     )
     slower = F.col("processtimespan") > F.col("p95")
-    return join_lookup(calls, exceedable.select(*DAY_API, "p95"), DAY_API, condition=slower)
+    if not fits_broadcast(limits):
+        # The calls must be shuffled, but only those slower than their API's best day.
+        best_days = limits.groupBy(*API).agg(F.min("p95").alias("p95"))
+        calls = join_lookup(calls, best_days, API, "left_semi", slower)
+    return join_lookup(calls, limits, DAY_API, condition=slower)
 
 
 def compare_code_lists(reports: DataFrame) -> DataFrame:
@@ -53,9 +58,9 @@ def compare_code_lists(reports: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("older") == older, F.col(measure)))
 
     compared = found.groupBy(*DAY_API).agg(
-        under(False, "qtd").alias("qtd"),
+        under(False, "value_count").alias("qtd"),
         under(False, "p95").alias("p95"),
-        F.coalesce(under(True, "qtd"), F.lit(0)).alias("qtd_old"),
+        F.coalesce(under(True, "value_count"), F.lit(0)).alias("qtd_old"),
         under(True, "p95").alias("p95_old"),
     )
     return compared.withColumn("difference", F.col("p95") - F.col("p95_old"))

@@ -19,7 +19,7 @@ def measure_product_percentiles(reports: DataFrame, catalogue: DataFrame) -> Dat
     labelled = join_lookup(calls, catalogue.select("endpoint", "product"), ["endpoint"], "left")
     percents = {"p50": 50, "p95": 95, "p99": 99}
     found = exact_percentiles(labelled, ["month_start", "product"], "processtimespan", percents)
-    return found.drop("rows")
+    return found.drop("row_count").withColumnRenamed("value_count", "qtd")
 
 
 def count_limit_breaches(reports: DataFrame, catalogue: DataFrame) -> DataFrame:

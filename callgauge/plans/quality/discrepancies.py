@@ -36,7 +36,8 @@ def reconcile_days(reports: DataFrame) -> DataFrame:
         F.col("ts").cast("date").alias("utc_day"),
         F.col("ts_to_date_gmt").alias("local_day"),
     ).count()
-    days = pairs.withColumn("call_day", F.explode(F.array_distinct(F.array("utc_day", "local_day"))))
+    either_day = F.array_distinct(F.array("utc_day", "local_day"))
+    days = pairs.withColumn("call_day", F.explode(either_day))
 
     def is_on(day: str) -> Column:
         return F.col(day).eqNullSafe(F.col("call_day"))

@@ -26,7 +26,7 @@ def reconcile_pairs(reports: DataFrame) -> DataFrame:
     sides = exact_percentiles(paired, [*_CONNECTION_DAY, "role"], latency, {"median": 50})
 
     def count(role: str) -> Column:
-        return sum_where(rules.has_role(role), "rows")
+        return sum_where(rules.has_role(role), "row_count")
 
     def median(role: str) -> Column:
         return F.max(F.when(rules.has_role(role), F.col("median")))

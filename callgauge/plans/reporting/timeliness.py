@@ -59,7 +59,7 @@ def measure_delays(reports: DataFrame) -> DataFrame:
     )
     percents = {"p50_minutes": 50, "p95_minutes": 95, "p99_minutes": 99}
     found = exact_percentiles(delays, ["month_start", "orgid"], "delay", percents)
-    return found.withColumnsRenamed({"rows": "reports", "qtd": "timed_reports"})
+    return found.withColumnsRenamed({"row_count": "reports", "value_count": "timed_reports"})
 
 
 def report_deadline_counts(

@@ -7,7 +7,8 @@ WITH reports AS (
     SELECT unnest([serverorgid, clientorgid]) AS orgid, unnest(['SERVER', 'CLIENT']) AS side,
         date_trunc('month', ts_to_date_gmt)::DATE AS month_start
     FROM reports
-    WHERE (role = 'CLIENT' OR role = 'SERVER' AND status = 'UNPAIRED') AND ts_to_date_gmt IS NOT NULL
+    WHERE (role = 'CLIENT' OR role = 'SERVER' AND status = 'UNPAIRED')
+        AND ts_to_date_gmt IS NOT NULL
 ), padded AS (
     SELECT *, 1 AS weight FROM sides
     UNION ALL

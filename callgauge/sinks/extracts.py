@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callgauge.sinks.partitioned import many_folders
+
 RECIPIENT = "recipient"
 
 _DIALECT = {
@@ -31,7 +33,8 @@ def write_extracts(rows: DataFrame, path: str, recipient: str) -> None:
     """
     addressed = rows.withColumn(RECIPIENT, F.col(recipient)).hint("rebalance", RECIPIENT)
     writer = addressed.write.partitionBy(RECIPIENT).mode("overwrite")
-    writer.options(**_DIALECT, partitionOverwriteMode="static").csv(path)
+    with many_folders(rows.sparkSession):
+        writer.options(**_DIALECT, partitionOverwriteMode="static").csv(path)
 
 
 def read_extracts(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -39,4 +42,5 @@ def read_extracts(spark: SparkSession, path: str, schema: StructType | str) -> D
     # By default Spark reads a quoted empty text as null. A null marker that occurs nowhere in
     # the files leaves only the unquoted empty fields to become null.
     reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex)
-    return reader.csv(path, multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
+    with many_folders(spark):
+        return reader.csv(path, multiLine=True, recursiveFileLookup=True, mode="FAILFAST")

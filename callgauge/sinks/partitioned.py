@@ -1,59 +1,106 @@
-"""Plain partitioned Parquet tables, readable by any engine.
-
-Rows are rebalanced on the partition columns before the write: small partitions share a task and
-get one file each, and a day that holds much of the data is split over many tasks.
-"""
+"""Plain partitioned Parquet tables, readable by any engine."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callgauge.functions.clock import DayWindow
+from callgauge.session import session_defaults
 from callgauge.sinks.folder import Folder
-from callgauge.sources.schemas import DAY
 from callgauge.sources.workspace import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _write(rows: DataFrame, path: str, partitions: Sequence[str], scope: str) -> None:
-    writer = rows.write.partitionBy(*partitions).mode("overwrite")
-    writer.option("partitionOverwriteMode", scope).parquet(path)
-
-
-def _read_like(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def many_folders(spark: SparkSession) -> AbstractContextManager:
+    """Settings for writing and listing many folders, where files cost more than bytes.
 
-
-def replace_table(
-    rows: DataFrame, path: str, partitions: Sequence[str], rebalance: bool = True
-) -> DataFrame:
-    """Make `rows` the whole content of a table, and return the table as written.
-
-    Rows that come evenly spread and fall in few partitions need no `rebalance`.
+    Small partitions are still written by all cores, and listing takes one task per core instead
+    of one per folder.
     """
-    _write(rows.hint("rebalance", *partitions) if rebalance else rows, path, partitions, "static")
-    return _read_like(rows, path)
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    return session_defaults(spark, settings)
 
 
-def replace_days(rows: DataFrame, path: str, window: DayWindow) -> DataFrame:
-    """Make `rows` the content of the days in `window`, and return those days as written.
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table at `path` with one level of folders for each column of `split_by`.
 
-    Days outside the window are kept. A day inside it that no longer has any row is replaced by
-    an empty result, so no stale figure outlives a correction.
+    Rows are rebalanced on those columns before a write: small partitions share a task and get one
+    file each, and a day that holds much of the data is split over many tasks. Rows that come
+    evenly spread and fall in few partitions can do without, which saves a shuffle.
     """
-    rows = window.restrict(rows, DAY)
-    stale = {day for day in _stored_days(rows, path) if day in window}
-    if stale:
-        rows = materialize(rows)
-        stale -= {row[DAY] for row in rows.select(DAY).distinct().collect()}
-    _write(rows.hint("rebalance", DAY), path, [DAY], "dynamic")
-    for day in stale:
-        rows.drop(DAY).limit(0).write.mode("overwrite").parquet(f"{path}/{DAY}={day}")
-    return window.restrict(_read_like(rows, path), DAY)
-
-
-def _stored_days(rows: DataFrame, path: str) -> list[date]:
-    values = (name.removeprefix(f"{DAY}=") for name in Folder(rows.sparkSession, path).names())
-    return [date.fromisoformat(value) for value in values if value != _NULL_PARTITION]
+
+    spark: SparkSession
+    path: str
+    split_by: Sequence[str]
+    rebalance: bool = True
+
+    def partition_folders(self) -> list[str]:
+        """The stored partitions as relative paths, such as `source=clients/day=2025-07-02`."""
+        levels = [[]]
+        for _ in self.split_by:
+            levels = [
+                [*parents, name]
+                for parents in levels
+                for name in Folder(self.spark, "/".join([self.path, *parents])).names()
+            ]
+        return ["/".join(names) for names in levels]
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The columns of `schema`, in its order, with its types also for the folder names."""
+        with many_folders(self.spark):
+            return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` to the table."""
+        self._write(rows, "append")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of the table, and return it as written."""
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        return self.read(rows.schema)
+
+    def replace_days(self, rows: DataFrame, window: DayWindow) -> DataFrame:
+        """Make `rows` the content of the days in `window`, and return those days as written.
+
+        The day is the last column of `split_by`. Days outside the window are kept. A day inside
+        it that no longer has any row gets an empty result, so nothing stale outlives a correction.
+        """
+        if window == DayWindow():
+            return self.replace(rows)
+        day = self.split_by[-1]
+        rows = window.restrict(rows, day)
+        stale = {folder for folder in self.partition_folders() if _is_within(folder, window)}
+        if stale:
+            rows = materialize(rows)
+            stale -= self._folders_for(rows)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        for folder in stale:
+            nothing = rows.drop(*self.split_by).limit(0)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        return window.restrict(self.read(rows.schema), day)
+
+    def _folders_for(self, rows: DataFrame) -> set[str]:
+        names = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.split_by)
+        partitions = rows.select(*self.split_by).distinct()
+        return {row[0] for row in partitions.select(F.concat_ws("/", *names)).collect()}
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        spread = rows.hint("rebalance", *self.split_by) if self.rebalance else rows
+        with many_folders(self.spark):
+            spread.write.options(**options).parquet(self.path, mode, list(self.split_by))
+
+
+def _is_within(folder: str, window: DayWindow) -> bool:
+    day = folder.rpartition("=")[2]
+    return day != _NULL_PARTITION and date.fromisoformat(day) in window

@@ -1,59 +1,39 @@
 """Parquet tables that take upserts atomically and apply each batch exactly once.
 
 A change rewrites only the partitions that it touches, into a new folder, and then publishes a
-small commit file that says which folders now make up the table and which batches are in it.
-Until that file appears readers see the previous table, so a stop at any point does no harm.
-A table has one writer at a time.
+small commit file. Until that file appears readers see the previous table, so a stop at any point
+does no harm. A table has one writer at a time; of two that overlap, the slower fails.
 """
 
-import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callgauge.operators.joins import join_null_safe
+from callgauge.sinks.commits import Commit, CommitLog
 from callgauge.sinks.folder import Folder
+from callgauge.sinks.partitioned import many_folders
 from callgauge.sources.workspace import cached
 
-Combine = Callable[[DataFrame], DataFrame]
+log = logging.getLogger(__name__)
 
-_PART = "part"
+# From the stored rows of some partitions to the rows that they are to hold.
+Combine = Callable[[DataFrame], DataFrame]
 
 # An appended partition is rewritten as one folder once it is spread over this many.
 MAX_FOLDERS_PER_PARTITION = 32
 
-
-@dataclass(frozen=True)
-class _Commit:
-    """The folders of each partition, and the batches applied as inclusive ranges of numbers."""
-
-    version: int = 0
-    batches: list[list[int]] = field(default_factory=list)
-    folders: dict[str, list[str]] = field(default_factory=dict)
-
-    def has_batch(self, batch: int | None) -> bool:
-        return batch is not None and any(first <= batch <= last for first, last in self.batches)
-
-    def batches_with(self, batch: int | None) -> list[list[int]]:
-        if batch is None:
-            return self.batches
-        if self.batches and self.batches[-1][1] == batch - 1:
-            return [*self.batches[:-1], [self.batches[-1][0], batch]]
-        return [*self.batches, [batch, batch]]
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:012d}.json"
+_PART = "part"
 
 
 class VersionedTable:
     """A table at `path`, split by the value of the expression `partition`.
 
-    The expression must have few values, such as days, months or hash buckets, because the values
+    The expression must give few and plain values, such as weeks or months, because the values
     that a change touches are collected. Methods that take a `batch` number record it with the
     change and do nothing if it was recorded before.
     """
@@ -63,13 +43,11 @@ class VersionedTable:
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._partition = F.coalesce(partition.cast("string"), F.lit("none")).alias(_PART)
-        self._log = Folder(spark, f"{path}/commits")
-        names = self._log.names()
-        self._known = self._load(names[-1]) if names else _Commit()
+        self._commits = CommitLog(spark, path)
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether that batch has been applied."""
-        return self._head().has_batch(batch)
+        return self._commits.latest().has_batch(batch)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which `rows` fall."""
@@ -77,22 +55,26 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of some or all partitions; later changes do not affect the frame."""
-        head = self._head()
-        return self._rows_of(head, head.folders if partitions is None else partitions)
+        return self._rows_as_of(self._commits.latest(), partitions)
 
     def rewrite(
         self, partitions: Sequence[str], combine: Combine, batch: int | None = None
     ) -> None:
         """Replace `partitions` by `combine` of their stored rows."""
-        head = self._head()
-        if not head.has_batch(batch):
-            self._commit(head, combine(self._rows_of(head, partitions)), partitions, batch)
-
-    def merge(self, changes: DataFrame, combine: Combine, batch: int | None = None) -> None:
-        """Rewrite the partitions in which `changes` fall, computing `changes` only once."""
-        if not self.has_batch(batch):
-            with cached(changes):
-                self.rewrite(self.partitions_of(changes), combine, batch)
+        base = self._commits.latest()
+        if base.has_batch(batch):
+            log.info("%s already holds batch %s", self._path, batch)
+            return
+        written = self._write(combine(self._rows_as_of(base, partitions)), base.version + 1)
+        self._commits.publish(base.followed_by(partitions, written, batch))
+        log.info("%s: version %s wrote %s partitions", self._path, base.version + 1, len(written))
+
+    def merge(self, changes: DataFrame, combine: Combine, batch: int | None = None) -> list[str]:
+        """Rewrite the partitions in which `changes` fall, and return which those are."""
+        with cached(changes):
+            touched = self.partitions_of(changes)
+            self.rewrite(touched, combine, batch)
+        return touched
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert `changes`, replacing stored rows with the same keys; null keys match."""
@@ -108,77 +90,38 @@ class VersionedTable:
         self.merge(groups, combine)
 
     def accumulate(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        batch: int,
-        keep: Column | None = None,
+        self, changes: DataFrame, keys: Sequence[str], batch: int, keep: Column | None = None
     ) -> list[str]:
-        """Add the counts in `changes` to the stored ones, retaining the rows that meet `keep`.
-
-        Returns the partitions in which `changes` fall, also if the batch was applied before.
-        """
+        """`merge` by adding the counts in `changes` to the stored ones; retain rows by `keep`."""
         sums = [F.sum(name).alias(name) for name in self._schema.names if name not in keys]
 
         def combine(stored: DataFrame) -> DataFrame:
             totals = stored.unionByName(changes).groupBy(*keys).agg(*sums)
             return totals if keep is None else totals.where(keep)
 
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            self.rewrite(touched, combine, batch)
-        return touched
+        return self.merge(changes, combine, batch)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add `rows` without rewriting what is stored, except to compact scattered partitions."""
         scattered = [
             part
-            for part, folders in self._head().folders.items()
+            for part, folders in self._commits.latest().folders.items()
             if len(folders) >= MAX_FOLDERS_PER_PARTITION
         ]
         self.rewrite(scattered, lambda stored: stored.unionByName(rows), batch)
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that the current table no longer uses, for a retention job to reclaim."""
-        head = self._head()
-        live = {folder for folders in head.folders.values() for folder in folders}
-        return [
-            f"{self._path}/{folder}"
-            for write in Folder(self._spark, f"{self._path}/data").names()
-            if int(write.split("-")[0]) <= head.version
-            for folder in self._written_folders(f"data/{write}").values()
-            if folder not in live
-        ]
-
-    def _load(self, name: str) -> _Commit:
-        return _Commit(**json.loads(self._log.read_text(name)))
-
-    def _head(self) -> _Commit:
-        while self._log.has(following := _commit_name(self._known.version + 1)):
-            self._known = self._load(following)
-        return self._known
+    def _rows_as_of(self, commit: Commit, partitions: Iterable[str] | None) -> DataFrame:
+        paths = self._commits.paths(commit, partitions)
+        if not paths:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        with many_folders(self._spark):
+            return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _written_folders(self, write: str) -> dict[str, str]:
-        names = Folder(self._spark, f"{self._path}/{write}").names()
-        return {name.removeprefix(f"{_PART}="): f"{write}/{name}" for name in names}
-
-    def _rows_of(self, commit: _Commit, partitions: Iterable[str]) -> DataFrame:
-        folders = (folder for part in partitions for folder in commit.folders.get(part, []))
-        reader = self._spark.read.schema(self._schema)
-        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
-
-    def _commit(
-        self, base: _Commit, rows: DataFrame, replaced: Sequence[str], batch: int | None
-    ) -> None:
-        # Numbering on from the commit that was read makes a second writer fail, not be lost.
-        version = base.version + 1
-        write = f"data/{version}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
+        """Write rows to a new place; return the folder of each partition that got any."""
+        place = f"data/{version}-{uuid.uuid4().hex}"
         labelled = rows.select(*self._schema.names, self._partition).hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(f"{self._path}/{write}")
-
-        folders = {part: kept for part, kept in base.folders.items() if part not in replaced}
-        for part, folder in self._written_folders(write).items():
-            folders[part] = [*folders.get(part, []), folder]
-        commit = _Commit(version, base.batches_with(batch), folders)
-        self._log.publish_text(_commit_name(version), json.dumps(asdict(commit)))
-        self._known = commit
+        with many_folders(rows.sparkSession):
+            labelled.write.partitionBy(_PART).parquet(f"{self._path}/{place}")
+        names = Folder(self._spark, f"{self._path}/{place}").names()
+        return {name.removeprefix(f"{_PART}="): f"{place}/{name}" for name in names}

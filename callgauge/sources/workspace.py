@@ -8,8 +8,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callgauge.session import session_defaults
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -47,7 +51,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     if frame.is_cached:
         yield frame
         return
+    with session_defaults(frame.sparkSession, _ADAPTIVE_CACHE):
+        frame.persist()
     try:
-        yield frame.persist()
+        yield frame
     finally:
         frame.unpersist()

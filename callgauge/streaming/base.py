@@ -8,13 +8,14 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from callgauge.session import run_concurrently
+from callgauge.session import run_concurrently, session_defaults
 from callgauge.sources.deliveries import read_deliveries
 from callgauge.sources.schemas import declared_schema, report_table
 from callgauge.sources.tables import as_reports, count_files, table_path
 from callgauge.sources.workspace import new_folder
 
 DEFAULT_DELIVERIES = 3
+_FILES_PER_STATE_PARTITION = 100
 
 
 class Stream(ABC):
@@ -88,10 +89,13 @@ class Stream(ABC):
             raise ValueError(f"the number of deliveries must be positive: {deliveries}")
         stream = cls(spark, new_folder(spark, "replay"))
         files = [count_files(spark, location, table) for table in cls.tables()]
-        if min(files) >= max(deliveries, 2) and not cls.needs_arrival_order:
-            stream.run(location, max_files=math.ceil(max(files) / deliveries))
-        else:
-            stream._run_on_copies(location, deliveries)
+        # Adaptive execution cannot narrow a stream's state, so its width is chosen here.
+        width = max(spark.sparkContext.defaultParallelism, sum(files) // _FILES_PER_STATE_PARTITION)
+        with session_defaults(spark, {"spark.sql.shuffle.partitions": width}):
+            if min(files) >= max(deliveries, 2) and not cls.needs_arrival_order:
+                stream.run(location, max_files=math.ceil(max(files) / deliveries))
+            else:
+                stream._run_on_copies(location, deliveries)
         return stream.result()
 
     def _run_on_copies(self, location: str, deliveries: int) -> None:

@@ -116,7 +116,8 @@ class DistinctVolumeStream(Stream):
 
     def _apply(self, calls: DataFrame, batch: int) -> None:
         with cached(calls.groupBy(*REPORT_IDENTITY).count()) as arrived:
-            seen = self._seen.read(self._seen.partitions_of(arrived)).withColumn("seen", F.lit(True))
+            weeks = self._seen.partitions_of(arrived)
+            seen = self._seen.read(weeks).withColumn("seen", F.lit(True))
             is_new = F.col("seen").isNull()
             with cached(join_null_safe(arrived, seen, REPORT_IDENTITY, "left")) as checked:
                 added = checked.groupBy(F.col("ts_to_date_gmt").alias(DAY), "serverorgid").agg(

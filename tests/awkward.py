@@ -72,12 +72,11 @@ def _report(rng: random.Random) -> dict:
     organisations = [BUSY_SERVER] * 4 + ["b", "b", "007"]
     strangers = ["", "B", "c", "é/x=%41", "unlisted", "～", "\U0001f600"]
     server = _mostly(rng, organisations, strangers)
+    statuses = ["PAIRED"] * 3 + ["UNPAIRED"] * 3 + ["PAIRED_INCONSISTENT", "DISCARDED"]
     codes = ["200"] * 14 + ["201", "422", "404", "423", "429", "529", "500", "408"]
     return {
         "role": _mostly(rng, ["CLIENT", "CLIENT", "SERVER"], ["client", ""]),
-        "status": _mostly(
-            rng, ["PAIRED"] * 3 + ["UNPAIRED"] * 3 + ["PAIRED_INCONSISTENT", "DISCARDED"], ["paired"]
-        ),
+        "status": _mostly(rng, statuses, ["paired"]),
         "serverorgid": server,
         "clientorgid": _mostly(rng, ["b", "b", "007", BUSY_SERVER], strangers),
         "endpoint": _mostly(rng, [BUSY_ENDPOINT] * 9 + [row[0] for row in CATALOGUE], STRAY_PATHS),
@@ -103,12 +102,10 @@ def _report(rng: random.Random) -> dict:
 
 
 def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
-    resent = [
-        {**row, "arrived_at": row["arrived_at"] and row["arrived_at"] + timedelta(days=lag)}
-        for row in rng.sample(rows, len(rows) // 10)
-        for lag in [rng.choice([0, 0, 1, 60])]
-        if lag < 60 or (row["arrived_at"] or datetime.max) < datetime(2025, 9, 1)
-    ]
+    resent = [dict(row) for row in rng.sample(rows, len(rows) // 10)]
+    for row in resent:
+        if row["arrived_at"] and row["arrived_at"] < BURSTS[-3]:
+            row["arrived_at"] += timedelta(days=rng.choice([0, 0, 1, 30]))
     return rng.sample(rows + resent, len(rows) + len(resent))
 
 

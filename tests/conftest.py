@@ -18,7 +18,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.master": "local[4]",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from callgauge import cli
@@ -29,11 +30,16 @@ def test_options_reach_the_query_and_the_result_is_saved(spark, run, tmp_path):
     assert rows_of(saved, "volume", "disp_dia") == [("2", "1.0")]
 
 
-def test_a_job_needs_an_output_folder(run, tmp_path):
+def test_a_job_writes_to_its_output_folder_where_other_engines_find_it(run, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("merge_late_volume")
     run(f"merge_late_volume --output {tmp_path}/out --deliveries 1 1")
-    assert len(list(tmp_path.glob("out/volume/commits/*.json"))) == 1
+    capsys.readouterr()
+
+    cli.main(["folders", f"{tmp_path}/out/volume"])
+
+    (folder,) = capsys.readouterr().out.split()
+    assert rows_of(pq.read_table(folder), "orgid", "volume_total") == [("A", 2), ("B", 2)]
 
 
 def test_a_refusal_is_a_message_and_an_exit_code(run, capsys):

@@ -1,11 +1,11 @@
 """What the batch jobs leave on disk, and how they behave when run again or interrupted."""
 
-import csv
 import json
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 
 from callgauge.jobs.extracts import export_institution_extracts
 from callgauge.jobs.indicators import CONTROL_COLUMNS, run_all_indicators
@@ -94,13 +94,28 @@ def test_the_store_keeps_values_unchanged_and_a_reload_replaces_it(spark, tmp_pa
     assert rows_of(quarantine, "outcome", "clientorgid", "ts") == [("no_server", "A", NOON)]
 
 
+def test_loading_one_day_replaces_that_day_in_every_source(spark, tmp_path):
+    output = str(tmp_path / "out")
+    both_days = [report(ts=NOON - ONE_DAY), report(), report(role=None)]
+    load_report_store(spark, write_tables(tmp_path / "old", reports_payments=both_days), output)
+
+    corrected = write_tables(tmp_path / "new", reports_clients=both_days[:2])
+    counts = load_report_store(spark, corrected, output, TODAY, TODAY)
+
+    assert rows_of(counts) == [("clients", TODAY, "loaded", 1)]
+    assert rows_of(spark.read.parquet(f"{output}/report_store"), "source", "ts_to_date_gmt") == [
+        ("clients", TODAY),
+        ("payments", TODAY - ONE_DAY),
+    ]
+
+
 def test_each_institution_gets_its_own_rows_and_a_rerun_replaces_them(spark, tmp_path):
     def export(name: str, reports: list[dict]) -> dict[str, list[str]]:
         listed = [{"orgid": orgid} for orgid in "ABC"]
         location = write_tables(tmp_path / name, reports_clients=reports, institutions=listed)
         export_institution_extracts(spark, location, str(tmp_path))
         return {
-            file.parent.name: [row["orgid"] for row in csv.DictReader(file.read_text().splitlines())]
+            file.parent.name: csv.read_csv(file)["orgid"].to_pylist()
             for file in tmp_path.glob("extracts/*/*.csv")
         }
 
@@ -152,10 +167,14 @@ class TestIngest:
     def test_lines_are_written_once_by_kind_and_local_day(self, spark, tmp_path):
         good = {**feed_line(1), "payload": self.payload(statuscode=200, endpoint=' /é"\n')}
         bad = {**feed_line(2), "payload": "made-up junk"}
-        location = write_tables(tmp_path / "in", report_feed=[good, bad, good, bad])
+        nameless = {**good, "line_id": 3, "report_kind": ""}
 
-        ingest_report_feed(spark, location, str(tmp_path))
+        for name, lines in {"first": [good, bad, good], "second": [bad, good, nameless]}.items():
+            location = write_tables(tmp_path / name, report_feed=lines)
+            stored = ingest_report_feed(spark, location, str(tmp_path))
 
+        kinds = rows_of(stored, "line_id", "report_kind")
+        assert kinds == [(1, "clients"), (2, "clients"), (3, "")]
         day = tmp_path / "feed_reports/report_kind=clients/ts_to_date_gmt=2025-07-01"
         assert rows_of(spark.read.parquet(str(day)), "statuscode", "endpoint", "ts") == [
             ("200", ' /é"\n', datetime(2025, 7, 2, 2, 5, 9, 120_000))

@@ -114,8 +114,8 @@ class TestForecast:
             for days_ago in range(1, 141)
             for _ in range(5000 if days_ago == 70 else usual(days_ago))
         ]
-        forecast = dict(rows_of(forecast_volume(reports_of(spark, rows), TODAY, 7), DAY, "forecast_calls"))
-        assert forecast == {
+        forecast = forecast_volume(reports_of(spark, rows), TODAY, 7)
+        assert dict(rows_of(forecast, DAY, "forecast_calls")) == {
             TODAY + timedelta(days=day): pytest.approx(usual(-day), rel=0.15) for day in range(7)
         }
 

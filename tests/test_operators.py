@@ -46,7 +46,8 @@ def test_exact_percentiles_over_the_whole_64_bit_range(spark, configure, broadca
     for key, values in groups.items():
         known = [value for value in values if value is not None]
         expected = {name: value_at_percent(known, percent) for name, percent in percents.items()}
-        assert found[key,] == {"key": key, "rows": len(values), "qtd": len(known), **expected}
+        counts = {"row_count": len(values), "value_count": len(known)}
+        assert found[key,] == {"key": key, **counts, **expected}
 
 
 def test_a_percentile_above_100_is_refused(spark):
@@ -103,7 +104,8 @@ def test_roots_of_deep_chains_loops_and_dangling_links(spark):
 
 
 def test_runs_and_gap_filling(spark):
-    counts = spark.createDataFrame([(None, 2, 5), (None, 3, 6), (None, 5, 7)], "k int, at int, n int")
+    rows = [(None, 2, 5), (None, 3, 6), (None, 5, 7)]
+    counts = spark.createDataFrame(rows, "k int, at int, n int")
     runs = label_runs(counts, ["k"], "at").groupBy("run").count()
     assert rows_of(runs, "count") == [(1,), (2,)]
     filled = fill_gaps(counts, ["k"], "at", "n", last=F.lit(6), first=F.lit(1))
@@ -182,10 +184,8 @@ def test_a_sample_depends_on_the_seed_but_not_on_row_order_or_cutoffs(spark, mon
 
 def test_every_copy_of_a_row_has_the_same_chance_as_any_other_row(spark):
     # In each of 400 strata, 100 of the 300 rows are copies of item 99.
-    rows = spark.range(400 * 300).select(
-        F.expr("id div 300").alias("stratum"), F.greatest(F.col("id") % 300, F.lit(99)).alias("item")
-    )
-    items = [item for (item,) in rows_of(sampling.stratified_sample(rows, ["stratum"], 10, 1), "item")]
+    rows = spark.range(400 * 300).selectExpr("id div 300 AS k", "greatest(id % 300, 99) AS item")
+    items = [row["item"] for row in records(sampling.stratified_sample(rows, ["k"], 10, seed=1))]
     assert len(items) == 4000
     assert items.count(99) / 4000 == pytest.approx(1 / 3, abs=0.025)
     assert sum(item >= 200 for item in items) / 4000 == pytest.approx(1 / 3, abs=0.025)

@@ -19,6 +19,12 @@ READ_ONLY = [
 ]
 # The first two need a threshold before they can pick rows; the last is five indicators in one.
 SCANS_ALLOWED = {"slow_calls": 2, "audit_sample": 2, "institution_scorecard": 6}
+WITH_LOOKUPS = [
+    "slow_calls",
+    "latency_p95_for_requests",
+    "endpoint_template_matching",
+    "report_quality_audit",
+]
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -66,7 +72,7 @@ def test_one_scan_no_python_no_product_and_no_window_over_everything(plans_of, n
         ("latency_p95_exact_one_api", 2),
     ],
 )
-def test_indicators_aggregate_before_they_shuffle_and_push_their_days_down(plans_of, name, shuffles):
+def test_indicators_aggregate_before_shuffling_and_push_their_days_down(plans_of, name, shuffles):
     plan = plans_of(name)
     assert plan.count("Exchange hashpartitioning") == shuffles
     assert "partial_" in plan.rsplit("Exchange hashpartitioning")[-1].splitlines()[1]
@@ -93,10 +99,7 @@ def test_days_outside_the_window_are_pruned_from_a_partitioned_table(spark, awkw
     assert_same_table(result, run_sql(awkward, sql_definition(availability_daily)))
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["slow_calls", "latency_p95_for_requests", "endpoint_template_matching", "report_quality_audit"],
-)
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_results_are_the_same_when_no_look_up_table_may_be_broadcast(
     spark, awkward, configure, name
 ):

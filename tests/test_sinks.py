@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callgauge.sinks import versioned
+from callgauge.sinks.commits import CommitLog
 from callgauge.sinks.extracts import read_extracts, write_extracts
 from callgauge.sinks.versioned import VersionedTable
 from tests.support import crash_before_publishing, rows_of
@@ -32,7 +33,9 @@ def test_a_new_table_is_empty(reopen):
     assert rows_of(reopen().read()) == []
 
 
-def test_an_upsert_matches_null_keys_and_rewrites_only_what_it_touches(reopen, counts):
+def test_an_upsert_matches_null_keys_and_rewrites_only_what_it_touches(
+    spark, tmp_path, reopen, counts
+):
     reader = reopen()
     reopen().upsert(counts((1, "a", 1), (None, None, 1), (None, "b", 1)), KEYS)
     before, untouched = reader.read(), reader.read(["1"]).inputFiles()
@@ -42,7 +45,8 @@ def test_an_upsert_matches_null_keys_and_rewrites_only_what_it_touches(reopen, c
     assert rows_of(reader.read()) == [(1, "a", 1), (2, "c", 1), (None, "b", 1), (None, None, 7)]
     assert reader.read(["1"]).inputFiles() == untouched
     assert rows_of(before, "n") == [(1,)] * 3
-    assert [Path(path).name for path in reader.superseded_paths()] == ["part=none"]
+    superseded = CommitLog(spark, str(tmp_path)).superseded_paths()
+    assert [Path(path).name for path in superseded] == ["part=none"]
 
 
 def test_each_batch_is_added_once_in_any_order(reopen, counts):
@@ -91,10 +95,11 @@ def test_scattered_appends_are_compacted(reopen, counts, monkeypatch):
 
 def test_every_short_mix_of_tricky_characters_survives_an_extract(spark, tmp_path):
     tricky = ' \t\r\n\x00\ufeff",\\#N\U0001f600'
-    texts = ["".join(mix) for length in range(5) for mix in itertools.product(tricky, repeat=length)]
+    texts = ["".join(mix) for size in range(5) for mix in itertools.product(tricky, repeat=size)]
     times = itertools.cycle([None, datetime.min, datetime.max, datetime(2025, 3, 9, 2, 30, 0, 10)])
     values = [(text, "bank", ts, text) for text, ts in zip([None, "null", *texts], times)]
-    rows = spark.createDataFrame(values, "first string, orgid string, ts timestamp_ntz, last string")
+    schema = "first string, orgid string, ts timestamp_ntz, last string"
+    rows = spark.createDataFrame(values, schema)
 
     write_extracts(rows, str(tmp_path), "orgid")
 
