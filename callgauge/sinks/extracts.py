@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callgauge.sinks.partitioned import many_folders
+from callgauge.sinks.partitioned import many_folders, write_split
 
 RECIPIENT = "recipient"
 
@@ -31,10 +31,9 @@ def write_extracts(rows: DataFrame, path: str, recipient: str) -> None:
     The column stays in the files, so each file makes sense on its own. A recipient with many
     rows gets several files, written by several tasks.
     """
-    addressed = rows.withColumn(RECIPIENT, F.col(recipient)).hint("rebalance", RECIPIENT)
-    writer = addressed.write.partitionBy(RECIPIENT).mode("overwrite")
-    with many_folders(rows.sparkSession):
-        writer.options(**_DIALECT, partitionOverwriteMode="static").csv(path)
+    addressed = rows.withColumn(RECIPIENT, F.col(recipient))
+    replacing = {"mode": "overwrite", "partitionOverwriteMode": "static"}
+    write_split(addressed, path, [RECIPIENT], format="csv", **replacing, **_DIALECT)
 
 
 def read_extracts(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

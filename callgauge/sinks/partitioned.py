@@ -15,6 +15,8 @@ from callgauge.sinks.folder import Folder
 from callgauge.sources.workspace import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MIN_TASK_BYTES = 4 * 1024 * 1024
+_MAX_TASK_BYTES = 128 * 1024 * 1024
 
 
 def many_folders(spark: SparkSession) -> AbstractContextManager:
@@ -31,13 +33,27 @@ def many_folders(spark: SparkSession) -> AbstractContextManager:
     return session_defaults(spark, settings)
 
 
+def write_split(rows: DataFrame, path: str, split_by: Sequence[str], **options: object) -> None:
+    """Write one level of folders for each column of `split_by`; `options` are those of `save`.
+
+    The rows are rebalanced first: small partitions share a task and get one file each, and a
+    partition with more than one core's share of the data is split over several tasks.
+    """
+    spark = rows.sparkSession
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    share = estimate // spark.sparkContext.defaultParallelism
+    task_bytes = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}
+    with many_folders(spark), session_defaults(spark, sizing):
+        rows.hint("rebalance", *split_by).write.save(path, partitionBy=list(split_by), **options)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table at `path` with one level of folders for each column of `split_by`.
 
-    Rows are rebalanced on those columns before a write: small partitions share a task and get one
-    file each, and a day that holds much of the data is split over many tasks. Rows that come
-    evenly spread and fall in few partitions can do without, which saves a shuffle.
+    Rows that come evenly spread and fall in few partitions need no `rebalance` before a write,
+    which saves a shuffle.
     """
 
     spark: SparkSession
@@ -96,9 +112,10 @@ class PartitionedTable:
         return {row[0] for row in partitions.select(F.concat_ws("/", *names)).collect()}
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        spread = rows.hint("rebalance", *self.split_by) if self.rebalance else rows
-        with many_folders(self.spark):
-            spread.write.options(**options).parquet(self.path, mode, list(self.split_by))
+        if self.rebalance:
+            write_split(rows, self.path, self.split_by, format="parquet", mode=mode, **options)
+        else:
+            rows.write.save(self.path, "parquet", mode, list(self.split_by), **options)
 
 
 def _is_within(folder: str, window: DayWindow) -> bool:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from callgauge.operators.joins import join_null_safe
 from callgauge.sinks.commits import Commit, CommitLog
 from callgauge.sinks.folder import Folder
-from callgauge.sinks.partitioned import many_folders
+from callgauge.sinks.partitioned import many_folders, write_split
 from callgauge.sources.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -120,8 +120,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
         """Write rows to a new place; return the folder of each partition that got any."""
         place = f"data/{version}-{uuid.uuid4().hex}"
-        labelled = rows.select(*self._schema.names, self._partition).hint("rebalance", _PART)
-        with many_folders(rows.sparkSession):
-            labelled.write.partitionBy(_PART).parquet(f"{self._path}/{place}")
+        labelled = rows.select(*self._schema.names, self._partition)
+        write_split(labelled, f"{self._path}/{place}", [_PART], format="parquet")
         names = Folder(self._spark, f"{self._path}/{place}").names()
         return {name.removeprefix(f"{_PART}="): f"{place}/{name}" for name in names}

@@ -17,6 +17,8 @@ from callgauge.sinks.versioned import VersionedTable
 from callgauge.sources.schemas import ALL_SOURCES, DAY, RATED, SECURITY, TWO_SIDED
 from callgauge.streaming.base import DEFAULT_DELIVERIES, Stream
 
+_ROUTE_DETAIL = ("clientorgid", "endpoint", "httpmethod")
+
 
 class AggregateStream(Stream):
     """Keeps the table `result`, which is split by the month of the first of its `keys`.
@@ -52,6 +54,7 @@ class ValidCallsStream(AggregateStream):
     """All calls and valid calls per day and server."""
 
     sources = ALL_SOURCES
+    unused_columns = (*_ROUTE_DETAIL, "processtimespan", "ts", "arrived_at")
     keys = (DAY, "serverorgid")
     schema = """
         ts_to_date date, serverorgid string, total_requisicoes bigint, requisicoes_validas bigint
@@ -65,6 +68,7 @@ class ReportRateStream(AggregateStream):
     """The morning report rate per day, institution and counterpart."""
 
     sources = RATED
+    unused_columns = ("endpoint", "httpmethod", "statuscode", "processtimespan", "ts")
     keys = (DAY, "orgid", "counterpart_id")
     schema = """
         ts_to_date date, orgid string, counterpart_id string,
@@ -79,6 +83,7 @@ class OverloadWindowsStream(AggregateStream):
     """Each server's five-minute windows, one starting every minute, that hold an overload."""
 
     sources = TWO_SIDED
+    unused_columns = (*_ROUTE_DETAIL, "processtimespan", "arrived_at")
     keys = ("window_start", "serverorgid")
     schema = """
         serverorgid string, window_start timestamp_ntz,
@@ -95,6 +100,7 @@ class HourlyLatencyStream(AggregateStream):
     """The estimated p95 of security calls per server and hour, from one sketch for each."""
 
     sources = (SECURITY,)
+    unused_columns = (*_ROUTE_DETAIL, "arrived_at")
     keys = ("hour_start", "serverorgid")
     schema = "serverorgid string, hour_start timestamp_ntz, requests_count bigint, p95_ms bigint"
 

@@ -26,6 +26,7 @@ class AvailabilityStream(Stream):
     """Keeps the table `days`: the availability of each API and day."""
 
     sources = (CLIENTS,)
+    unused_columns = ("clientorgid", "processtimespan", "arrived_at")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -58,6 +59,7 @@ class AvailabilityAlertStream(Stream):
     """
 
     sources = (CLIENTS,)
+    unused_columns = ("clientorgid", "endpoint", "httpmethod", "processtimespan", "arrived_at")
     _SERVER_WEEK = ["serverorgid", "week"]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

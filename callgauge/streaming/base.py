@@ -26,6 +26,8 @@ class Stream(ABC):
     """
 
     sources: ClassVar[Sequence[str]] = ()
+    # Spark cannot prune columns through `foreachBatch`, so each stream names those it can spare.
+    unused_columns: ClassVar[Sequence[str]] = ()
     needs_arrival_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -60,10 +62,11 @@ class Stream(ABC):
                 reader = reader.option("maxFilesPerTrigger", max_files)
             return reader.parquet(table_path(location, table))
 
+        rows = self.combine(open_table).drop(*self.unused_columns)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in self.writers(self.combine(open_table)).items()
+            for name, writer in self.writers(rows).items()
         ]
 
     def run(self, location: str, interval: str | None = None, max_files: int | None = None) -> None:
@@ -107,7 +110,7 @@ class Stream(ABC):
 
         def land(delivered: tuple[str, DataFrame]) -> None:
             table, part = delivered
-            part.write.mode("append").parquet(table_path(inbox, table))
+            part.drop(*self.unused_columns).write.mode("append").parquet(table_path(inbox, table))
 
         for delivery in zip(*run_concurrently(self.spark, cut, self.tables())):
             run_concurrently(self.spark, land, delivery)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from callgauge.functions import rules
-from callgauge.functions.clock import local_day, month_start, week_start
+from callgauge.functions.clock import (
+    local_time,
+    microsecond_number,
+    month_start,
+    time_of_microsecond,
+    week_start,
+)
 from callgauge.operators.joins import join_null_safe
 from callgauge.sinks.versioned import VersionedTable
 from callgauge.sources.schemas import (
@@ -22,16 +28,18 @@ from callgauge.sources.schemas import (
 from callgauge.sources.workspace import cached
 from callgauge.streaming.base import DEFAULT_DELIVERIES, Stream
 
-_SECONDS_PER_DAY = 24 * 60 * 60
 
+def _event_time(timestamp: str) -> Column:
+    """A local time as the zoned timestamp that a watermark needs.
 
-def _as_event_time(day: Column) -> Column:
-    """A day as the instant of its UTC midnight, since watermarks need a zoned timestamp."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
+    Numbering time from year 1 keeps days aligned and puts even a zeroed clock after the first
+    watermark, which lies in 1970.
+    """
+    return F.timestamp_micros(microsecond_number(local_time(timestamp))).alias("at")
 
 
-def _as_day(event_time: str) -> Column:
-    return F.date_from_unix_date((F.unix_seconds(event_time) / _SECONDS_PER_DAY).cast("int"))
+def _local_day_of(event_time: str) -> Column:
+    return time_of_microsecond(F.unix_micros(event_time)).cast("date")
 
 
 class DailyCloseStream(Stream):
@@ -72,19 +80,17 @@ class DailyCloseStream(Stream):
     def _close_days(reports: DataFrame, accepted: DataFrame) -> DataFrame:
         clock = (
             reports.where(F.col("arrived_at").isNotNull())
-            .select(_as_event_time(local_day("arrived_at")).alias("at"), F.lit(0).alias("calls"))
+            .select(_event_time("arrived_at"), F.lit(0).alias("calls"))
             .withWatermark("at", f"{rules.REPORTING_PERIOD.days} days")
         )
-        counted = accepted.select(
-            _as_event_time(local_day("ts")).alias("at"), F.lit(1).alias("calls"), "serverorgid"
-        )
+        counted = accepted.select(_event_time("ts"), F.lit(1).alias("calls"), "serverorgid")
         days = (
             clock.unionByName(counted, allowMissingColumns=True)
             .groupBy(F.window("at", "1 day"), "serverorgid")
             .agg(F.sum("calls").alias("calls"))
         )
         closed = days.where(F.col("calls") > 0)
-        return closed.select(_as_day("window.start").alias(DAY), "serverorgid", "calls")
+        return closed.select(_local_day_of("window.start").alias(DAY), "serverorgid", "calls")
 
 
 class DistinctVolumeStream(Stream):
@@ -95,6 +101,7 @@ class DistinctVolumeStream(Stream):
     """
 
     sources = (PAYMENTS,)
+    unused_columns = ("arrived_at",)
     _KEYS = (DAY, "serverorgid")
     _SCHEMA = """
         ts_to_date date, serverorgid string,
@@ -108,8 +115,7 @@ class DistinctVolumeStream(Stream):
         self._counts = VersionedTable(spark, f"{folder}/counts", self._SCHEMA, month_start(DAY))
 
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:
-        calls = rows.where(rules.is_call()).select(*REPORT_IDENTITY)
-        return {"counts": calls.writeStream.foreachBatch(self._apply)}
+        return {"counts": rows.where(rules.is_call()).writeStream.foreachBatch(self._apply)}
 
     def result(self) -> DataFrame:
         return self._counts.read()

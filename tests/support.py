@@ -125,8 +125,12 @@ def run_sql(location: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return as_arrow(result).to_pylist()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -161,9 +165,9 @@ def column_types(table: pa.Table) -> Mapping[str, str]:
     return {field.name: str(field.type).split("<")[0] for field in table.schema}
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order."""
-    actual = result.toArrow()
+    actual = as_arrow(result)
     assert list(column_types(actual).items()) == list(column_types(expected).items())
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     differing = [pair for pair in zip(actual_rows, expected_rows) if not _close(*pair)]

@@ -1,6 +1,6 @@
 """The streams batch by batch, restarted from their checkpoints between any two batches."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -103,8 +103,14 @@ def test_a_day_closes_exactly_when_its_period_ends_and_leaves_no_state(spark, tm
     assert rows_of(stream.result()) == [(TODAY, "B", 3)]
     assert rows_of(stream.late_reports(), "arrived_at") == [(None,), (closing + WEEK,)]
     state = spark.read.format("statestore").load(str(tmp_path / "state/checkpoints/closed_days"))
-    open_days = {start.date() for (start,) in rows_of(state.select("key.window.start"))}
-    assert min(open_days) == closing.date()
+    # Only the call from the future is still waiting for its day to close.
+    assert state.where("key.serverorgid = 'B'").count() == 1
+
+
+def test_a_call_from_a_zeroed_clock_is_published_under_its_day(deliver):
+    zero = datetime(1970, 1, 1)
+    stream = deliver(DailyCloseStream, report(ts=zero, arrived_at=zero), report())
+    assert rows_of(stream.result()) == [(date(1969, 12, 31), "B", 1)]
 
 
 def test_a_copy_is_recognised_batches_later_and_after_a_failure(deliver):
