@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from callgauge.registry import QUERIES, STREAMS, Query
@@ -106,5 +107,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("callgauge").setLevel(logging.INFO)
     try:
         options.action(build_session(f"callgauge {options.command}"), options)
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")

@@ -131,6 +131,8 @@ def merge_late_volume(
     """Merge the waves of reports into `volume` as they are delivered, ignoring redeliveries."""
     table = RunningVolume(spark, f"{output or new_folder(spark, 'volume')}/volume")
     waves = split_into_waves(read_reports(spark, location, [CLIENTS]))
+    if unknown := sorted(set(deliveries) - set(waves)):
+        raise ValueError(f"the waves are {list(waves)}, not {unknown}")
     for batch in deliveries:
         table.add(waves[batch], batch)
     return table.read()

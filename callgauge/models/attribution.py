@@ -1,6 +1,6 @@
 """Attributing inconsistent pairs to the client or to the server."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions import rules
@@ -9,7 +9,7 @@ from callgauge.sources.schemas import TWO_SIDED
 from callgauge.sources.tables import read_reports
 from callgauge.sources.workspace import materialize
 
-_SWEEPS_PER_CHECKPOINT = 4
+_SWEEPS_PER_CHECKPOINT = 2
 
 
 def attribute_inconsistency(reports: DataFrame, sweeps: int = 20) -> DataFrame:
@@ -17,8 +17,8 @@ def attribute_inconsistency(reports: DataFrame, sweeps: int = 20) -> DataFrame:
 
     A pair's chance of being inconsistent is taken to be the overall rate times the client's factor
     times the server's. Each sweep fits the client factors to the server factors and then the other
-    way about, smoothed by one pseudo-count. The sweeps work on one row per connection, so a window
-    holds an institution's counterparts, whatever its traffic.
+    way about, smoothed by one pseudo-count. The reports are read once; the sweeps work on one row
+    per connection.
     """
     connections = materialize(
         reports.where(
@@ -33,30 +33,30 @@ def attribute_inconsistency(reports: DataFrame, sweeps: int = 20) -> DataFrame:
     )
     rate = connections.agg(ratio(F.sum("inconsistent"), F.sum("matched"))).first()[0] or 0.0
 
-    def refitted(institution: str, other_factor: str) -> Column:
-        own = Window.partitionBy(institution)
-        expected = rate * F.sum(F.col("matched") * F.col(other_factor)).over(own)
-        return (F.sum("inconsistent").over(own) + 1) / (expected + 1)
+    counts = [F.sum(name).alias(name) for name in ("matched", "inconsistent")]
+    expected = rate * F.sum(F.col("matched") * F.col("factor"))
+    factor = ((F.sum("inconsistent") + 1) / (expected + 1)).alias("factor")
 
-    steps = {
-        "client_factor": refitted("clientorgid", "server_factor"),
-        "server_factor": refitted("serverorgid", "client_factor"),
-    }
-    fitted = connections.withColumns(dict.fromkeys(steps, F.lit(1.0)))
+    def average(side: str) -> DataFrame:
+        return connections.groupBy(side).agg(*counts, F.lit(1.0).alias("factor"))
+
+    def fitted(side: str, other_side: str, others: DataFrame) -> DataFrame:
+        weighed = connections.join(others.select(other_side, "factor"), other_side)
+        return weighed.groupBy(side).agg(*counts, factor)
+
+    clients, servers = average("clientorgid"), average("serverorgid")
     for sweep in range(1, sweeps + 1):
-        for name, factor in steps.items():
-            fitted = fitted.withColumn(name, factor)
+        clients = fitted("clientorgid", "serverorgid", servers)
         if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            fitted = materialize(fitted)
+            clients = materialize(clients)
+        servers = fitted("serverorgid", "clientorgid", clients)
 
-    is_client = F.col("side") == rules.CLIENT
-    factor = F.when(is_client, F.col("client_factor")).otherwise(F.col("server_factor"))
-    sides = fitted.withColumn("side", F.explode(F.lit([rules.CLIENT, rules.SERVER])))
-    return sides.groupBy(rules.party(is_client).alias("orgid"), "side").agg(
-        F.sum("matched").alias("matched"),
-        F.sum("inconsistent").alias("inconsistent"),
-        F.max(factor).alias("factor"),
-    )
+    def labelled(factors: DataFrame, side: str, role: str) -> DataFrame:
+        key = (F.col(side).alias("orgid"), F.lit(role).alias("side"))
+        return factors.select(*key, "matched", "inconsistent", "factor")
+
+    as_clients = labelled(clients, "clientorgid", rules.CLIENT)
+    return as_clients.unionByName(labelled(servers, "serverorgid", rules.SERVER))
 
 
 def inconsistency_attribution(spark: SparkSession, location: str, sweeps: int = 20) -> DataFrame:

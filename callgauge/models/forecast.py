@@ -20,9 +20,9 @@ from callgauge.sources.workspace import materialize
 
 _HISTORY_DAYS = 26 * 7
 _SHARE_HALF_LIFE_DAYS = 42
-# One flood is not a trend. A server's day is damped to this many times its 95th-percentile day,
-# or to the median day of all servers together if that is more.
-_SPIKE_FACTOR = 3
+# One flood is not a trend: a day counts as at most this many times a 95th-percentile day.
+_SERVER_SPIKE_FACTOR = 3.0
+_TOTAL_SPIKE_FACTOR = 1.5
 
 
 def forecast_volume(reports: DataFrame, first_day: Day, days: int = 28) -> DataFrame:
@@ -35,24 +35,26 @@ def forecast_volume(reports: DataFrame, first_day: Day, days: int = 28) -> DataF
     horizon = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
     servers = earlier.select("serverorgid").distinct().join(_shares(history), "serverorgid", "left")
     planned = servers.withColumn("day", horizon).join(counts, ["serverorgid", "day"], "left")
+    forecast = F.greatest(F.col("share") * _total_on(F.col("day"), history), F.lit(0.0))
     return planned.select(
         "serverorgid",
         F.date_from_unix_date(F.col("day") + start).alias(DAY),
         F.coalesce("calls", F.lit(0)).alias("actual_calls"),
-        F.greatest(F.col("share") * _total_on(F.col("day"), history), F.lit(0.0)).alias(
-            "forecast_calls"
-        ),
+        forecast.alias("forecast_calls"),
     )
 
 
 def _damped_history(earlier: DataFrame) -> DataFrame:
-    """Each server's recent days from its first call on, idle ones included, spikes damped."""
+    """Each server's recent days from its first call on, idle ones included, spikes damped.
+
+    Small servers live on rare bursts, so nothing below a usual day of all servers is damped.
+    """
     recent = earlier.where(F.col("day") >= -_HISTORY_DAYS)
     series = fill_gaps(recent, ["serverorgid"], "day", "calls", last=F.lit(-1))
     busy_day = F.percentile("calls", 0.95).over(Window.partitionBy("serverorgid"))
-    ceilings = series.withColumn("ceiling", _SPIKE_FACTOR * busy_day)
-    median_total = _totals(recent).select(F.median("total")).scalar()
-    damped = F.least("calls", F.greatest("ceiling", median_total))
+    ceilings = series.withColumn("ceiling", _SERVER_SPIKE_FACTOR * busy_day)
+    usual_total = _totals(recent).select(F.median("total")).scalar()
+    damped = F.least("calls", F.greatest("ceiling", usual_total))
     return ceilings.select("serverorgid", "day", damped.alias("calls"))
 
 
@@ -60,15 +62,24 @@ def _totals(history: DataFrame) -> DataFrame:
     return history.groupBy("day").agg(F.sum("calls").alias("total"))
 
 
+def _damped_totals(history: DataFrame) -> DataFrame:
+    """Each day's damped `total`, and the `damping` that brought it there."""
+    ceiling = _totals(history).select(_TOTAL_SPIKE_FACTOR * F.percentile("total", 0.95)).scalar()
+    damped = _totals(history).withColumn("damped", F.least("total", ceiling))
+    damping = ratio("damped", "total").alias("damping")
+    return damped.select("day", F.col("damped").alias("total"), damping)
+
+
 def _shares(history: DataFrame) -> DataFrame:
     recency = F.pow(2.0, F.col("day") / _SHARE_HALF_LIFE_DAYS)
-    share = ratio(F.sum(recency * F.col("calls")), F.sum(recency * F.col("total")))
-    return history.join(_totals(history), "day").groupBy("serverorgid").agg(share.alias("share"))
+    own = F.sum(recency * F.col("damping") * F.col("calls"))
+    share = ratio(own, F.sum(recency * F.col("total"))).alias("share")
+    return history.join(_damped_totals(history), "day").groupBy("serverorgid").agg(share)
 
 
 def _total_on(day: Column, history: DataFrame) -> Column:
     """The forecast for all servers together. Its nine coefficients become constants."""
-    totals = _totals(history).withColumn("weekday", F.pmod("day", 7))
+    totals = _damped_totals(history).withColumn("weekday", F.pmod("day", 7))
     profiled = totals.withColumn("usual", F.avg("total").over(Window.partitionBy("weekday")))
     level = ratio("total", "usual")
     fit = profiled.agg(

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import sum_where
 from callgauge.functions.clock import start_of_minute
+from callgauge.operators.joins import join_lookup
 from callgauge.operators.series import label_runs
 from callgauge.plans.availability.daily import count_minutes
 from callgauge.sources.schemas import API, CLIENTS, DAY, TWO_SIDED
 from callgauge.sources.tables import read_reports
+from callgauge.sources.workspace import materialize
 
 
 def _timed_minutes(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,29 +43,28 @@ def find_outages(reports: DataFrame) -> DataFrame:
 def measure_client_impact(reports: DataFrame) -> DataFrame:
     """Per day, server and client: the calls that fell into a down minute of their API.
 
-    Clients that were never exposed on a day are left out. The window that judges a minute holds
-    one row of counts per client.
+    Clients that were never exposed on a day are left out.
     """
-    connection = (DAY, "serverorgid", "clientorgid")
-    api_minute = Window.partitionBy(*API, "minute")
-    judged = _timed_minutes(reports, [*API, DAY, "clientorgid"]).select(
-        *connection,
-        "minute",
-        F.col("total_requests").alias("calls"),
-        _failures().alias("failures"),
-        F.sum("successes").over(api_minute).alias("successes"),
-        F.sum("total_requests").over(api_minute).alias("total_requests"),
+    connection, api_minute = (DAY, "serverorgid", "clientorgid"), (*API, "minute")
+    per_client = materialize(_timed_minutes(reports, [*API, DAY, "clientorgid"]))
+    down = (
+        per_client.groupBy(*api_minute)
+        .agg(*(F.sum(name).alias(name) for name in ("successes", "total_requests")))
+        .where(~rules.is_up())
+        .select(*api_minute, F.col("minute").alias("down_minute"))
     )
-    per_minute = judged.groupBy(*connection, "minute").agg(
-        F.sum("calls").alias("calls"),
-        sum_where(~rules.is_up(), "calls").alias("exposed"),
-        sum_where(~rules.is_up(), "failures").alias("failed"),
+    # All of a connection's calls outside down minutes fall together under a null minute.
+    per_minute = (
+        join_lookup(per_client, materialize(down), api_minute, "left")
+        .groupBy(*connection, "down_minute")
+        .agg(F.sum("total_requests").alias("calls"), F.sum(_failures()).alias("failures"))
     )
+    exposed = F.col("down_minute").isNotNull()
     per_day = per_minute.groupBy(*connection).agg(
         F.sum("calls").alias("calls"),
-        F.sum("exposed").alias("exposed_calls"),
-        F.sum("failed").alias("failed_calls"),
-        F.count_if(F.col("exposed") > 0).alias("minutes_hit"),
+        sum_where(exposed, "calls").alias("exposed_calls"),
+        sum_where(exposed, "failures").alias("failed_calls"),
+        F.count_if(exposed).alias("minutes_hit"),
     )
     return per_day.where(F.col("exposed_calls") > 0)
 

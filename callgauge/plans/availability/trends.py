@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions.arithmetic import quotient
 from callgauge.functions.clock import month_start
+from callgauge.operators.groups import with_rank
 from callgauge.plans.availability.daily import (
     API_DAY,
     count_minutes,
@@ -18,18 +19,12 @@ from callgauge.sources.tables import read_reports
 def rank_among_peers(reports: DataFrame) -> DataFrame:
     """Monthly availability per API, ranked among the servers of the same endpoint and method.
 
-    Ties share a rank. The window holds one row per institution.
+    Ties share a rank.
     """
-    monthly = fold_minutes(count_minutes(reports, API_DAY), [month_start(DAY), *API])
-    peers = Window.partitionBy("month_start", "endpoint", "httpmethod")
-    return monthly.select(
-        "month_start",
-        *API,
-        "minutes_disponible",
-        "total_minutes",
-        F.col("disp_dia").alias("availability"),
-        F.count("*").over(peers).alias("peers"),
-        F.rank().over(peers.orderBy(F.desc("disp_dia"))).alias("peer_rank"),
+    monthly = fold_minutes(count_minutes(reports, API_DAY), [month_start(DAY), *API]).drop("volume")
+    ranked = with_rank(monthly, ["month_start", "endpoint", "httpmethod"], "disp_dia")
+    return ranked.withColumnsRenamed(
+        {"disp_dia": "availability", "group_size": "peers", "rank": "peer_rank"}
     )
 
 

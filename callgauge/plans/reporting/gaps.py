@@ -1,11 +1,12 @@
 """Who fails to report, towards whom, and for how long."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import ratio
 from callgauge.functions.clock import month_start
+from callgauge.operators.groups import with_rank
 from callgauge.operators.series import label_runs
 from callgauge.sources.schemas import DAY, RATED, TWO_SIDED
 from callgauge.sources.tables import read_reports
@@ -15,7 +16,6 @@ def rank_missing_reports(reports: DataFrame) -> DataFrame:
     """Per month, institution, counterpart and role owed: the reports expected and missing.
 
     Only pairs with a missing report appear, ranked within the institution's month by how many.
-    The window holds two rows per counterpart at most.
     """
     by_client = rules.has_role(rules.CLIENT)
     evidence = reports.where(
@@ -31,10 +31,9 @@ def rank_missing_reports(reports: DataFrame) -> DataFrame:
         F.count("*").alias("expected"),
         F.count_if(rules.has_status(rules.UNPAIRED)).alias("missing"),
     )
-    worst_first = Window.partitionBy("month_start", "orgid").orderBy(F.desc("missing"))
-    return pairs.where(F.col("missing") > 0).withColumns(
-        {"missing_rate": ratio("missing", "expected"), "pair_rank": F.rank().over(worst_first)}
-    )
+    lacking = pairs.where("missing > 0").withColumn("missing_rate", ratio("missing", "expected"))
+    ranked = with_rank(lacking, ["month_start", "orgid"], "missing")
+    return ranked.drop("group_size").withColumnRenamed("rank", "pair_rank")
 
 
 def find_silent_spells(reports: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import ratio
 from callgauge.functions.clock import month_number, month_start, start_of_month
+from callgauge.operators.groups import with_share
 from callgauge.operators.series import fill_gaps
 from callgauge.plans.volume.daily import calls_per_side
 from callgauge.sources.schemas import ALL_SOURCES, DAY, TWO_SIDED
@@ -43,7 +44,7 @@ def rank_clients(reports: DataFrame, top: int = 5) -> DataFrame:
     `share` is out of all the server's calls from known clients; `refused_calls` were throttled.
     """
     server_month = ["month_start", "serverorgid"]
-    per_client = materialize(
+    per_client = (
         reports.where(rules.is_call())
         .dropna(subset=["serverorgid", "clientorgid", DAY])
         .groupBy(month_start(DAY), "serverorgid", "clientorgid")
@@ -53,13 +54,15 @@ def rank_clients(reports: DataFrame, top: int = 5) -> DataFrame:
         )
     )
     busiest_first = Window.partitionBy(*server_month).orderBy(F.desc("calls"), "clientorgid")
-    ranked = per_client.withColumn("client_rank", F.row_number().over(busiest_first))
-    totals = per_client.groupBy(*server_month).agg(F.sum("calls").alias("all_calls"))
-    leaders = ranked.where(F.col("client_rank") <= top).join(totals, server_month)
-    share = ratio("calls", "all_calls").alias("share")
-    return leaders.select(
-        *server_month, "client_rank", "clientorgid", "calls", share, "refused_calls"
+    ranked = with_share(per_client, server_month, "calls").select(
+        *server_month,
+        F.row_number().over(busiest_first).alias("client_rank"),
+        "clientorgid",
+        "calls",
+        "share",
+        "refused_calls",
     )
+    return ranked.where(F.col("client_rank") <= top)
 
 
 def break_down_codes(reports: DataFrame) -> DataFrame:
@@ -71,12 +74,8 @@ def break_down_codes(reports: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("calls"))
     )
     treatment = F.when(rules.is_success(), "success").when(rules.is_failure(), "failure")
-    return per_code.select(
-        *keys,
-        "statuscode",
-        treatment.otherwise("ignored").alias("code_class"),
-        "calls",
-        ratio("calls", F.sum("calls").over(Window.partitionBy(*keys))).alias("share"),
+    return with_share(per_code, keys, "calls").select(
+        *keys, "statuscode", treatment.otherwise("ignored").alias("code_class"), "calls", "share"
     )
 
 

@@ -42,10 +42,18 @@ def test_a_job_writes_to_its_output_folder_where_other_engines_find_it(run, tmp_
     assert rows_of(pq.read_table(folder), "orgid", "volume_total") == [("A", 2), ("B", 2)]
 
 
-def test_a_refusal_is_a_message_and_an_exit_code(run, capsys):
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("volume_by_side --first-day 2025-09-02 --last-day 2025-09-01", "reversed window"),
+        ("merge_late_volume --output {tmp}/out --deliveries 1 7", "not [7]"),
+        ("volume_by_side --save {tmp}/in", "already exists"),
+    ],
+)
+def test_a_refusal_is_a_message_and_an_exit_code(run, tmp_path, capsys, line, message):
     with pytest.raises(SystemExit, match="2"):
-        run("volume_by_side --first-day 2025-09-02 --last-day 2025-09-01")
-    assert "reversed window" in capsys.readouterr().err
+        run(line.format(tmp=tmp_path))
+    assert message in capsys.readouterr().err
 
 
 def test_following_a_stream_until_it_has_caught_up(run, tmp_path, capsys):

@@ -105,7 +105,8 @@ class TestForecast:
         )
         assert_same_table(blind, seeing.toArrow())
 
-    def test_it_keeps_the_weekly_rhythm_through_one_flood(self, spark):
+    @pytest.mark.parametrize("servers", [1, 20])
+    def test_it_keeps_the_weekly_rhythm_through_one_flood(self, spark, servers):
         def usual(days_ago: int) -> int:
             return 2 if (TODAY - timedelta(days=days_ago)).weekday() > 4 else 20
 
@@ -114,10 +115,14 @@ class TestForecast:
             for days_ago in range(1, 141)
             for _ in range(5000 if days_ago == 70 else usual(days_ago))
         ]
-        forecast = forecast_volume(reports_of(spark, rows), TODAY, 7)
-        assert dict(rows_of(forecast, DAY, "forecast_calls")) == {
-            TODAY + timedelta(days=day): pytest.approx(usual(-day), rel=0.15) for day in range(7)
-        }
+        names = F.explode(F.lit([f"server {number}" for number in range(servers)]))
+        reports = reports_of(spark, rows).withColumn("serverorgid", names)
+
+        forecast = rows_of(forecast_volume(reports, TODAY, 7), DAY, "forecast_calls")
+
+        assert len(forecast) == 7 * servers
+        for day, calls in forecast:
+            assert calls == pytest.approx(usual((TODAY - day).days), rel=0.15)
 
 
 class TestAttribution:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callgauge.operators import joins, sampling
+from callgauge.operators.groups import with_rank, with_share
 from callgauge.operators.hierarchy import find_roots
 from callgauge.operators.percentiles import exact_percentiles
 from callgauge.operators.series import fill_gaps, label_runs
@@ -103,6 +104,16 @@ def test_roots_of_deep_chains_loops_and_dangling_links(spark):
     )
 
 
+def test_ties_share_a_rank_and_null_keys_form_a_group(spark):
+    rows = spark.createDataFrame([(None, 4), (None, 4), (None, 2), ("a", 1)], "k string, n bigint")
+    assert rows_of(with_share(with_rank(rows, ["k"], "n"), ["k"], "n")) == [
+        ("a", 1, 1, 1, 1.0),
+        (None, 2, 3, 3, 0.2),
+        (None, 4, 3, 1, 0.4),
+        (None, 4, 3, 1, 0.4),
+    ]
+
+
 def test_runs_and_gap_filling(spark):
     rows = [(None, 2, 5), (None, 3, 6), (None, 5, 7)]
     counts = spark.createDataFrame(rows, "k int, at int, n int")

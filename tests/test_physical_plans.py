@@ -24,6 +24,9 @@ WITH_LOOKUPS = [
     "latency_p95_for_requests",
     "endpoint_template_matching",
     "report_quality_audit",
+    "outage_client_impact",
+    "missing_reports_by_pair",
+    "status_code_mix",
 ]
 
 
