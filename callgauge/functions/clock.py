@@ -87,7 +87,7 @@ def month_start(day: Column | str) -> Column:
 
 
 def week_start(day: Column | str) -> Column:
-    """The Monday on or before a date, or the date of a timestamp."""
+    """The Monday of the week in which a date or timestamp falls."""
     return F.trunc(as_column(day).cast("date"), "week")
 
 

@@ -43,7 +43,7 @@ def join_lookup(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """`join_null_safe` of unaggregated `rows` with a `lookup` that has few rows per key.
+    """`join_null_safe` of any number of `rows` with a `lookup` that has few rows per key.
 
     The look-up table is measured first and broadcast if it fits, so the rows are not shuffled.
     Otherwise both sides are shuffled, with every crowded key split over as many tasks as its

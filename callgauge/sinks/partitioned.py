@@ -6,13 +6,11 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callgauge.functions.clock import DayWindow
 from callgauge.session import session_defaults
 from callgauge.sinks.folder import Folder
-from callgauge.sources.workspace import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MIN_TASK_BYTES = 4 * 1024 * 1024
@@ -96,20 +94,21 @@ class PartitionedTable:
             return self.replace(rows)
         day = self.split_by[-1]
         rows = window.restrict(rows, day)
-        stale = {folder for folder in self.partition_folders() if _is_within(folder, window)}
-        if stale:
-            rows = materialize(rows)
-            stale -= self._folders_for(rows)
+        earlier = {
+            folder: self._files_in(folder)
+            for folder in self.partition_folders()
+            if _is_within(folder, window)
+        }
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        for folder in stale:
-            nothing = rows.drop(*self.split_by).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        for folder, files in earlier.items():
+            # Every write names its files anew, so unchanged names mean that no row came.
+            if self._files_in(folder) == files:
+                nothing = rows.drop(*self.split_by).limit(0)
+                nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
         return window.restrict(self.read(rows.schema), day)
 
-    def _folders_for(self, rows: DataFrame) -> set[str]:
-        names = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.split_by)
-        partitions = rows.select(*self.split_by).distinct()
-        return {row[0] for row in partitions.select(F.concat_ws("/", *names)).collect()}
+    def _files_in(self, folder: str) -> list[str]:
+        return Folder(self.spark, f"{self.path}/{folder}").names()
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         if self.rebalance:

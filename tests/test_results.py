@@ -1,8 +1,12 @@
 """Every query has its documented columns and key, and returns what its SQL definition states."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from callgauge.registry import QUERIES, sql_definition
@@ -35,43 +39,66 @@ DATA_DEPENDENT = [
 ]
 
 
+class Result(NamedTuple):
+    columns: list[tuple[str, str]]
+    rows: pa.Table
+    defined_rows: pa.Table | None
+
+
 def documented(name: str) -> tuple[list[tuple[str, str]], list[str]]:
     """A query's columns with their types, and its key."""
     (entry,) = re.findall(rf"^\| \[{name}\]\S+ \|(.*)\|$", RESULTS_PAGE, re.MULTILINE)
     return re.findall(r"(\w+)\** `(\S+)`", entry), re.findall(r"\*\*(\w+)\*\*", entry)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables(spark, awkward, name):
-    columns, key = documented(name)
-    result = QUERIES[name](spark, awkward)
-    rows = result.toArrow()
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results that the selected tests need, computed a few at a time, which halves the wait."""
+    cases = dict.fromkeys(
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module
+    )
+    locations = {tables: request.getfixturevalue(tables) for tables, _ in cases}
+
+    def compute(tables: str, name: str) -> Result:
+        frame, sql = QUERIES[name](spark, locations[tables]), sql_definition(QUERIES[name])
+        return Result(frame.dtypes, frame.toArrow(), sql and run_sql(locations[tables], sql))
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-    assert result.dtypes == columns
-    assert rows.num_rows > 0
-    if key:
-        assert len(by_key(rows, *key)) == rows.num_rows
-    if name in DEFINED:
-        assert_same_table(rows, run_sql(awkward, sql_definition(QUERIES[name])))
+
+@pytest.fixture
+def result(results, tables, name) -> Result:
+    return results[tables, name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_tables(spark, sample, name):
-    expected = run_sql(sample, sql_definition(QUERIES[name]))
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, sample), expected)
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+def test_a_query_equals_its_sql_definition(result):
+    assert result.defined_rows.num_rows > 0
+    assert_same_table(result.rows, result.defined_rows)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["awkward"])
+def test_columns_and_key_are_as_documented(result, name):
+    columns, key = documented(name)
+    assert result.columns == columns
+    assert result.rows.num_rows > 0
+    assert not key or len(by_key(result.rows, *key)) == result.rows.num_rows
 
 
 @pytest.mark.parametrize("name", SORTED)
-def test_rows_come_in_key_order_with_nulls_last(spark, awkward, name):
-    query, (_, key) = QUERIES[name], documented(name)
-    actual, expected = (
-        [[row[column] for column in key] for row in records(result)]
-        for result in (query(spark, awkward), run_sql(awkward, sql_definition(query)))
-    )
-    assert actual == expected
+@pytest.mark.parametrize("tables", ["awkward"])
+def test_rows_come_in_key_order_with_nulls_last(result, name):
+    _, key = documented(name)
+    assert records(result.rows.select(key)) == records(result.defined_rows.select(key))
 
 
 @pytest.mark.parametrize("name", DATA_DEPENDENT)
-def test_empty_tables_give_an_empty_result(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+def test_empty_tables_give_an_empty_result(result):
+    assert result.rows.num_rows == 0
