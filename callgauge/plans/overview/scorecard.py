@@ -1,5 +1,8 @@
 """A monthly scorecard per institution."""
 
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +16,19 @@ from callgauge.sources.schemas import ALL_SOURCES, CLIENTS, DAY, INSTITUTIONS, R
 from callgauge.sources.tables import months_in, read_reports, read_table
 
 
-def score_institutions(reports: DataFrame, institutions: DataFrame) -> DataFrame:
+def score_institutions(reports: Mapping[str, DataFrame], institutions: DataFrame) -> DataFrame:
     """Five indicators for every listed institution and every month of customer-data reports.
 
-    `reports` holds all four sources, of which each indicator reads its own. Each is reduced to
-    one row per institution and month before anything is joined. Without traffic the volume is 0
-    and the other measures are null.
+    `reports` has the reports of each of the four sources, since the indicators read different
+    ones. Each is reduced to one row per institution and month before anything is joined. Without
+    traffic the volume is 0 and the other measures are null.
     """
-    dated = reports.where(F.col(DAY).isNotNull())
-    clients = dated.where(F.col("source") == CLIENTS)
-    rated = dated.where(F.col("source").isin(*RATED))
+
+    def dated(sources: Iterable[str]) -> DataFrame:
+        stacked = reduce(DataFrame.unionByName, (reports[source] for source in sources))
+        return stacked.where(F.col(DAY).isNotNull())
+
+    clients = dated([CLIENTS])
     own_month = ["orgid", month_start(DAY)]
     server_month = [F.col("serverorgid").alias("orgid"), month_start(DAY)]
     uptime = fold_minutes(count_minutes(clients, API_DAY), server_month)
@@ -32,8 +38,8 @@ def score_institutions(reports: DataFrame, institutions: DataFrame) -> DataFrame
         "worst_p95": (
             measure_p95(clients).groupBy(*server_month).agg(F.max("p95").alias("worst_p95"))
         ),
-        "percentual_529": measure_overload(dated, server_month),
-        "report_8h": measure_morning_rate(rated, own_month),
+        "percentual_529": measure_overload(dated(ALL_SOURCES), server_month),
+        "report_8h": measure_morning_rate(dated(RATED), own_month),
     }
 
     keys = ["orgid", "month_start"]
@@ -46,5 +52,5 @@ def score_institutions(reports: DataFrame, institutions: DataFrame) -> DataFrame
 
 def institution_scorecard(spark: SparkSession, location: str) -> DataFrame:
     """Each institution's monthly volume, availability, latency, overload and report rate."""
-    reports = read_reports(spark, location, ALL_SOURCES)
+    reports = {source: read_reports(spark, location, [source]) for source in ALL_SOURCES}
     return score_institutions(reports, read_table(spark, location, INSTITUTIONS))

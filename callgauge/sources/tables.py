@@ -79,7 +79,8 @@ def as_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     That shape is the two-sided report columns plus `source` and the counting day `ts_to_date`.
     The counting day is the local day `ts_to_date_gmt`, except for open data, where it is the
-    UTC date of the call. Open data has a null role, client and arrival time.
+    UTC date of the call. Open data has a null role, client and arrival time, and its fractional
+    response times make `processtimespan` a double for everything that is stacked with it.
     """
     return reduce(DataFrame.unionByName, (_align(source, rows) for source, rows in tables.items()))
 

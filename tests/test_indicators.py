@@ -10,11 +10,12 @@ from callgauge.plans.availability.trends import spend_error_budget
 from callgauge.plans.latency.daily import estimate_p95, measure_p95
 from callgauge.plans.latency.trends import find_change_points, fit_latency_to_load
 from callgauge.plans.overload.daily import measure_overload
+from callgauge.plans.overview.scorecard import institution_scorecard
 from callgauge.plans.reporting.rates import measure_report_rate
 from callgauge.plans.volume.daily import count_by_side, count_served, count_valid_calls
 from callgauge.sources.schemas import DAY, OPENDATA
 from callgauge.sources.tables import on_local_days
-from tests.support import NOON, TODAY, open_call, report, reports_of, rows_of
+from tests.support import NOON, TODAY, open_call, report, reports_of, rows_of, write_tables
 
 MORNING_DEADLINE = datetime(2025, 9, 11, 11, 0)
 WEEKS_LATER = NOON + timedelta(days=18)
@@ -169,3 +170,17 @@ def test_time_in_proportion_to_load_has_slope_one(spark):
     ]
     fit = fit_latency_to_load(reports_of(spark, [*reports, report(serverorgid="one load")]))
     assert rows_of(fit) == [("B", 8, pytest.approx(1), 0.0), ("one load", 1, None, None)]
+
+
+def test_the_scorecard_keeps_a_huge_p95_exact_and_lists_idle_institutions(spark, tmp_path):
+    location = write_tables(
+        tmp_path,
+        reports_clients=[report(processtimespan=2**53 + 1)],
+        reports_opendata=[open_call(statuscode="529")],
+        institutions=[{"orgid": orgid} for orgid in ("A", "B", "idle")],
+    )
+    assert rows_of(institution_scorecard(spark, location).drop("month_start", "org_name")) == [
+        ("A", 1, None, None, None, 1.0),
+        ("B", 1, 1.0, 2**53 + 1, 0.5, None),
+        ("idle", 0, None, None, None, None),
+    ]
