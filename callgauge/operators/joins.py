@@ -1,11 +1,13 @@
 """Joins for keys that may be null and may be very unevenly filled."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from callgauge.sources.workspace import materialize
 
@@ -20,6 +22,8 @@ DEFAULT_SLICE_ROWS = 2_000_000
 # joined in the ordinary way.
 _MAX_SPLIT_KEYS = 100_000
 
+_VALUE_BYTES = 16
+
 
 def join_null_safe(
     left: DataFrame,
@@ -52,8 +56,7 @@ def join_lookup(
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how, condition)
 
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    crowded = F.broadcast(_crowded_keys(rows, keys, slice_rows))
+    crowded = F.broadcast(_crowded_keys(rows, keys, rows_per_slice(rows.sparkSession)))
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -62,7 +65,8 @@ def join_lookup(
 
     # The input partition spreads identical rows too and, unlike a random number, is the same
     # when a lost task runs again.
-    one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
+    hashable = (name for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), slices)
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     return join_null_safe(
         salted(rows, one_slice), salted(lookup, every_slice), [*keys, "_salt"], how, condition
@@ -70,14 +74,29 @@ def join_lookup(
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame of plain columns as it would lie in memory, against the session's budget."""
+    """Measure a frame as it would lie in memory, against the session's budget."""
     budget = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = (name for name, kind in frame.dtypes if kind == "string")
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
-    row_bytes = reduce(add, lengths, F.lit(16 * len(frame.columns)))
+    row_bytes = _bytes_of(F.struct("*"), frame.schema)
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= budget
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """How many rows of one key the session lets a single task take."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The content of a value, plus `_VALUE_BYTES` for it and for each value inside it."""
+    nothing = F.lit(0).cast("bigint")
+    if isinstance(kind, StructType):
+        return reduce(add, (_bytes_of(value[field.name], field.dataType) for field in kind))
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda n, x: n + _bytes_of(x, kind.elementType))
+    else:
+        content = F.octet_length(value) if isinstance(kind, StringType | BinaryType) else nothing
+    return F.coalesce(content, nothing) + _VALUE_BYTES
+
+
 def _crowded_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
     """Hashes of the keys to split, with their number of slices: two numbers for each."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()

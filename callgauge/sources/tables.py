@@ -35,6 +35,12 @@ def _catalog_name(location: str, table: str) -> str | None:
     return prefix + table if prefix != str(location) else None
 
 
+def read_stored(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Read a table with whatever columns it has."""
+    name = _catalog_name(location, table)
+    return spark.table(name) if name else spark.read.parquet(table_path(location, table))
+
+
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read one input table with its declared columns and types."""
     if name := _catalog_name(location, table):
@@ -54,9 +60,7 @@ def require_declared_columns(spark: SparkSession, location: str, tables: Iterabl
     """Raise `ValueError` if a table lacks a declared column, which would be read as nulls."""
 
     def check(table: str) -> None:
-        name = _catalog_name(location, table)
-        stored = spark.table(name) if name else spark.read.parquet(table_path(location, table))
-        present = {column.lower() for column in stored.columns}
+        present = {column.lower() for column in read_stored(spark, location, table).columns}
         if missing := [column for column in TABLES[table] if column not in present]:
             raise ValueError(f"{table} lacks the declared columns: {', '.join(missing)}")
 

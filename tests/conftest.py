@@ -48,7 +48,9 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Realistic tables of some 60,000 reports."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return f"{folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
