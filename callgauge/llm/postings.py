@@ -12,8 +12,10 @@ from callgauge.llm.rows import text_key
 from callgauge.operators.joins import join_lookup
 from callgauge.sources.workspace import materialize
 
-# Runs of ASCII letters, digits and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and anything beyond ASCII. The separators are listed one
+# by one, because the JVM then tests a bit set, which is several times faster than testing ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Posting lists are joined in blocks of so many positions, which bounds the work of each probe.
@@ -87,8 +89,8 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
 
 
 def _restrict(postings: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    allowed = materialize(wanted.select(column).distinct())
-    return join_lookup(postings, allowed, [column], "left_semi")
+    """An inner join, since a semi-join would be pushed down and compute each term three times."""
+    return join_lookup(postings, materialize(wanted.select(column).distinct()), [column])
 
 
 def _rank_terms(postings: DataFrame, phrases: DataFrame) -> DataFrame:
