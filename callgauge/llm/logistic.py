@@ -1,5 +1,6 @@
 """Sparse logistic regression on a bounded training sample, by coordinate descent."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,15 +26,18 @@ class BinaryColumns:
     rows: np.ndarray
 
     @classmethod
-    def of(cls, features: np.ndarray, per_row: np.ndarray) -> "BinaryColumns":
-        """Turn the rows' lists of features, laid end to end, into lists of rows."""
-        cells = features.astype(np.int64)
-        cells <<= 32
-        cells |= np.repeat(np.arange(len(per_row), dtype=np.int32), per_row)
-        cells.sort()
-        counts = np.bincount(features)
-        present = np.flatnonzero(counts)
-        return cls(present, np.append(0, np.cumsum(counts[present])), cells.astype(np.int32))
+    def of(cls, rows: Sequence[np.ndarray]) -> "BinaryColumns":
+        """Turn each row's list of features into each feature's list of rows, by one sort."""
+        ends = np.cumsum([0, *map(len, rows)])
+        cells = np.empty(ends[-1], [("row", "<i4"), ("feature", "<i4")])
+        for row, features in enumerate(rows):
+            own = cells[ends[row] : ends[row + 1]]
+            own["row"], own["feature"] = row, features
+        cells.view("<i8").sort()
+        opens = np.ones(len(cells), bool)
+        opens[1:] = cells["feature"][1:] != cells["feature"][:-1]
+        starts = np.append(np.flatnonzero(opens), len(cells))
+        return cls(cells["feature"][opens], starts, cells["row"].copy())
 
     def rows_of(self, column: int) -> np.ndarray:
         """The rows in which a column is set."""

@@ -86,8 +86,7 @@ def train_chain(
     if not categories or folds < 2:
         raise ValueError("a chain needs at least one category and two folds")
     sample = _training_sample(docs, labels, categories, sample_rows, sample_features)
-    listed = sample["features"].combine_chunks()
-    columns = BinaryColumns.of(listed.flatten().to_numpy(), listed.value_lengths().to_numpy())
+    columns = BinaryColumns.of([listed.values.to_numpy() for listed in sample["features"]])
     truths = sample["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     fold_of = sample["draw"].to_numpy() % folds
 
@@ -155,5 +154,4 @@ def _training_sample(
     sizes = examples.select("doc_id", "draw", F.size("features").alias("size"))
     spent = sizes.withColumn("spent", F.sum("size").over(Window.orderBy("draw", "doc_id")))
     affordable = F.broadcast(spent.where(F.col("spent") <= features).select("doc_id"))
-    sample = examples.join(affordable, "doc_id", "left_semi").toArrow()
-    return sample.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+    return examples.join(affordable, "doc_id", "left_semi").orderBy("draw", "doc_id").toArrow()

@@ -45,9 +45,9 @@ def test_a_rarely_labelled_category_learns_from_the_one_before(spark, chain):
 
 def test_an_out_of_fold_prediction_ignores_the_labels_of_its_fold():
     chance = random.Random(1)
-    features = np.array([feature for _ in range(90) for feature in chance.sample(range(12), 3)])
-    columns, folds = BinaryColumns.of(features, np.full(90, 3)), np.arange(90) % 3
-    truth = (features.reshape(90, 3) < 2).any(axis=1).astype(float)
+    features = np.array([chance.sample(range(12), 3) for _ in range(90)])
+    columns, folds = BinaryColumns.of(features), np.arange(90) % 3
+    truth = (features < 2).any(axis=1).astype(float)
     before = out_of_fold(columns, np.ones((90, 1)), truth, folds, 0.5)
     flipped = np.where(folds == 0, 1 - truth, truth)
     after = out_of_fold(columns, np.ones((90, 1)), flipped, folds, 0.5)
