@@ -23,7 +23,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET = 1.5
 MAX_EPOCHS = 2
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# On the JVM this is a run of anything but the six ASCII white space characters.
+_WORD = r"\S+"
 _DRAW_BITS = 60
 _BUCKET_BITS = 10
 
