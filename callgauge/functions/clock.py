@@ -5,6 +5,7 @@ move calls that fall into a daylight-saving gap. Everything here uses interval a
 instead, so results do not depend on how the cluster is set up.
 """
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -53,6 +54,21 @@ class DayWindow:
     def __contains__(self, day: date) -> bool:
         return (self.first or date.min) <= day <= (self.last or date.max)
 
+    def widened(self, before: int, after: int = 0) -> "DayWindow":
+        """The window with so many more days at each end that it has."""
+        return DayWindow(
+            self.first and self.first - min(timedelta(days=before), self.first - date.min),
+            self.last and self.last + min(timedelta(days=after), date.max - self.last),
+        )
+
+    def whole_months(self) -> "DayWindow":
+        """The window from the start of its first month to the end of its last."""
+        first, last = self.first, self.last
+        return DayWindow(
+            first and first.replace(day=1),
+            last and last.replace(day=monthrange(last.year, last.month)[1]),
+        )
+
     def restrict(self, rows: DataFrame, day: str) -> DataFrame:
         """Keep the rows whose `day` is inside; only a fully open window keeps null days."""
         if self.first:

@@ -13,10 +13,10 @@ from callgauge.plans.latency.daily import latency_p95_exact_daily, latency_p95_o
 from callgauge.plans.overload.daily import overload_rate_daily
 from callgauge.plans.reporting.rates import report_rate_daily
 from callgauge.plans.volume.daily import valid_calls_daily, volume_by_side, volume_opendata
-from callgauge.session import run_concurrently
-from callgauge.sinks.partitioned import PartitionedTable, many_folders
+from callgauge.session import estimated_bytes, run_concurrently
+from callgauge.sinks.partitioned import PartitionedTable, many_folders, task_sizing
 from callgauge.sources.schemas import ALL_SOURCES, DAY, report_table
-from callgauge.sources.tables import require_declared_columns
+from callgauge.sources.tables import read_reports, require_declared_columns
 from callgauge.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,8 @@ def run_all_indicators(
             F.col(CONTROL_COLUMNS[indicator]).alias("control"),
         )
 
-    with many_folders(spark):
+    input_bytes = estimated_bytes(read_reports(spark, location, ALL_SOURCES, first_day, last_day))
+    with many_folders(spark), task_sizing(spark, input_bytes):
         published = reduce(DataFrame.unionByName, run_concurrently(spark, publish, CONTROL_COLUMNS))
     return published.groupBy("indicator", DAY).agg(
         F.count("*").alias("row_count"), F.sum("control").alias("control_total")

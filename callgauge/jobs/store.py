@@ -90,11 +90,21 @@ def load_report_store(
     return written.groupBy("source", day, "outcome").agg(F.count("*").alias("row_count"))
 
 
-def deduplicate_reports(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Write `distinct_reports`: the two-sided reports without those stored or sent twice."""
+def deduplicate_reports(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+) -> DataFrame:
+    """Write `distinct_reports`: the two-sided reports without those stored or sent twice.
+
+    Copies share their day, so a run replaces just the days of its window, by default all.
+    """
     path = f"{output or new_folder(spark, 'distinct')}/distinct_reports"
     distinct = collapse_copies(read_reports(spark, location, TWO_SIDED))
-    return PartitionedTable(spark, path, ["source"], rebalance=False).replace(distinct)
+    table = PartitionedTable(spark, path, ["ts_to_date_gmt"])
+    return table.replace_days(distinct, DayWindow.of(first_day, last_day))
 
 
 def unified_calls(

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -50,6 +50,11 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.unset(key)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's guess at a frame's size, for which nothing is run."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -24,6 +24,10 @@ class Folder:
         """Whether it holds an entry of that name."""
         return self._files.exists(self._as_path(self._path, name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether it holds a file, as opposed to a folder, of that name."""
+        return self._files.isFile(self._as_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._as_path(self._path, name))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from callgauge.functions.clock import DayWindow
-from callgauge.session import session_defaults
+from callgauge.session import estimated_bytes, session_defaults
 from callgauge.sinks.folder import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -31,6 +31,16 @@ def many_folders(spark: SparkSession) -> AbstractContextManager:
     return session_defaults(spark, settings)
 
 
+def task_sizing(spark: SparkSession, total_bytes: int) -> AbstractContextManager:
+    """The setting that gives each core a share of a write of about `total_bytes`.
+
+    It holds for the whole session, so writers that run side by side must share one such block.
+    """
+    share = total_bytes // spark.sparkContext.defaultParallelism
+    task_bytes = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    return session_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
+
+
 def write_split(rows: DataFrame, path: str, split_by: Sequence[str], **options: object) -> None:
     """Write one level of folders for each column of `split_by`; `options` are those of `save`.
 
@@ -38,26 +48,17 @@ def write_split(rows: DataFrame, path: str, split_by: Sequence[str], **options:
     partition with more than one core's share of the data is split over several tasks.
     """
     spark = rows.sparkSession
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    share = estimate // spark.sparkContext.defaultParallelism
-    task_bytes = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}
-    with many_folders(spark), session_defaults(spark, sizing):
+    with many_folders(spark), task_sizing(spark, estimated_bytes(rows)):
         rows.hint("rebalance", *split_by).write.save(path, partitionBy=list(split_by), **options)
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table at `path` with one level of folders for each column of `split_by`.
-
-    Rows that come evenly spread and fall in few partitions need no `rebalance` before a write,
-    which saves a shuffle.
-    """
+    """A table at `path` with one level of folders for each column of `split_by`."""
 
     spark: SparkSession
     path: str
     split_by: Sequence[str]
-    rebalance: bool = True
 
     def partition_folders(self) -> list[str]:
         """The stored partitions as relative paths, such as `source=clients/day=2025-07-02`."""
@@ -111,10 +112,7 @@ class PartitionedTable:
         return Folder(self.spark, f"{self.path}/{folder}").names()
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        if self.rebalance:
-            write_split(rows, self.path, self.split_by, format="parquet", mode=mode, **options)
-        else:
-            rows.write.save(self.path, "parquet", mode, list(self.split_by), **options)
+        write_split(rows, self.path, self.split_by, format="parquet", mode=mode, **options)
 
 
 def _is_within(folder: str, window: DayWindow) -> bool:

@@ -2,7 +2,8 @@
 
 A change rewrites only the partitions that it touches, into a new folder, and then publishes a
 small commit file. Until that file appears readers see the previous table, so a stop at any point
-does no harm. A table has one writer at a time; of two that overlap, the slower fails.
+does no harm. A table must have one writer at a time. A writer that was overtaken fails, but two
+that publish at the same moment can go unnoticed where renaming overwrites, as on object stores.
 """
 
 import logging
@@ -33,7 +34,7 @@ _PART = "part"
 class VersionedTable:
     """A table at `path`, split by the value of the expression `partition`.
 
-    The expression must give few and plain values, such as weeks or months, because the values
+    The expression must give few and plain values, such as days or months, because the values
     that a change touches are collected. Methods that take a `batch` number record it with the
     change and do nothing if it was recorded before.
     """
