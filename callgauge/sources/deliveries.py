@@ -1,6 +1,6 @@
 """Cutting a stored table into the deliveries in which its rows came, to replay history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.sources.schemas import FEED, OPENDATA, TABLES, TWO_SIDED, report_table
@@ -14,24 +14,29 @@ ARRIVAL_ORDER = {
 }
 
 
-def read_deliveries(spark: SparkSession, location: str, table: str, count: int) -> list[DataFrame]:
-    """The whole table as `count` consecutive parts of about equal size, in order of arrival.
+def cut_deliveries(spark: SparkSession, location: str, table: str, count: int) -> list[Column]:
+    """Tests that cut the table into `count` parts of about equal size, in order of arrival.
 
-    Rows whose arrival is unknown come last. Each part is a range filter that reaches the scan, so
+    Rows whose arrival is unknown come last. Each test is a range filter that reaches the scan, so
     a table that lies in order of arrival is read about once in all.
     """
     if count < 1:
         raise ValueError(f"the number of deliveries must be positive: {count}")
-    remaining = read_table(spark, location, table)
     if count == 1:
-        return [remaining]
+        return [F.lit(True)]
 
     arrival = F.col(ARRIVAL_ORDER[table])
     quantiles = F.percentile_approx(arrival, [part / count for part in range(1, count)], 100)
-    cuts = remaining.select(quantiles.cast("array<string>")).first()[0] or [None] * (count - 1)
-    parts = []
-    for text in cuts:
+    cuts = read_table(spark, location, table).select(quantiles.cast("array<string>")).first()[0]
+    parts, remaining = [], F.lit(True)
+    for text in cuts or [None] * (count - 1):
         cut = F.lit(text).cast(TABLES[table][ARRIVAL_ORDER[table]])
-        parts.append(remaining.where(arrival <= cut))
-        remaining = remaining.where((arrival > cut) | arrival.isNull())
+        parts.append(remaining & (arrival <= cut))
+        remaining = (arrival > cut) | arrival.isNull()
     return [*parts, remaining]
+
+
+def read_deliveries(spark: SparkSession, location: str, table: str, count: int) -> list[DataFrame]:
+    """The whole table as the parts of `cut_deliveries`."""
+    rows = read_table(spark, location, table)
+    return [rows.where(part) for part in cut_deliveries(spark, location, table, count)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions.clock import Day, DayWindow, month_start, without_zones
 from callgauge.session import run_concurrently
+from callgauge.sinks.folder import Folder
 from callgauge.sources.schemas import (
     DAY,
     OPENDATA,
@@ -44,16 +45,25 @@ def read_stored(spark: SparkSession, location: str, table: str) -> DataFrame:
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read one input table with its declared columns and types."""
     if name := _catalog_name(location, table):
-        columns = (F.col(column).cast(kind) for column, kind in TABLES[table].items())
-        return without_zones(spark.table(name)).select(*columns)
+        return _as_declared(spark.table(name), table)
     return spark.read.schema(declared_schema(table)).parquet(table_path(location, table))
 
 
-def count_files(spark: SparkSession, location: str, table: str) -> int:
-    """How many files a stream would find under `table_path`; none for a catalog table."""
-    if _catalog_name(location, table):
-        return 0
-    return len(read_table(spark, location, table).inputFiles())
+def stream_table(spark: SparkSession, location: str, table: str, **options: object) -> DataFrame:
+    """`read_table` as a stream of files, with the file source's `options`."""
+    reader = spark.readStream.options(**options)
+    if name := _catalog_name(location, table):
+        return _as_declared(reader.table(name), table)
+    path = table_path(location, table)
+    if Folder(spark, str(location)).has_file(f"{table}.parquet"):
+        # A file source takes a folder or a pattern, so a lone file is named by a pattern.
+        path = f"{location}/{{{table}.parquet}}"
+    return reader.schema(declared_schema(table)).parquet(path)
+
+
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+    columns = (F.col(column).cast(kind) for column, kind in TABLES[table].items())
+    return without_zones(rows).select(*columns)
 
 
 def require_declared_columns(spark: SparkSession, location: str, tables: Iterable[str]) -> None:

@@ -1,21 +1,28 @@
 """Running a stream: continuously, until it has caught up, or as a replay of stored tables."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from callgauge.session import run_concurrently, session_defaults
-from callgauge.sources.deliveries import read_deliveries
-from callgauge.sources.schemas import declared_schema, report_table
-from callgauge.sources.tables import as_reports, count_files, table_path
+from callgauge.session import STATE_ON_DISK, estimated_bytes, run_concurrently, session_defaults
+from callgauge.sources.deliveries import cut_deliveries
+from callgauge.sources.schemas import report_table
+from callgauge.sources.tables import as_reports, read_table, stream_table
 from callgauge.sources.workspace import new_folder
 
 DEFAULT_DELIVERIES = 3
-_FILES_PER_STATE_PARTITION = 100
+
+_INPUT_BYTES_PER_PARTITION = 256 * 1024 * 1024
+_MAX_PARTITIONS = 20_000
+# A file source with this option sees no file: Spark hides names that start with an underscore.
+_UNDELIVERED = {"pathGlobFilter": "_undelivered"}
+
+# From the name of an input table to the stream of its rows.
+OpenTable = Callable[[str], DataFrame]
 
 
 class Stream(ABC):
@@ -28,7 +35,6 @@ class Stream(ABC):
     sources: ClassVar[Sequence[str]] = ()
     # Spark cannot prune columns through `foreachBatch`, so each stream names those it can spare.
     unused_columns: ClassVar[Sequence[str]] = ()
-    needs_arrival_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -47,7 +53,7 @@ class Stream(ABC):
         """The input tables."""
         return [report_table(source) for source in cls.sources]
 
-    def combine(self, open_table: Callable[[str], DataFrame]) -> DataFrame:
+    def combine(self, open_table: OpenTable) -> DataFrame:
         """The single stream that `writers` gets."""
         return as_reports({source: open_table(report_table(source)) for source in self.sources})
 
@@ -55,63 +61,55 @@ class Stream(ABC):
         self, location: str, interval: str | None = None, max_files: int | None = None
     ) -> list[StreamingQuery]:
         """Run a batch every `interval`, or without one until the files present now are done."""
-
-        def open_table(table: str) -> DataFrame:
-            reader = self.spark.readStream.schema(declared_schema(table))
-            if max_files:
-                reader = reader.option("maxFilesPerTrigger", max_files)
-            return reader.parquet(table_path(location, table))
-
-        rows = self.combine(open_table).drop(*self.unused_columns)
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in self.writers(rows).items()
-        ]
+        options = {"maxFilesPerTrigger": max_files} if max_files else {}
+        return self._start(partial(stream_table, self.spark, location, **options), interval)
 
     def run(self, location: str, interval: str | None = None, max_files: int | None = None) -> None:
         """`start` and wait for the end. If one query fails, stop the others and raise."""
-        queries = self.start(location, interval, max_files)
-        try:
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        finally:
-            for query in queries:
-                query.stop()
+        _await_all(self.start(location, interval, max_files))
 
     @classmethod
     def replay(cls, spark: SparkSession, location: str, deliveries: int) -> DataFrame:
         """Feed stored tables to a new stream in `deliveries` batches; return its final result.
 
-        Tables that consist of enough files are streamed where they lie. Otherwise, or if the
-        stream needs its rows in order of arrival, they are copied into an inbox part by part, and
-        the stream stops after each part and resumes from its checkpoint for the next.
+        Nothing is copied. Each delivery is a file source over the table where it lies, limited to
+        its range of arrival times, and is shown the files only when its turn has come. The stream
+        stops after each delivery and resumes from its checkpoint for the next.
         """
-        if deliveries < 1:
-            raise ValueError(f"the number of deliveries must be positive: {deliveries}")
-        stream = cls(spark, new_folder(spark, "replay"))
-        files = [count_files(spark, location, table) for table in cls.tables()]
-        # Adaptive execution cannot narrow a stream's state, so its width is chosen here.
-        width = max(spark.sparkContext.defaultParallelism, sum(files) // _FILES_PER_STATE_PARTITION)
-        with session_defaults(spark, {"spark.sql.shuffle.partitions": width}):
-            if min(files) >= max(deliveries, 2) and not cls.needs_arrival_order:
-                stream.run(location, max_files=math.ceil(max(files) / deliveries))
-            else:
-                stream._run_on_copies(location, deliveries)
-        return stream.result()
-
-    def _run_on_copies(self, location: str, deliveries: int) -> None:
-        inbox = f"{self.folder}/inbox"
+        stream, tables = cls(spark, new_folder(spark, "replay")), cls.tables()
+        cut = partial(cut_deliveries, spark, location, count=deliveries)
+        parts = dict(zip(tables, run_concurrently(spark, cut, tables)))
 
-        def cut(table: str) -> list[tuple[str, DataFrame]]:
-            parts = read_deliveries(self.spark, location, table, deliveries)
-            return [(table, part) for part in parts]
+        def open_table(table: str, delivered: int) -> DataFrame:
+            options = [{}] * delivered + [_UNDELIVERED] * (deliveries - delivered)
+            sources = (stream_table(spark, location, table, **chosen) for chosen in options)
+            limited = (source.where(part) for source, part in zip(sources, parts[table]))
+            return reduce(DataFrame.unionByName, limited)
 
-        def land(delivered: tuple[str, DataFrame]) -> None:
-            table, part = delivered
-            part.drop(*self.unused_columns).write.mode("append").parquet(table_path(inbox, table))
+        # Adaptive execution cannot narrow a stream's state, so its width is chosen here.
+        size = sum(estimated_bytes(read_table(spark, location, table)) for table in tables)
+        width = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION)
+        with session_defaults(spark, {"spark.sql.shuffle.partitions": min(width, _MAX_PARTITIONS)}):
+            for delivered in range(1, deliveries + 1):
+                _await_all(stream._start(partial(open_table, delivered=delivered)))
+        return stream.result()
 
-        for delivery in zip(*run_concurrently(self.spark, cut, self.tables())):
-            run_concurrently(self.spark, land, delivery)
-            self.run(inbox)
+    def _start(self, open_table: OpenTable, interval: str | None = None) -> list[StreamingQuery]:
+        rows = self.combine(open_table).drop(*self.unused_columns)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        checkpoints = f"{self.folder}/checkpoints"
+        with session_defaults(self.spark, STATE_ON_DISK):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
+                for name, writer in self.writers(rows).items()
+            ]
+
+
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -1,6 +1,6 @@
 """Live counts of reports by their current pairing status."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from callgauge.jobs.versions import ReportVersions
 from callgauge.sinks.versioned import VersionedTable
 from callgauge.sources.schemas import FEED
-from callgauge.streaming.base import DEFAULT_DELIVERIES, Stream
+from callgauge.streaming.base import DEFAULT_DELIVERIES, OpenTable, Stream
 
 
 class PairingStatusStream(Stream):
@@ -31,7 +31,7 @@ class PairingStatusStream(Stream):
     def tables(cls) -> list[str]:
         return [FEED]
 
-    def combine(self, open_table: Callable[[str], DataFrame]) -> DataFrame:
+    def combine(self, open_table: OpenTable) -> DataFrame:
         return open_table(FEED)
 
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:

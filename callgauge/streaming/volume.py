@@ -12,9 +12,8 @@ from callgauge.functions.clock import (
     microsecond_number,
     month_start,
     time_of_microsecond,
-    week_start,
 )
-from callgauge.operators.joins import join_null_safe
+from callgauge.operators.joins import join_lookup, join_null_safe
 from callgauge.sinks.versioned import VersionedTable
 from callgauge.sources.schemas import (
     CLIENTS,
@@ -54,7 +53,6 @@ class DailyCloseStream(Stream):
     """
 
     sources = (CLIENTS,)
-    needs_arrival_order = True
     _SCHEMA = "ts_to_date date, serverorgid string, calls bigint"
 
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -97,7 +95,8 @@ class DistinctVolumeStream(Stream):
     """Keeps the table `counts`: payment calls per day and server, with and without copies.
 
     A copy may follow at any distance, so every call seen is remembered, in an append-only table
-    rather than in executor state. Copies share their day, so only that week is searched.
+    rather than in executor state. Copies share their day and server, so a batch reads only its own
+    days and compares only the calls of its own servers.
     """
 
     sources = (PAYMENTS,)
@@ -111,7 +110,7 @@ class DistinctVolumeStream(Stream):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         identity = ", ".join(f"{name} {REPORT_COLUMNS[name]}" for name in REPORT_IDENTITY)
-        self._seen = VersionedTable(spark, f"{folder}/seen", identity, week_start("ts_to_date_gmt"))
+        self._seen = VersionedTable(spark, f"{folder}/seen", identity, F.col("ts_to_date_gmt"))
         self._counts = VersionedTable(spark, f"{folder}/counts", self._SCHEMA, month_start(DAY))
 
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -122,8 +121,10 @@ class DistinctVolumeStream(Stream):
 
     def _apply(self, calls: DataFrame, batch: int) -> None:
         with cached(calls.groupBy(*REPORT_IDENTITY).count()) as arrived:
-            weeks = self._seen.partitions_of(arrived)
-            seen = self._seen.read(weeks).withColumn("seen", F.lit(True))
+            server_day = ["serverorgid", "ts_to_date_gmt"]
+            touched = arrived.select(*server_day).distinct()
+            days = self._seen.read(self._seen.partitions_of(arrived))
+            seen = join_lookup(days, touched, server_day).withColumn("seen", F.lit(True))
             is_new = F.col("seen").isNull()
             with cached(join_null_safe(arrived, seen, REPORT_IDENTITY, "left")) as checked:
                 added = checked.groupBy(F.col("ts_to_date_gmt").alias(DAY), "serverorgid").agg(

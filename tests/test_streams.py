@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from callgauge.sources.schemas import DAY
@@ -18,8 +19,10 @@ from tests.support import (
     NOON,
     TODAY,
     add_file,
+    arrow_table,
     crash_before_publishing,
     feed_line,
+    frame_of,
     report,
     rows_of,
     write_tables,
@@ -151,13 +154,38 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     assert rows_of(stream.result()) == [("B", NOON, 2, 900)]
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
-    for time in (100, 200, 300, 400):
-        add_file(tmp_path, "reports_security", [report(processtimespan=time)])
-
-    result = HourlyLatencyStream.replay(spark, str(tmp_path), deliveries=2)
-
-    assert rows_of(result) == [("B", NOON, 4, 400)]
-    folder = Path(result.inputFiles()[0].removeprefix("file://").split("/result/")[0])
-    assert not (folder / "inbox").exists()
-    assert len(list(folder.glob("checkpoints/result/commits/[0-9]*"))) == 2
+@pytest.mark.parametrize("layout", ["one_file", "split_by_day", "catalog"])
+def test_a_replay_stops_and_resumes_without_copying_its_table(spark, tmp_path, monkeypatch, layout):
+    rows = [report(ts=NOON + weeks * WEEK) for weeks in range(6)]
+    writer, location = frame_of(spark, "reports_clients", rows).coalesce(1).write, str(tmp_path)
+    if layout == "catalog":
+        writer.saveAsTable("replayed_reports_clients")
+        location = "catalog:replayed_"
+    elif layout == "split_by_day":
+        writer.parquet(f"{location}/reports_clients.parquet", partitionBy="ts_to_date_gmt")
+    else:
+        pq.write_table(arrow_table("reports_clients", rows), f"{location}/reports_clients.parquet")
+    start, starts = DailyCloseStream._start, []
+
+    def recording(stream, *arguments):
+        starts.append(stream.folder)
+        return start(stream, *arguments)
+
+    monkeypatch.setattr(DailyCloseStream, "_start", recording)
+    result = DailyCloseStream.replay(spark, location, deliveries=2)
+
+    assert sorted(rows_of(result)) == [(TODAY + weeks * WEEK, "B", 1) for weeks in range(4)]
+    folder = Path(starts[0])
+    assert len(starts) == 2
+    assert len(list(folder.glob("checkpoints/late_reports/commits/[0-9]*"))) == 2
+    written = {path.name for path in folder.iterdir()}
+    assert written == {"checkpoints", "closed_days", "late_reports"}
+    assert "RocksDBStateStoreProvider" in (folder / "checkpoints/closed_days/offsets/0").read_text()
+
+
+def test_a_batch_compares_its_calls_with_their_own_days_only(deliver, tmp_path):
+    deliver(DistinctVolumeStream, report(), report(ts=NOON + timedelta(days=1)))
+    (other_day,) = tmp_path.glob("state/seen/data/*/part=2025-09-11/*.parquet")
+    other_day.write_text("deliberately corrupted, so that reading it would fail")
+    counts = deliver(DistinctVolumeStream, report()).result()
+    assert rows_of(counts, "reported_calls", "distinct_calls") == [(1, 1), (2, 1)]
