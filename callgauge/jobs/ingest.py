@@ -24,11 +24,13 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     has the wrong form, `incomplete` without a required member, and otherwise `accepted`. Only the
     lines that are not accepted keep their `payload`.
     """
-    lines = payload.with_members(feed, *payload.MEMBER_TYPES)
+    lines = payload.with_members(feed, *payload.TEXT_MEMBERS, *payload.TYPED_MEMBERS)
+    lines = lines.withColumn("processtimespan", payload.integer_member("processtimespan"))
     members = F.col("members")
     requirements = {
-        "malformed": members.isNotNull(),
-        "bad_value": payload.is_integer_or_absent(members["processtimespan"])
+        "malformed": members.isNotNull() | payload.is_one_object(),
+        "bad_value": members.isNotNull()
+        & (members["processtimespan"].isNull() | F.col("processtimespan").isNotNull())
         & payload.is_time_or_absent(members["ts"])
         & payload.is_time_or_absent(members["arrived_at"]),
         "incomplete": passes({name: members[name].isNotNull() for name in REQUIRED_MEMBERS}),
@@ -37,7 +39,7 @@ def parse_lines(feed: DataFrame) -> DataFrame:
         *_LINE,
         F.when(F.col("outcome") != ACCEPTED, F.col("payload")).alias("payload"),
         *(members[name].alias(name) for name in payload.TEXT_MEMBERS),
-        members["processtimespan"].try_cast("bigint").alias("processtimespan"),
+        "processtimespan",
         *(payload.utc_time(members[name]).alias(name) for name in ("ts", "arrived_at")),
     )
     return typed.withColumn("ts_to_date_gmt", local_day("ts"))
