@@ -1,6 +1,8 @@
 """Bringing published tables up to date with reports that came after the morning deadline."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions import rules
@@ -15,7 +17,9 @@ from callgauge.plans.volume.daily import VOLUME_KEYS, count_by_side
 from callgauge.sinks.versioned import VersionedTable
 from callgauge.sources.schemas import CLIENTS, DAY
 from callgauge.sources.tables import read_reports
-from callgauge.sources.workspace import new_folder
+from callgauge.sources.workspace import materialize, new_folder
+
+WAVES = (1, 2, 3)
 
 
 class PublishedAvailability:
@@ -72,39 +76,56 @@ class PublishedAvailability:
 
 
 class RunningVolume:
-    """Daily volume by side, to which numbered batches of reports are added exactly once."""
+    """Daily volume by side, split by day, into which the waves of reports are merged.
 
-    _SCHEMA = """
-        orgid string, endpoint string, httpmethod string, ts_to_date date,
-        volume_as_server bigint, volume_as_client bigint, volume_total bigint, last_batch int
+    Each wave's counts are stored apart, so merging a wave again replaces them and never adds
+    twice. A batch is named by its content: a redelivery is skipped, while the same wave of other
+    days, or with more reports than before, is a new batch.
     """
-    _COUNTS = ("volume_as_server", "volume_as_client", "volume_total")
+
+    _SIDES = ("volume_as_server", "volume_as_client")
+    _WAVE_COUNTS = [f"{side}_{wave}" for side in _SIDES for wave in WAVES]
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, self._SCHEMA, month_start(DAY))
+        keys = "orgid string, endpoint string, httpmethod string, ts_to_date date"
+        counts = (f"{name} bigint" for name in (*self._SIDES, "volume_total", *self._WAVE_COUNTS))
+        schema = ", ".join([keys, *counts, "last_batch int"])
+        self._table = VersionedTable(spark, path, schema, F.col(DAY))
 
     def read(self) -> DataFrame:
-        """The current table; `last_batch` is the highest batch that added to a row."""
-        return self._table.read()
-
-    def add(self, reports: DataFrame, batch: int) -> None:
-        """Add a batch's calls, unless a batch of that number was added before."""
+        """The current table; `last_batch` is the highest wave that has calls in a row."""
+        return self._table.read().drop(*self._WAVE_COUNTS)
+
+    def merge(self, counts: DataFrame, wave: int) -> None:
+        """Merge one wave of `count_waves`, whose reports must cover their days whole."""
+        own = {side: f"{side}_{wave}" for side in self._SIDES}
+        changes = counts.where(F.col("wave") == wave).withColumnsRenamed(own)
+        content = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))
+        batch = changes.agg(content).first()[0] or wave
         if self._table.has_batch(batch):
             return
-        counts = count_by_side(reports).withColumn("last_batch", F.lit(batch))
 
         def combine(stored: DataFrame) -> DataFrame:
-            sums = (F.sum(name).alias(name) for name in self._COUNTS)
-            groups = stored.unionByName(counts).groupBy(*VOLUME_KEYS)
-            return groups.agg(*sums, F.max("last_batch").alias("last_batch"))
+            others = stored.drop(*own.values())
+            groups = others.unionByName(changes, allowMissingColumns=True).groupBy(*VOLUME_KEYS)
+            merged = groups.agg(*(F.max(name).alias(name) for name in self._WAVE_COUNTS))
+            return self._with_totals(merged.fillna(0)).where(F.col("volume_total") > 0)
+
+        self._table.rewrite(self._table.partitions_of(changes), combine, batch)
+
+    def _with_totals(self, rows: DataFrame) -> DataFrame:
+        def calls(sides: Iterable[str], waves: Iterable[int]) -> Column:
+            return sum(F.col(f"{side}_{wave}") for side in sides for wave in waves)
 
-        self._table.merge(counts, combine, batch)
+        last = F.greatest(*(F.when(calls(self._SIDES, [wave]) > 0, wave) for wave in WAVES))
+        totals = {"volume_total": calls(self._SIDES, WAVES), "last_batch": last}
+        return rows.withColumns({side: calls([side], WAVES) for side in self._SIDES} | totals)
 
 
-def split_into_waves(reports: DataFrame) -> dict[int, DataFrame]:
-    """Wave 1 is in by the morning deadline, wave 2 within the week, wave 3 later or never."""
+def count_waves(reports: DataFrame) -> DataFrame:
+    """Volume by side per `wave`: 1 is in by the morning, 2 within the week, 3 later or never."""
     wave = F.when(rules.arrived_by_morning(), 1).when(rules.arrived_in_period(), 2).otherwise(3)
-    return {number: reports.where(wave == number) for number in (1, 2, 3)}
+    return count_by_side(reports, [*VOLUME_KEYS, wave.alias("wave")])
 
 
 def restate_availability(
@@ -127,12 +148,14 @@ def merge_late_volume(
     location: str,
     output: str | None = None,
     deliveries: tuple[int, ...] = (1, 2, 2, 3),
+    first_day: Day | None = None,
+    last_day: Day | None = None,
 ) -> DataFrame:
     """Merge the waves of reports into `volume` as they are delivered, ignoring redeliveries."""
+    if unknown := sorted(set(deliveries) - set(WAVES)):
+        raise ValueError(f"the waves are {list(WAVES)}, not {unknown}")
     table = RunningVolume(spark, f"{output or new_folder(spark, 'volume')}/volume")
-    waves = split_into_waves(read_reports(spark, location, [CLIENTS]))
-    if unknown := sorted(set(deliveries) - set(waves)):
-        raise ValueError(f"the waves are {list(waves)}, not {unknown}")
-    for batch in deliveries:
-        table.add(waves[batch], batch)
+    counts = materialize(count_waves(read_reports(spark, location, [CLIENTS], first_day, last_day)))
+    for wave in deliveries:
+        table.merge(counts, wave)
     return table.read()

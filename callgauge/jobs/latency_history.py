@@ -1,7 +1,7 @@
 """Stored history of response times: exact daily percentiles, and mergeable summaries."""
 
-import calendar
 import logging
+import uuid
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from callgauge.session import run_concurrently
 from callgauge.sinks.folder import Folder
 from callgauge.sinks.versioned import VersionedTable
 from callgauge.sources.schemas import CLIENTS, DAY, PAYMENTS, SECURITY
-from callgauge.sources.tables import months_in, read_reports
+from callgauge.sources.tables import read_reports
 from callgauge.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,8 @@ class PercentileHistory:
     """Exact daily p95 per source and API, as plain Parquet split by `month_start`.
 
     A month counts once its marker exists under `_finished`. A month without one is written anew
-    from scratch, whatever an interrupted run left in its folder.
+    from scratch, whatever an interrupted run left in its folder. A marker names the last day and
+    the number of reports that it covers, and is withdrawn when later days or more reports appear.
     """
 
     _SCHEMA = """
@@ -36,10 +37,11 @@ class PercentileHistory:
         self._spark = spark
         self._path = path
         self._markers = Folder(spark, f"{path}/_finished")
+        self._withdrawn = Folder(spark, f"{path}/_withdrawn")
 
     def finished_months(self) -> list[date]:
         """The first days of the months that are complete."""
-        return [date.fromisoformat(name) for name in self._markers.names()]
+        return sorted(self._standing_markers())
 
     def read(self) -> DataFrame:
         """The rows of all finished months."""
@@ -48,24 +50,50 @@ class PercentileHistory:
 
     def backfill(self, reports: DataFrame, max_months: int | None = None) -> int:
         """Write the oldest unfinished months, `max_months` at most; return how many are left."""
-        months = set(map(date.fromisoformat, months_in(reports)))
-        pending = sorted(months - set(self.finished_months()))
+        markers = self._standing_markers()
+        due = {_month_of(marker): marker for marker in _markers_for(reports)}
+        pending = [
+            month
+            for month in sorted(due)
+            if month not in markers or _coverage(due[month]) > _coverage(markers[month])
+        ]
 
         def write(month: date) -> None:
-            last_day = month.replace(day=calendar.monthrange(month.year, month.month)[1])
-            of_month = DayWindow(month, last_day).restrict(reports, DAY)
+            of_month = DayWindow(month, month).whole_months().restrict(reports, DAY)
             rows = measure_p95(of_month, ["source", *DAY_API])
+            if month in markers:
+                self._withdrawn.publish_text(markers[month], "")
             rows.write.mode("overwrite").parquet(self._folder_of(month))
-            self._markers.publish_text(month.isoformat(), "")
+            self._markers.publish_text(f"{due[month]}_{uuid.uuid4().hex}", "")
             log.info("%s: finished %s", self._path, month)
 
         written = run_concurrently(self._spark, write, pending[:max_months])
         return len(pending) - len(written)
 
+    def _standing_markers(self) -> dict[date, str]:
+        standing = set(self._markers.names()) - set(self._withdrawn.names())
+        return {_month_of(marker): marker for marker in standing}
+
     def _folder_of(self, month: date) -> str:
         return f"{self._path}/month_start={month}"
 
 
+def _markers_for(reports: DataFrame) -> list[str]:
+    """For each month with reports, `<last day>_<number of reports>`."""
+    months = reports.dropna(subset=[DAY]).groupBy(month_start(DAY))
+    markers = months.agg(F.concat_ws("_", F.max(DAY), F.count("*")).alias("marker"))
+    return [row["marker"] for row in markers.select("marker").collect()]
+
+
+def _coverage(marker: str) -> tuple[date, int]:
+    last_day, reports, *_ = f"{marker}_0".split("_")
+    return date.fromisoformat(last_day), int(reports)
+
+
+def _month_of(marker: str) -> date:
+    return _coverage(marker)[0].replace(day=1)
+
+
 class LatencySummaries:
     """One quantile summary per server and day, of bounded size however busy the day was."""
 
@@ -98,17 +126,23 @@ class LatencySummaries:
 
 
 def backfill_p95_resumable(
-    spark: SparkSession, location: str, output: str | None = None, months_per_run: int = 4
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    months_per_run: int = 4,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
 ) -> DataFrame:
     """Backfill `p95_history` for payment and security APIs, skipping the months already done.
 
     The work goes in runs of `months_per_run` months. Each run starts from nothing but the stored
-    markers, exactly as it would after a crash.
+    markers, exactly as it would after a crash. A window of days is widened to whole months.
     """
     if months_per_run < 1:
         raise ValueError(f"a run must cover at least one month: {months_per_run}")
     path = f"{output or new_folder(spark, 'history')}/p95_history"
-    reports = read_reports(spark, location, [PAYMENTS, SECURITY])
+    months = DayWindow.of(first_day, last_day).whole_months()
+    reports = read_reports(spark, location, [PAYMENTS, SECURITY], months.first, months.last)
     while True:
         history = PercentileHistory(spark, path)
         if history.backfill(reports, months_per_run) == 0:

@@ -2,10 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.clock import week_start
 from callgauge.functions.payload import with_members
 from callgauge.sinks.versioned import VersionedTable
 from callgauge.sources.deliveries import read_deliveries
@@ -16,6 +15,10 @@ from callgauge.sources.workspace import cached, new_folder
 _LAST = ("changed_at", "line_id", "report_kind", "serverorgid", "status", "statuscode", "payload")
 _FIRST = {"first_changed_at": "changed_at", "first_line_id": "line_id", "first_status": "status"}
 
+# The ids of a range share their leading bits, and a range is at least about a million ids wide.
+_RANGE_PREFIX_BITS = 8
+_NARROWEST_RANGE_BITS = 20
+
 _SCHEMA = """
     report_id bigint, changed_at timestamp_ntz, line_id bigint, report_kind string,
     serverorgid string, status string, statuscode string, payload string,
@@ -38,15 +41,23 @@ def _fold(versions: DataFrame) -> DataFrame:
     return ends.select("report_id", "last.*", "first.*")
 
 
+def _id_range() -> Column:
+    """The first id of a report's range. Ranges widen with the ids, so sparse ids give few too."""
+    digits = F.length(F.bin(F.greatest("report_id", F.bitwise_not("report_id"))))
+    dropped = F.greatest(digits - _RANGE_PREFIX_BITS, F.lit(_NARROWEST_RANGE_BITS))
+    prefix = F.call_function("shiftright", "report_id", dropped)
+    return F.call_function("shiftleft", prefix, dropped)
+
+
 class ReportVersions:
     """A stored table with one row per report: its last version whole, and its first status.
 
-    It is split by the week of the first version. Revisions follow within weeks, so a batch
-    rewrites the recent partitions and leaves older history alone.
+    It is split by ranges of `report_id`, so a batch reads and rewrites only the ranges that its
+    reports fall in. Where ids are handed out in order, those are the latest few.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, _SCHEMA, week_start("first_changed_at"))
+        self._table = VersionedTable(spark, path, _SCHEMA, _id_range())
 
     def read(self) -> DataFrame:
         """The current table."""
@@ -61,16 +72,14 @@ class ReportVersions:
         given the rows of the batch's reports as they are and as they will be.
         """
         with cached(_fold(_as_versions(lines))) as incoming:
-            known = self.read().join(incoming.select("report_id"), "report_id", "left_semi")
-            # Leaving out the payload keeps this search of the whole table to its narrow columns.
-            with cached(known.withColumn("payload", F.lit(None).cast("string"))) as before:
-                involved = before.unionByName(incoming)
-                if announce:
-                    announce(before.drop("payload"), _fold(involved).drop("payload"))
-                self._table.rewrite(
-                    self._table.partitions_of(involved),
-                    lambda stored: _fold(stored.unionByName(incoming)),
-                )
+            ranges = self._table.partitions_of(incoming)
+            if announce:
+                known = self._table.read(ranges).join(incoming, "report_id", "left_semi")
+                # Leaving out the payload keeps this search to the table's narrow columns.
+                with cached(known.withColumn("payload", F.lit(None).cast("string"))) as before:
+                    after = _fold(before.unionByName(incoming))
+                    announce(before.drop("payload"), after.drop("payload"))
+            self._table.rewrite(ranges, lambda stored: _fold(stored.unionByName(incoming)))
 
 
 def merge_report_versions(

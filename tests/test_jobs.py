@@ -23,6 +23,7 @@ from callgauge.sources.tables import read_reports
 from tests.support import (
     NOON,
     TODAY,
+    add_file,
     arrow_table,
     by_key,
     crash_before_publishing,
@@ -135,13 +136,14 @@ class TestIngest:
         return json.dumps({**self.GOOD, **changes})
 
     def test_outcomes(self, spark):
-        good = self.payload()
+        good, deep = self.payload(), "[" * 4000 + "]" * 4000
         # Deliberately corrupted payloads, made up for this test.
         outcomes = {
             "accepted": [
                 f" {good}\n",
                 self.payload(endpoint="", processtimespan=-(2**63), arrived_at=None),
                 self.payload(extra={"ts": "nested", "role": None}, _seal=[1]),
+                *(f'{good[:-1]}, "extra": {value}}}' for value in (deep, "9" * 1500)),
             ],
             "malformed": [
                 *(None, "", "null", "[]", "12", "text", good[:-1], f"[{good}]", good + good),
@@ -153,6 +155,7 @@ class TestIngest:
                 *(self.payload(ts=f"{day}T10:00:00.000Z") for day in ("2025-02-30", "0000-01-01")),
                 *(self.payload(ts=f"2025-07-02T{time}") for time in ("24:00:00.000Z", "10:00:00Z")),
                 *(self.payload(arrived_at=time) for time in (self.GOOD["ts"] + "\n", "", 17)),
+                *(f'{good[:-1]}, "processtimespan": {n}}}' for n in ('{"a":1,"a":2}', deep, "1e3")),
                 self.payload(role=None, ts="wrong and incomplete"),
             ],
             "incomplete": ["{}", self.payload(ts=None), good.replace("role", "ROLE")],
@@ -200,6 +203,19 @@ def test_versions_merge_to_the_same_table_in_any_order(spark, tmp_path, order):
     assert kept == [last["payload"], None, "201", "UNPAIRED"]
 
 
+def test_a_batch_of_versions_leaves_other_id_ranges_alone(spark, tmp_path):
+    versions = ReportVersions(spark, str(tmp_path))
+    ids = [1, 2, 5_000_000, -(2**63), 2**63 - 1]
+    versions.merge(frame_of(spark, FEED, [feed_line(n, ids[n]) for n in range(5)]))
+    before = set(versions.read().inputFiles())
+
+    deep = '{"status": "PAIRED", "extra": ' + "[" * 1500 + "]" * 1500 + "}"
+    versions.merge(frame_of(spark, FEED, [{**feed_line(9, 5_000_000), "payload": deep}]))
+
+    assert (len(before), len(before & set(versions.read().inputFiles()))) == (4, 3)
+    assert dict(rows_of(versions.read(), "report_id", "status"))[5_000_000] == "PAIRED"
+
+
 def test_restating_touches_only_days_with_later_reports_and_can_be_repeated(spark, tmp_path):
     late = {"arrived_at": None, "statuscode": "500"}
     rows = [report(endpoint="/kept"), report(endpoint=None), report(endpoint=None, **late)]
@@ -233,6 +249,33 @@ def test_volume_survives_a_stop_in_mid_merge_and_a_full_redelivery(spark, tmp_pa
     assert rows_of(final, *shown) == [("A", 3, 3), ("B", 3, 3)]
 
 
+def test_later_runs_merge_new_days_and_late_reports_into_their_own_days_only(spark, tmp_path):
+    location, output = write_tables(tmp_path / "in", reports_clients=[report()]), str(tmp_path)
+    merge_late_volume(spark, location, output)
+    add_file(tmp_path / "in", "reports_clients", [report(ts=NOON + ONE_DAY, arrived_at=None)])
+    before = set(merge_late_volume(spark, location, output).inputFiles())
+    assert set(merge_late_volume(spark, location, output).inputFiles()) == before
+
+    add_file(tmp_path / "in", "reports_clients", [report(ts=NOON + ONE_DAY, arrived_at=None)])
+    final = merge_late_volume(spark, location, output, first_day=TODAY + ONE_DAY)
+
+    assert set(rows_of(final, DAY, "volume_total")) == {(TODAY, 1), (TODAY + ONE_DAY, 2)}
+    assert [f"part={TODAY}" in file for file in before & set(final.inputFiles())] == [True]
+
+
+def test_a_month_that_was_not_over_is_redone_even_after_a_stop(spark, tmp_path):
+    location = write_tables(tmp_path / "in", reports_payments=[report()])
+    backfill_p95_resumable(spark, location, str(tmp_path))
+    add_file(tmp_path / "in", "reports_payments", [report(ts=NOON + 9 * ONE_DAY)])
+    with crash_before_publishing(after=1):
+        backfill_p95_resumable(spark, location, str(tmp_path))
+    assert PercentileHistory(spark, str(tmp_path / "p95_history")).finished_months() == []
+
+    final = backfill_p95_resumable(spark, location, str(tmp_path), first_day=TODAY + ONE_DAY)
+
+    assert rows_of(final, DAY) == [(TODAY,), (TODAY + 9 * ONE_DAY,)]
+
+
 def test_a_backfill_skips_finished_months_and_replaces_a_half_written_one(spark, tmp_path):
     rows = [report(ts=datetime(2025, month, 28, 12)) for month in (1, 2, 4)]
     location = write_tables(tmp_path / "in", reports_payments=rows)
