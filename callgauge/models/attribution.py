@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import ratio
+from callgauge.functions.clock import Day
 from callgauge.sources.schemas import TWO_SIDED
 from callgauge.sources.tables import read_reports
 from callgauge.sources.workspace import materialize
@@ -59,6 +60,13 @@ def attribute_inconsistency(reports: DataFrame, sweeps: int = 20) -> DataFrame:
     return as_clients.unionByName(labelled(servers, "serverorgid", rules.SERVER))
 
 
-def inconsistency_attribution(spark: SparkSession, location: str, sweeps: int = 20) -> DataFrame:
+def inconsistency_attribution(
+    spark: SparkSession,
+    location: str,
+    sweeps: int = 20,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+) -> DataFrame:
     """How much each institution causes inconsistent pairs, apart from its counterparts' effect."""
-    return attribute_inconsistency(read_reports(spark, location, TWO_SIDED), sweeps)
+    reports = read_reports(spark, location, TWO_SIDED, first_day, last_day)
+    return attribute_inconsistency(reports, sweeps)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions import rules
-from callgauge.functions.clock import local_time
+from callgauge.functions.clock import Day, local_time
 from callgauge.sources.schemas import TWO_SIDED
 from callgauge.sources.tables import read_reports
 from callgauge.sources.workspace import materialize
@@ -60,12 +60,18 @@ def _fit(features: DataFrame, clusters: int, seed: int) -> KMeansModel:
         model = search.setSeed(seed + start).setInitSteps(2 + start).fit(features)
         sizes = model.summary.clusterSizes
         if len(sizes) == clusters and all(sizes):
-            break
-    return model
+            return model
+    raise RuntimeError(f"{_MAX_STARTS} starts all left one of the {clusters} clusters empty")
 
 
 def client_traffic_clusters(
-    spark: SparkSession, location: str, clusters: int = 4, seed: int = 0
+    spark: SparkSession,
+    location: str,
+    clusters: int = 4,
+    seed: int = 0,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
 ) -> DataFrame:
     """Connections grouped by their daily rhythm, which tells night batches from daytime use."""
-    return cluster_connections(read_reports(spark, location, TWO_SIDED), clusters, seed)
+    reports = read_reports(spark, location, TWO_SIDED, first_day, last_day)
+    return cluster_connections(reports, clusters, seed)

@@ -2,11 +2,12 @@
 
 One server's days are too bursty to show a trend or a weekly rhythm, while the sum over all servers
 shows both well. So the total is forecast, as a weekday profile times a straight-line trend, and
-divided among the servers by their recent shares.
+divided among the servers by their shares. Every earlier day counts, recent ones the most.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +19,15 @@ from callgauge.sources.schemas import DAY, TWO_SIDED
 from callgauge.sources.tables import read_reports
 from callgauge.sources.workspace import materialize
 
-_HISTORY_DAYS = 26 * 7
+_TREND_HALF_LIFE_DAYS = 91
 _SHARE_HALF_LIFE_DAYS = 42
 # One flood is not a trend: a day counts as at most this many times a 95th-percentile day.
 _SERVER_SPIKE_FACTOR = 3.0
 _TOTAL_SPIKE_FACTOR = 1.5
+# A falling trend stops at this share of the long-run level or, if that is lower, of the level on
+# the latest days with traffic. So a lull does not forecast the end of all calls.
+_FLOOR_SHARE = 2 / 3
+_FLOOR_DAYS = 28
 
 
 def forecast_volume(reports: DataFrame, first_day: Day, days: int = 28) -> DataFrame:
@@ -45,15 +50,15 @@ def forecast_volume(reports: DataFrame, first_day: Day, days: int = 28) -> DataF
 
 
 def _damped_history(earlier: DataFrame) -> DataFrame:
-    """Each server's recent days from its first call on, idle ones included, spikes damped.
+    """Each server's days from its first call on, spikes damped, but for those when all were idle.
 
     Small servers live on rare bursts, so nothing below a usual day of all servers is damped.
     """
-    recent = earlier.where(F.col("day") >= -_HISTORY_DAYS)
-    series = fill_gaps(recent, ["serverorgid"], "day", "calls", last=F.lit(-1))
+    series = fill_gaps(earlier, ["serverorgid"], "day", "calls", last=F.lit(-1))
+    series = series.join(_totals(earlier), "day", "left_semi")
     busy_day = F.percentile("calls", 0.95).over(Window.partitionBy("serverorgid"))
     ceilings = series.withColumn("ceiling", _SERVER_SPIKE_FACTOR * busy_day)
-    usual_total = _totals(recent).select(F.median("total")).scalar()
+    usual_total = _totals(earlier).select(F.median("total")).scalar()
     damped = F.least("calls", F.greatest("ceiling", usual_total))
     return ceilings.select("serverorgid", "day", damped.alias("calls"))
 
@@ -78,22 +83,27 @@ def _shares(history: DataFrame) -> DataFrame:
 
 
 def _total_on(day: Column, history: DataFrame) -> Column:
-    """The forecast for all servers together. Its nine coefficients become constants."""
-    totals = _damped_totals(history).withColumn("weekday", F.pmod("day", 7))
-    profiled = totals.withColumn("usual", F.avg("total").over(Window.partitionBy("weekday")))
-    level = ratio("total", "usual")
-    fit = profiled.agg(
-        F.coalesce(F.regr_intercept(level, "day"), F.lit(1.0)).alias("level"),
-        F.coalesce(F.regr_slope(level, "day"), F.lit(0.0)).alias("growth"),
-        F.map_from_entries(F.collect_set(F.struct("weekday", "usual"))).alias("usual"),
-        F.coalesce(F.avg("total"), F.lit(0.0)).alias("average"),
-    ).first()
-    profile = F.lit([fit["usual"].get(weekday, fit["average"]) for weekday in range(7)])
-    return profile[F.pmod(day, 7)] * (fit["level"] + fit["growth"] * day)
+    """The forecast for all servers together, fitted to one collected total per calendar day."""
+    seen = dict(_damped_totals(history).select("day", "total").collect())
+    days = np.arange(min(seen, default=-1), 0)
+    totals = np.array([seen.get(number, 0.0) for number in days])
+    weekdays = (totals[days % 7 == weekday] for weekday in range(7))
+    profile = np.array([alike.mean() if len(alike) else totals.mean() for alike in weekdays])
+    working = profile[days % 7] > 0
+    days, levels = days[working], totals[working] / profile[days[working] % 7]
+    usual = F.lit(profile.tolist())[F.pmod(day, 7)]
+    if len(days) < 2:
+        return usual
+    recency = np.exp2((days - days[-1]) / _TREND_HALF_LIFE_DAYS)
+    growth, level = np.polyfit(days, levels, 1, w=np.sqrt(recency)).tolist()
+    floor = _FLOOR_SHARE * min(levels[levels > 0][-_FLOOR_DAYS:].mean().item(), 1.0)
+    return usual * F.greatest(level + growth * day, F.lit(floor))
 
 
 def volume_forecast(
     spark: SparkSession, location: str, first_day: Day = "2025-11-03", days: int = 28
 ) -> DataFrame:
     """Each server's forecast daily calls for the coming weeks, beside what happened."""
-    return forecast_volume(read_reports(spark, location, TWO_SIDED), first_day, days)
+    last_day = as_date(first_day) + timedelta(days=days - 1)
+    reports = read_reports(spark, location, TWO_SIDED, last_day=last_day)
+    return forecast_volume(reports, first_day, days)

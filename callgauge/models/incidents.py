@@ -17,20 +17,28 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import holds, quotient, ratio
-from callgauge.functions.clock import MINUTES_PER_DAY, minute_number, month_start, start_of_minute
+from callgauge.functions.clock import (
+    MINUTES_PER_DAY,
+    Day,
+    DayWindow,
+    local_day,
+    minute_number,
+    start_of_minute,
+)
 from callgauge.operators.hierarchy import find_roots
-from callgauge.operators.joins import join_null_safe
-from callgauge.sources.schemas import ALL_SOURCES
+from callgauge.operators.joins import join_lookup
+from callgauge.sources.schemas import ALL_SOURCES, DAY
 from callgauge.sources.tables import read_reports
 from callgauge.sources.workspace import materialize
 
 SLOT_MINUTES = 5
-# Failures or overload answers are a symptom from this many calls and this share of a slot on.
+# A slot that is down by the rule of availability is troubled if at least this many calls failed.
 MIN_BAD_CALLS = 3
-MIN_BAD_SHARE = 0.2
 # A slowdown takes this many calls, whose typical time is this many times their endpoints' usual.
 MIN_SLOW_CALLS = 5
 SLOWDOWN_FACTOR = 3.0
+# An endpoint's usual time is the median of its daily typical times over this many earlier days.
+BASELINE_DAYS = 90
 # An episode goes on across this many slots without a symptom.
 MAX_LULL_SLOTS = 3
 # Episodes begin together if they do so within this many slots, and at least this many of them.
@@ -40,19 +48,24 @@ MIN_WAVE_EPISODES = 3
 _COUNTS = ("calls", "failed_calls", "overloaded_calls")
 
 
-def group_incidents(reports: DataFrame) -> DataFrame:
+def group_incidents(
+    reports: DataFrame,
+    up_percent: int = rules.UP_PERCENT,
+    min_bad_calls: int = MIN_BAD_CALLS,
+    slowdown_factor: float = SLOWDOWN_FACTOR,
+) -> DataFrame:
     """One row per incident: when it ran, where it began, whom it reached and how many calls.
 
     `pattern` is `local` for one episode, `cascade` if the others followed from calls to failing
     servers, and `shared` if some only began together; the origin is then just the first affected.
     """
     cells = materialize(_count_cells(reports))
-    troubled = materialize(_label_episodes(_find_symptoms(cells)))
+    symptoms = _find_symptoms(cells, up_percent, min_bad_calls, slowdown_factor)
+    troubled = materialize(_label_episodes(symptoms))
     episodes = materialize(_summarize_episodes(troubled))
+    upstream = _upstream_causes(cells, troubled, episodes, min_bad_calls)
     linked = materialize(
-        episodes.join(_upstream_causes(cells, troubled, episodes), "episode", "left").join(
-            _wave_leaders(episodes), "episode", "left"
-        )
+        episodes.join(upstream, "episode", "left").join(_wave_leaders(episodes), "episode", "left")
     )
     causes = linked.select("episode", F.coalesce("upstream", "leader").alias("cause"))
     return _summarize_incidents(linked.join(find_roots(causes, "episode", "cause"), "episode"))
@@ -98,16 +111,28 @@ def _count_cells(reports: DataFrame) -> DataFrame:
     )
 
 
-def _find_symptoms(cells: DataFrame) -> DataFrame:
+def _with_usual_time(cells: DataFrame) -> DataFrame:
+    """Add `usual`, a log time from earlier days, so that a long slowdown cannot hide itself.
+
+    An endpoint without earlier days is held against the day itself.
+    """
+    scope = ["source", "serverorgid", "endpoint"]
+    dated = cells.withColumn("day", quotient("slot", MINUTES_PER_DAY // SLOT_MINUTES))
+    days = dated.groupBy(*scope, "day").agg(ratio(F.sum("log_sum"), F.sum("timed")).alias("own"))
+    earlier = Window.partitionBy(*scope).orderBy("day").rangeBetween(-BASELINE_DAYS, -1)
+    usual = F.coalesce(F.percentile("own", 0.5).over(earlier), "own").alias("usual")
+    return join_lookup(dated, materialize(days.select(*scope, "day", usual)), [*scope, "day"])
+
+
+def _find_symptoms(
+    cells: DataFrame, up_percent: int, min_bad_calls: int, slowdown_factor: float
+) -> DataFrame:
     """The slots of a server and source that have `symptoms`, with the time of the first sign."""
-    scope = ["source", "serverorgid", "endpoint", "month_start"]
-    dated = cells.select("*", month_start(_start_of(F.col("slot")).cast("date")))
-    usual = dated.groupBy(*scope).agg(ratio(F.sum("log_sum"), F.sum("timed")).alias("usual"))
     # The slowest call is left out, so that one absurd response time makes no slowdown.
     excess = F.sum(F.col("log_sum") - F.col("timed") * F.col("usual"))
     worst = F.max(F.col("log_max") - F.col("usual"))
     slots = (
-        join_null_safe(dated, usual, scope)
+        _with_usual_time(cells)
         .groupBy("serverorgid", "source", "slot")
         .agg(
             *_sums(*_COUNTS, "timed"),
@@ -116,11 +141,17 @@ def _find_symptoms(cells: DataFrame) -> DataFrame:
             F.min("first_failure").alias("first_failure"),
         )
     )
-    enough = F.greatest(F.lit(MIN_BAD_CALLS), F.col("calls") * MIN_BAD_SHARE)
+
+    def brings_down(bad: Column) -> Column:
+        return (bad >= min_bad_calls) & (bad * 100 > F.col("calls") * (100 - up_percent))
+
+    # Where it takes both kinds of failure to bring a slot down, the commoner is its symptom.
+    failed, overloaded = F.col("failed_calls"), F.col("overloaded_calls")
+    down = brings_down(failed + overloaded)
     tests = {
-        "outage": F.col("failed_calls") >= enough,
-        "overload": F.col("overloaded_calls") >= enough,
-        "slowdown": (F.col("timed") >= MIN_SLOW_CALLS) & (F.col("slowness") >= SLOWDOWN_FACTOR),
+        "outage": brings_down(failed) | (down & (failed >= overloaded)),
+        "overload": brings_down(overloaded) | (down & (overloaded > failed)),
+        "slowdown": (F.col("timed") >= MIN_SLOW_CALLS) & (F.col("slowness") >= slowdown_factor),
     }
     symptoms = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
     first_sign = F.when(tests["outage"] | tests["overload"], F.col("first_failure"))
@@ -157,7 +188,9 @@ def _summarize_episodes(troubled: DataFrame) -> DataFrame:
     )
 
 
-def _upstream_causes(cells: DataFrame, troubled: DataFrame, episodes: DataFrame) -> DataFrame:
+def _upstream_causes(
+    cells: DataFrame, troubled: DataFrame, episodes: DataFrame, min_bad_calls: int
+) -> DataFrame:
     """`upstream`: the earlier episode that failed most of this institution's calls at its onset."""
     slot_keys = ["serverorgid", "source", "slot"]
     suffered = (
@@ -175,7 +208,7 @@ def _upstream_causes(cells: DataFrame, troubled: DataFrame, episodes: DataFrame)
         .where(F.col("upstream") < F.col("episode"))
         .groupBy("episode", "upstream")
         .agg(*_sums("calls"))
-        .where(F.col("calls") >= MIN_BAD_CALLS)
+        .where(F.col("calls") >= min_bad_calls)
     )
     likeliest = F.min(F.struct(-F.col("calls"), "upstream"))["upstream"]
     return suspects.groupBy("episode").agg(likeliest.alias("upstream"))
@@ -220,6 +253,21 @@ def _summarize_incidents(episodes: DataFrame) -> DataFrame:
     )
 
 
-def incident_grouping(spark: SparkSession, location: str) -> DataFrame:
-    """Outages, overloads and slowdowns grouped into incidents, each with its likely origin."""
-    return group_incidents(read_reports(spark, location, ALL_SOURCES))
+def incident_grouping(
+    spark: SparkSession,
+    location: str,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+    up_percent: int = rules.UP_PERCENT,
+    min_bad_calls: int = MIN_BAD_CALLS,
+    slowdown_factor: float = SLOWDOWN_FACTOR,
+) -> DataFrame:
+    """Outages, overloads and slowdowns grouped into incidents, each with its likely origin.
+
+    A window picks the incidents that start in it; the days before it are read for the usual times.
+    """
+    window = DayWindow.of(first_day, last_day)
+    read = window.widened(BASELINE_DAYS)
+    reports = read_reports(spark, location, ALL_SOURCES, read.first, read.last, local_days=True)
+    incidents = group_incidents(reports, up_percent, min_bad_calls, slowdown_factor)
+    return window.restrict(incidents.withColumn(DAY, local_day("started_at")), DAY).drop(DAY)

@@ -12,6 +12,7 @@ from callgauge.models.clusters import client_traffic_clusters, cluster_connectio
 from callgauge.models.forecast import forecast_volume, volume_forecast
 from callgauge.models.incidents import group_incidents, incident_grouping
 from callgauge.models.lateness import late_report_model, predict_late_shares
+from callgauge.operators import joins
 from callgauge.sources.schemas import DAY, RATED, TWO_SIDED
 from callgauge.sources.tables import read_reports
 from tests.support import (
@@ -124,6 +125,17 @@ class TestForecast:
         for day, calls in forecast:
             assert calls == pytest.approx(usual((TODAY - day).days), rel=0.15)
 
+    def test_days_over_a_year_back_move_it_and_a_lull_does_not_end_all_traffic(self, spark):
+        def total(*spells: range) -> float:
+            rows = [report(ts=NOON - timedelta(days=ago)) for spell in spells for ago in spell]
+            forecast = forecast_volume(reports_of(spark, rows), TODAY)
+            return sum(calls for (calls,) in rows_of(forecast, "forecast_calls"))
+
+        steady = total(range(1, 500))
+        assert steady == pytest.approx(28)
+        assert total(range(1, 500), range(400, 500)) < 0.99 * steady
+        assert 5 < total(range(190, 310)) < 28
+
 
 class TestAttribution:
     def test_it_equals_the_plain_iteration(self, spark, location):
@@ -243,6 +255,29 @@ class TestIncidents:
             ("payments", ["clients", "payments"], ["outage", "overload"], 20)
         ]
 
+    def test_an_hour_that_availability_calls_down_is_an_incident(self, spark):
+        def minute(number: int) -> list[dict]:
+            return burst("B", number) + burst("B", number)[:7] + burst("B", number, **failing)[:3]
+
+        failing = {"statuscode": "500"}
+        reports = reports_of(spark, [row for number in range(60) for row in minute(number)])
+        found = rows_of(group_incidents(reports), "started_at", "ended_at", "failed_calls")
+        assert found == [(NOON, NOON + timedelta(hours=1), 180)]
+        assert group_incidents(reports, up_percent=85).isEmpty()
+
+    def test_a_slowdown_of_three_weeks_is_found_on_each_of_its_days(self, spark, configure):
+        configure(joins.BROADCAST_BYTES_SETTING, 0)
+        configure(joins.SLICE_ROWS_SETTING, 1)
+        slow_days = range(-9, 12)
+        rows = [
+            row
+            for day in range(-60, 20)
+            for minute in (1440 * day, 1440 * day + 5)
+            for row in burst("B", minute, processtimespan=400 if day in slow_days else 100)
+        ]
+        found = rows_of(group_incidents(reports_of(spark, rows)), "started_at", "origin_symptom")
+        assert sorted(found) == [(NOON + timedelta(days=day), "slowdown") for day in slow_days]
+
     def test_incidents_in_dirty_data_are_coherent(self, spark, awkward):
         incidents = records(incident_grouping(spark, awkward))
         assert incidents
