@@ -1,20 +1,26 @@
 """Comparing events with their neighbours in time, without a range join.
 
 A key's timeline is cut into slices that are handled independently. Rows near the edge of a slice
-are copied into the neighbouring slice, so each one sees all it needs. The input has one row per
-key and instant, and a slice of instants lasts seconds, so even the sharpest burst is spread out.
+are copied into the neighbouring slice, so each one sees all it needs. Events are counted per
+instant or tick before any are put in order, so even the sharpest burst is spread out.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callgauge.functions.arithmetic import quotient
+from callgauge.functions.arithmetic import quotient, sum_where
 from callgauge.functions.clock import MICROS_PER_SECOND, microsecond_number, time_of_microsecond
+from callgauge.operators.joins import join_lookup
+from callgauge.sources.workspace import materialize
 
 _SECONDS_PER_SLICE = 3600
+# The search for a peak narrows down through ticks of these lengths, in microseconds.
+_TICKS = (MICROS_PER_SECOND, 1000, 1)
+_BOUNDS = ("_span", "_total", "_tick", "_opening", "_low", "_high", "_last")
 
 
 def _in_slices(rows: DataFrame, at: Column, length: int, back: int, ahead: int) -> DataFrame:
@@ -38,62 +44,105 @@ def sliding_peaks(
     that ends with it. The column `<name>` has the highest load of an event in the period and
     `<name>_at` the earliest time at which it is reached.
 
-    The load inside a second is its opening load plus what has entered and left since. So the
-    greatest rise is found within each second alone, and opening loads from totals per second.
+    Totals per second bound the load in each second from both sides, as weights are positive. Only
+    the seconds that may still hold a peak are counted again by millisecond, and only such
+    milliseconds by microsecond. The result is exact.
     """
-    seconds = _greatest_rises(events, keys, period, time, weight, spans)
-    sliced = _in_slices(seconds, F.col("_second"), _SECONDS_PER_SLICE, max(spans.values()), 0)
-    in_order = Window.partitionBy("_slice", *keys).orderBy("_second")
+    at = microsecond_number(time).alias("_at")
+    timed = events.select(*keys, F.col(period).alias("_period"), F.col(weight).alias("_n"), at)
+    best_so_far = F.max("_low").over(Window.partitionBy(*keys, period, "_span"))
+    undecided = F.col("_low") < F.col("_high")
+
+    def contending(ticks: DataFrame) -> DataFrame:
+        rated = ticks.withColumn("_best", best_so_far).where(F.col("_high") >= F.col("_best"))
+        return materialize(rated.drop("_best"))
+
+    contenders = contending(_bound_seconds(timed, keys, period, sorted(set(spans.values()))))
+    for coarse, fine in pairwise(_TICKS):
+        if contenders.where(undecided).isEmpty():
+            break
+        refined = _bound_finer(timed, contenders.where(undecided), keys, period, coarse, fine)
+        contenders = contending(contenders.where(~undecided).unionByName(refined))
+
+    def peak(span: int) -> Column:
+        earliest_best = F.struct(F.col("_low").alias("load"), (-F.col("_last")).alias("earliness"))
+        return F.max(F.when(F.col("_span") == span, earliest_best))
+
+    return contenders.groupBy(*keys, period).agg(
+        F.max("_total").alias(weight),
+        *(peak(span)["load"].alias(name) for name, span in spans.items()),
+        *(
+            time_of_microsecond(-peak(span)["earliness"]).alias(f"{name}_at")
+            for name, span in spans.items()
+        ),
+    )
+
+
+def _bound_seconds(
+    timed: DataFrame, keys: Sequence[str], period: str, spans: list[int]
+) -> DataFrame:
+    """Per key, period, `_span` and second with events: bounds on the load of those events.
+
+    None has more than `_high`, and the `_last` has at least `_low`. `_opening` is the load just
+    before the second, and `_total` the weight of the whole period.
+    """
+    second = quotient("_at", MICROS_PER_SECOND).alias("_tick")
+    seconds = timed.groupBy(*keys, F.col("_period").alias(period), second).agg(
+        F.sum("_n").alias("_n"), F.max("_at").alias("_last")
+    )
+    sliced = _in_slices(seconds, F.col("_tick"), _SECONDS_PER_SLICE, max(spans), 0)
+    in_order = Window.partitionBy("_slice", *keys).orderBy("_tick")
 
     def total_until(offset: int) -> Column:
-        total = F.sum(weight).over(in_order.rangeBetween(Window.unboundedPreceding, offset))
+        total = F.sum("_n").over(in_order.rangeBetween(Window.unboundedPreceding, offset))
         return F.coalesce(total, F.lit(0))
 
-    def with_opening(name: str, span: int) -> Column:
-        opening = total_until(-1) - total_until(-1 - span)
-        return F.col(name).withField("load", F.col(name)["load"] + opening)
-
-    loads = sliced.withColumns({name: with_opening(name, span) for name, span in spans.items()})
-    return (
-        loads.where("_own")
-        .groupBy(*keys, period)
-        .agg(
-            F.sum(weight).alias(weight),
-            *(F.max(name)["load"].alias(name) for name in spans),
-            *(time_of_microsecond(-F.max(name)["earliness"]).alias(f"{name}_at") for name in spans),
+    def bounds(span: int) -> Column:
+        return F.struct(
+            F.lit(span).alias("_span"),
+            (total_until(-1) - total_until(-1 - span)).alias("_opening"),
+            (total_until(-1) - total_until(-span) + F.col("_n")).alias("_low"),
+            (total_until(0) - total_until(-1 - span)).alias("_high"),
         )
-    )
 
+    bounded = sliced.withColumn("_spans", F.array(*map(bounds, spans))).where("_own")
+    total = F.sum("_n").over(Window.partitionBy(*keys, period, "_span"))
+    per_span = bounded.select("*", F.inline("_spans")).withColumn("_total", total)
+    return per_span.select(*keys, period, *_BOUNDS)
 
-def _greatest_rises(
-    events: DataFrame,
-    keys: Sequence[str],
-    period: str,
-    time: str,
-    weight: str,
-    spans: Mapping[str, int],
+
+def _bound_finer(
+    timed: DataFrame, ticks: DataFrame, keys: Sequence[str], period: str, coarse: int, fine: int
 ) -> DataFrame:
-    """Every event enters at its time and leaves each span that much later."""
-    delay = F.col("_delay")
-    moves = (
-        events.select(*keys, period, weight, microsecond_number(time).alias("_at"))
-        .withColumn("_delay", F.explode(F.lit([0, *set(spans.values())])))
-        .withColumn("_at", F.col("_at") + delay.cast("bigint") * MICROS_PER_SECOND)
-        .withColumn("_second", quotient("_at", MICROS_PER_SECOND))
-    )
-    so_far = Window.partitionBy("_second", *keys).orderBy("_at")
-
-    def rise(span: int) -> Column:
-        change = F.when(delay == 0, F.col(weight)).when(delay == span, -F.col(weight))
-        earliness = -F.col("_at")
-        return F.struct(F.sum(change).over(so_far).alias("load"), earliness.alias("earliness"))
-
-    risen = moves.withColumns({name: rise(span) for name, span in spans.items()})
-    return (
-        risen.where(delay == 0)
-        .groupBy("_second", *keys, period)
-        .agg(F.sum(weight).alias(weight), *(F.max(name).alias(name) for name in spans))
+    """The same bounds for the `fine` ticks inside the given `coarse` ones.
+
+    The load there is the opening load, plus the events of the tick so far, less those that have
+    left the span meanwhile: the events of the tick that lies one span earlier.
+    """
+    delay, search = F.col("_delay"), [*keys, period, "_span", "_total", "_tick", "_opening"]
+    delays = F.array(F.lit(0), F.col("_span").cast("bigint") * MICROS_PER_SECOND)
+    wanted = ticks.select(*search, F.explode(delays).alias("_delay"))
+    wanted = wanted.withColumn("_from", F.col("_tick") - quotient(delay, coarse))
+    placed = timed.withColumn("_from", quotient("_at", coarse))
+    moves = join_lookup(placed, wanted, [*keys, "_from"])
+    own = (delay == 0) & F.col("_period").eqNullSafe(F.col(period))
+    counted = moves.groupBy(*search, quotient(F.col("_at") + delay, fine).alias("_fine")).agg(
+        sum_where(delay == 0, "_n").alias("_entered"),
+        sum_where(delay > 0, "_n").alias("_left"),
+        sum_where(own, "_n").alias("_n"),
+        F.max(F.when(own, F.col("_at"))).alias("_last"),
     )
+    change = F.col("_entered") - F.col("_left")
+    closing = F.col("_opening") + F.sum(change).over(Window.partitionBy(*search).orderBy("_fine"))
+    # Within one microsecond everything happens at once, which leaves nothing in doubt.
+    doubt = int(fine > 1)
+    bounds = {
+        "_tick": F.col("_fine"),
+        "_opening": closing - change,
+        "_low": closing - doubt * (F.col("_entered") - F.col("_n")),
+        "_high": closing + doubt * F.col("_left"),
+    }
+    return counted.withColumns(bounds).where(F.col("_n") > 0).select(*keys, period, *_BOUNDS)
 
 
 def distance_to_nearest(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions import rules
-from callgauge.functions.clock import minute_number
+from callgauge.functions.clock import Day, DayWindow, minute_number
 from callgauge.operators.timeline import sliding_peaks
 from callgauge.plans.overload.daily import measure_overload, with_overload_share
 from callgauge.sources.schemas import DAY, TWO_SIDED
@@ -16,13 +16,9 @@ def find_peaks(reports: DataFrame) -> DataFrame:
 
     A span that ends at a call of the day may reach back into the day before.
     """
-    instants = (
-        reports.where(rules.is_call() & F.col("ts").isNotNull())
-        .groupBy("serverorgid", DAY, "ts")
-        .agg(F.count("*").alias("calls"))
-    )
+    calls = reports.where(rules.is_call() & F.col("ts").isNotNull()).withColumn("calls", F.lit(1))
     spans = {"peak_1s": 1, "peak_60s": 60}
-    peaks = sliding_peaks(instants, ["serverorgid"], DAY, "ts", "calls", spans)
+    peaks = sliding_peaks(calls, ["serverorgid"], DAY, "ts", "calls", spans)
     return peaks.select("serverorgid", DAY, "calls", *spans, F.col("peak_60s_at").alias("peak_at"))
 
 
@@ -40,11 +36,21 @@ def band_by_load(reports: DataFrame) -> DataFrame:
     return with_overload_share(bands)
 
 
-def peak_load_daily(spark: SparkSession, location: str) -> DataFrame:
-    """Each server's daily peak traffic in any one second and any sixty seconds."""
-    return find_peaks(read_reports(spark, location, TWO_SIDED))
+def peak_load_daily(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
+    """Each server's daily peak traffic in any one second and any sixty seconds.
+
+    The days next to a window are read too, for the spans that cross its ends.
+    """
+    window = DayWindow.of(first_day, last_day)
+    read = window.widened(1, 1)
+    reports = read_reports(spark, location, TWO_SIDED, read.first, read.last)
+    return window.restrict(find_peaks(reports), DAY)
 
 
-def overload_by_load(spark: SparkSession, location: str) -> DataFrame:
+def overload_by_load(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """At what level of traffic each server starts to give overload answers."""
-    return band_by_load(read_reports(spark, location, TWO_SIDED))
+    return band_by_load(read_reports(spark, location, TWO_SIDED, first_day, last_day))
