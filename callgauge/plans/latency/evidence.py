@@ -15,12 +15,19 @@ from callgauge.sources.tables import read_reports, read_table
 def answer_requests(reports: DataFrame, requests: DataFrame) -> DataFrame:
     """The daily p95 figures inside each request's window; one empty row if there are none.
 
-    Every daily figure is computed once, however many requests ask for it, and requests meet
-    those figures, never the reports.
+    Only the days between the requests' earliest and latest are read, and only the calls of an API
+    within the span of its own requests are ranked. Every daily figure is computed once, however
+    many requests ask for it.
     """
-    daily = measure_p95(reports.dropna(subset=DAY_API))
     asked = requests.withColumnsRenamed(dict(zip(("orgid", "ndpnt", "mthd"), API)))
     in_window = F.col(DAY).between(F.col("init_date"), F.col("final_date"))
+    ends = [F.min("init_date").alias("init_date"), F.max("final_date").alias("final_date")]
+    answerable = asked.dropna(subset=API).where(F.col("init_date") <= F.col("final_date"))
+    first, last = answerable.agg(*(end.cast("string") for end in ends)).first()
+    if first:
+        reports = reports.where(F.col(DAY).between(F.lit(first), F.lit(last)))
+    wanted = join_lookup(reports, answerable.groupBy(*API).agg(*ends), API, "left_semi", in_window)
+    daily = measure_p95(wanted)
     return join_lookup(asked, daily, API, "left", in_window).select(
         "request_id",
         DAY,

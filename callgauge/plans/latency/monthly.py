@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.arithmetic import sum_where
-from callgauge.functions.clock import month_start
+from callgauge.functions.clock import Day, month_start
 from callgauge.operators.joins import join_lookup
 from callgauge.operators.percentiles import exact_percentiles
 from callgauge.operators.series import label_runs
-from callgauge.plans.latency.daily import measure_p95, timed_calls
+from callgauge.plans.latency.daily import DAY_API, measure_p95, timed_calls
 from callgauge.sources.schemas import API, CATALOGUE, CLIENTS, DAY, TWO_SIDED
 from callgauge.sources.tables import read_reports, read_table
 
@@ -28,10 +28,9 @@ def count_limit_breaches(reports: DataFrame, catalogue: DataFrame) -> DataFrame:
     A day without timed calls ends a run.
     """
     limits = catalogue.select("endpoint", "p95_limit_ms").dropna()
-    days = (
-        measure_p95(reports.dropna(subset=[DAY]))
-        .join(limits, "endpoint")
-        .select("*", month_start(DAY), (F.col("p95") > F.col("p95_limit_ms")).alias("over"))
+    limited = join_lookup(reports.dropna(subset=[DAY]), limits, ["endpoint"])
+    days = measure_p95(limited, [*DAY_API, "p95_limit_ms"]).select(
+        "*", month_start(DAY), (F.col("p95") > F.col("p95_limit_ms")).alias("over")
     )
     keys = ("month_start", *API, "p95_limit_ms")
     runs = label_runs(days, [*keys, "over"], F.unix_date(DAY)).groupBy(*keys, "over", "run").count()
@@ -42,13 +41,17 @@ def count_limit_breaches(reports: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def product_latency_percentiles(spark: SparkSession, location: str) -> DataFrame:
+def product_latency_percentiles(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """Exact monthly median, p95 and p99 response time of each product over all institutions."""
-    reports = read_reports(spark, location, TWO_SIDED)
+    reports = read_reports(spark, location, TWO_SIDED, first_day, last_day)
     return measure_product_percentiles(reports, read_table(spark, location, CATALOGUE))
 
 
-def latency_limit_breaches(spark: SparkSession, location: str) -> DataFrame:
+def latency_limit_breaches(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """How often, and for how many days on end, each API broke its response-time limit."""
-    reports = read_reports(spark, location, [CLIENTS])
+    reports = read_reports(spark, location, [CLIENTS], first_day, last_day)
     return count_limit_breaches(reports, read_table(spark, location, CATALOGUE))

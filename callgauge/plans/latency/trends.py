@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.arithmetic import ratio
-from callgauge.functions.clock import minute_number
+from callgauge.functions.clock import Day, minute_number
 from callgauge.operators.percentiles import exact_percentiles
 from callgauge.plans.latency.daily import DAY_API, timed_calls
 from callgauge.sources.schemas import API, CLIENTS, DAY
@@ -90,11 +90,20 @@ def _without_noise(value: Column) -> Column:
     return F.when(F.abs(value) <= _NOISE, 0.0).otherwise(value)
 
 
-def latency_change_points(spark: SparkSession, location: str, min_days: int = 7) -> DataFrame:
+def latency_change_points(
+    spark: SparkSession,
+    location: str,
+    min_days: int = 7,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+) -> DataFrame:
     """The day on which each API's usual response time shifted most, such as after a release."""
-    return find_change_points(read_reports(spark, location, [CLIENTS]), min_days)
+    reports = read_reports(spark, location, [CLIENTS], first_day, last_day)
+    return find_change_points(reports, min_days)
 
 
-def latency_load_fit(spark: SparkSession, location: str) -> DataFrame:
+def latency_load_fit(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """How strongly each server slows down as its calls per minute rise."""
-    return fit_latency_to_load(read_reports(spark, location, [CLIENTS]))
+    return fit_latency_to_load(read_reports(spark, location, [CLIENTS], first_day, last_day))

@@ -1,56 +1,77 @@
 """A monthly scorecard per institution."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.clock import month_start
+from callgauge.functions import rules
+from callgauge.functions.arithmetic import ratio
+from callgauge.functions.clock import Day, month_start
+from callgauge.operators.joins import join_lookup
 from callgauge.plans.availability.daily import API_DAY, count_minutes, fold_minutes
 from callgauge.plans.latency.daily import measure_p95
-from callgauge.plans.overload.daily import measure_overload
-from callgauge.plans.reporting.rates import measure_morning_rate
-from callgauge.plans.volume.daily import count_by_side
+from callgauge.plans.reporting.rates import falls_to_client, is_rated
+from callgauge.session import run_concurrently
 from callgauge.sources.schemas import ALL_SOURCES, CLIENTS, DAY, INSTITUTIONS, RATED
 from callgauge.sources.tables import months_in, read_reports, read_table
+from callgauge.sources.workspace import materialize
 
 
 def score_institutions(reports: Mapping[str, DataFrame], institutions: DataFrame) -> DataFrame:
     """Five indicators for every listed institution and every month of customer-data reports.
 
-    `reports` has the reports of each of the four sources, since the indicators read different
-    ones. Each is reduced to one row per institution and month before anything is joined. Without
-    traffic the volume is 0 and the other measures are null.
+    `reports` has the reports of each of the four sources. Volume, overload, report rate and the
+    list of months come from one pass over all of them. Availability and latency each read the
+    customer-data reports of the listed servers. Without traffic the volume is 0 and the other
+    measures are null.
     """
-
-    def dated(sources: Iterable[str]) -> DataFrame:
-        stacked = reduce(DataFrame.unionByName, (reports[source] for source in sources))
-        return stacked.where(F.col(DAY).isNotNull())
-
-    clients = dated([CLIENTS])
-    own_month = ["orgid", month_start(DAY)]
+    dated = {source: rows.where(F.col(DAY).isNotNull()) for source, rows in reports.items()}
+    listed = institutions.select(F.col("orgid").alias("serverorgid"))
+    served = join_lookup(dated[CLIENTS], listed, ["serverorgid"], "left_semi")
     server_month = [F.col("serverorgid").alias("orgid"), month_start(DAY)]
-    uptime = fold_minutes(count_minutes(clients, API_DAY), server_month)
-    measures = {
-        "volume_total": count_by_side(clients, own_month),
-        "availability": uptime.withColumnRenamed("disp_dia", "availability"),
-        "worst_p95": (
-            measure_p95(clients).groupBy(*server_month).agg(F.max("p95").alias("worst_p95"))
-        ),
-        "percentual_529": measure_overload(dated(ALL_SOURCES), server_month),
-        "report_8h": measure_morning_rate(dated(RATED), own_month),
-    }
+    uptime = fold_minutes(count_minutes(served, API_DAY), server_month)
+    passes = [
+        partial(materialize, _count_and_rate(reduce(DataFrame.unionByName, dated.values()))),
+        partial(materialize, uptime.withColumnRenamed("disp_dia", "availability")),
+        partial(measure_p95, served),
+    ]
+    counts, uptime, p95 = run_concurrently(institutions.sparkSession, call, passes)
+    latency = p95.groupBy(*server_month).agg(F.max("p95").alias("worst_p95"))
 
     keys = ["orgid", "month_start"]
-    months = F.explode(F.lit(months_in(clients)).cast("array<date>"))
-    card = institutions.select("orgid", months.alias("month_start"), "org_name")
-    for name, monthly in measures.items():
-        card = card.join(monthly.select(*keys, name), keys, "left")
-    return card.fillna({"volume_total": 0})
+    months = months_in(counts.where("has_customer_data").withColumnRenamed("month_start", DAY))
+    card = institutions.withColumn("month_start", F.explode(F.lit(months).cast("array<date>")))
+    for monthly in (counts, uptime, latency):
+        card = card.join(monthly, keys, "left")
+    measures = ("volume_total", "availability", "worst_p95", "percentual_529", "report_8h")
+    return card.select(*keys, "org_name", *measures).fillna({"volume_total": 0})
+
+
+def _count_and_rate(reports: DataFrame) -> DataFrame:
+    """Per institution and month, from each report as its client and as its server sees it."""
+    as_client, customer_data = F.col("as_client"), F.col("source") == CLIENTS
+    judged = ~as_client & rules.passes(rules.overload_rules())
+    rated = F.col("source").isin(*RATED) & is_rated()
+    filed = rated & (as_client == falls_to_client(owed=F.lit(False)))
+    owed = rated & (as_client == falls_to_client(owed=F.lit(True)))
+    reported = F.count_if(filed & rules.arrived_by_morning())
+    missing = F.count_if(owed & rules.has_status(rules.UNPAIRED))
+    sides = reports.withColumn("as_client", F.explode(F.lit([False, True])))
+    return sides.groupBy(rules.party(as_client).alias("orgid"), month_start(DAY)).agg(
+        F.bool_or(customer_data).alias("has_customer_data"),
+        F.count_if(customer_data & rules.is_call()).alias("volume_total"),
+        ratio(F.count_if(judged & rules.is_overload()), F.count_if(judged)).alias("percentual_529"),
+        ratio(reported, reported + missing).alias("report_8h"),
+    )
 
 
-def institution_scorecard(spark: SparkSession, location: str) -> DataFrame:
+def institution_scorecard(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """Each institution's monthly volume, availability, latency, overload and report rate."""
-    reports = {source: read_reports(spark, location, [source]) for source in ALL_SOURCES}
+    read = partial(read_reports, spark, location, first_day=first_day, last_day=last_day)
+    reports = {source: read([source]) for source in ALL_SOURCES}
     return score_institutions(reports, read_table(spark, location, INSTITUTIONS))
