@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import sum_where
-from callgauge.functions.clock import start_of_minute
+from callgauge.functions.clock import Day, DayWindow, start_of_minute
 from callgauge.operators.joins import join_lookup
 from callgauge.operators.series import label_runs
 from callgauge.plans.availability.daily import count_minutes
@@ -82,16 +82,36 @@ def find_shared_minutes(reports: DataFrame, min_servers: int = 2) -> DataFrame:
     return minutes.where(F.col("servers_down") >= min_servers)
 
 
-def outage_episodes(spark: SparkSession, location: str) -> DataFrame:
-    """Outages of each customer-data API, with their start, end and size."""
-    return find_outages(read_reports(spark, location, [CLIENTS]))
+def outage_episodes(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
+    """Outages of each customer-data API, with their start, end and size.
 
+    An outage that crosses an end of the window is cut off there.
+    """
+    return find_outages(read_reports(spark, location, [CLIENTS], first_day, last_day))
 
-def outage_client_impact(spark: SparkSession, location: str) -> DataFrame:
-    """Which clients each server's down minutes hit, and how hard."""
-    return measure_client_impact(read_reports(spark, location, [CLIENTS]))
 
+def outage_client_impact(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
+    """Which clients each server's down minutes hit, and how hard.
 
-def shared_outage_minutes(spark: SparkSession, location: str, min_servers: int = 2) -> DataFrame:
+    The days next to a window are read too, as a minute may have reports under either.
+    """
+    window = DayWindow.of(first_day, last_day)
+    read = window.widened(1, 1)
+    reports = read_reports(spark, location, [CLIENTS], read.first, read.last)
+    return window.restrict(measure_client_impact(reports), DAY)
+
+
+def shared_outage_minutes(
+    spark: SparkSession,
+    location: str,
+    min_servers: int = 2,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+) -> DataFrame:
     """Minutes in which several institutions were down together, which hints at a common cause."""
-    return find_shared_minutes(read_reports(spark, location, TWO_SIDED), min_servers)
+    reports = read_reports(spark, location, TWO_SIDED, first_day, last_day)
+    return find_shared_minutes(reports, min_servers)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.arithmetic import quotient
-from callgauge.functions.clock import month_start
+from callgauge.functions.clock import Day, DayWindow, month_start
 from callgauge.operators.groups import with_rank
 from callgauge.plans.availability.daily import (
     API_DAY,
@@ -62,18 +62,37 @@ def spend_error_budget(reports: DataFrame, target_per_mille: int = 995) -> DataF
     )
 
 
-def availability_monthly_ranking(spark: SparkSession, location: str) -> DataFrame:
+def availability_monthly_ranking(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """Monthly league table of the institutions that serve the same endpoint and method."""
-    return rank_among_peers(read_reports(spark, location, [CLIENTS]))
+    return rank_among_peers(read_reports(spark, location, [CLIENTS], first_day, last_day))
+
 
+def availability_trailing(
+    spark: SparkSession,
+    location: str,
+    days: int = 90,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+) -> DataFrame:
+    """Long-run availability of each API, as a moving average of its daily figures.
 
-def availability_trailing(spark: SparkSession, location: str, days: int = 90) -> DataFrame:
-    """Long-run availability of each API, as a moving average of its daily figures."""
-    return average_trailing_days(read_reports(spark, location, [CLIENTS]), days)
+    The days before a window are read as far as its averages reach back.
+    """
+    window = DayWindow.of(first_day, last_day)
+    read = window.widened(days - 1)
+    reports = read_reports(spark, location, [CLIENTS], read.first, read.last)
+    return window.restrict(average_trailing_days(reports, days), DAY)
 
 
 def error_budget_monthly(
-    spark: SparkSession, location: str, target_per_mille: int = 995
+    spark: SparkSession,
+    location: str,
+    target_per_mille: int = 995,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
 ) -> DataFrame:
     """How much of its monthly allowance of down minutes each API used, and when it ran out."""
-    return spend_error_budget(read_reports(spark, location, [CLIENTS]), target_per_mille)
+    reports = read_reports(spark, location, [CLIENTS], first_day, last_day)
+    return spend_error_budget(reports, target_per_mille)

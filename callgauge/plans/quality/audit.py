@@ -78,12 +78,21 @@ def report_quality_audit(
     )
 
 
-def audit_sample(spark: SparkSession, location: str, size: int = 20, seed: int = 0) -> DataFrame:
+def audit_sample(
+    spark: SparkSession,
+    location: str,
+    size: int = 20,
+    seed: int = 0,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+) -> DataFrame:
     """A repeatable random sample of customer-data reports, for checks by hand."""
-    return draw_reports(read_reports(spark, location, [CLIENTS]), size, seed)
+    return draw_reports(read_reports(spark, location, [CLIENTS], first_day, last_day), size, seed)
 
 
-def endpoint_template_matching(spark: SparkSession, location: str) -> DataFrame:
+def endpoint_template_matching(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """The catalogue template behind each raw path, so stray spellings can be put together."""
-    reports = read_reports(spark, location, ALL_SOURCES)
+    reports = read_reports(spark, location, ALL_SOURCES, first_day, last_day)
     return resolve_paths(reports, read_table(spark, location, CATALOGUE))

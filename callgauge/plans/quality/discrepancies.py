@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import sum_where
-from callgauge.functions.clock import Day
+from callgauge.functions.clock import Day, DayWindow
 from callgauge.sources.schemas import CLIENTS, DAY, OPENDATA
 from callgauge.sources.tables import read_reports
 
@@ -57,6 +57,14 @@ def indicator_exclusions(
     return explain_exclusions(read_reports(spark, location, [CLIENTS], first_day, last_day))
 
 
-def opendata_day_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """The same open-data calls counted under the two definitions of a day that indicators use."""
-    return reconcile_days(read_reports(spark, location, [OPENDATA]))
+def opendata_day_reconciliation(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
+    """The same open-data calls counted under the two definitions of a day that indicators use.
+
+    Two local days on either side of a window are read too, for the calls whose days differ.
+    """
+    window = DayWindow.of(first_day, last_day)
+    read = window.widened(2, 2)
+    reports = read_reports(spark, location, [OPENDATA], read.first, read.last, local_days=True)
+    return window.restrict(reconcile_days(reports), "call_day")

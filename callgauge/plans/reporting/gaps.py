@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import ratio
-from callgauge.functions.clock import month_start
+from callgauge.functions.clock import Day, month_start
 from callgauge.operators.groups import with_rank
 from callgauge.operators.series import label_runs
 from callgauge.sources.schemas import DAY, RATED, TWO_SIDED
@@ -61,11 +61,18 @@ def find_silent_spells(reports: DataFrame) -> DataFrame:
     )
 
 
-def missing_reports_by_pair(spark: SparkSession, location: str) -> DataFrame:
+def missing_reports_by_pair(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """With which counterparts, and in which role, each institution fails to report most."""
-    return rank_missing_reports(read_reports(spark, location, RATED))
+    return rank_missing_reports(read_reports(spark, location, RATED, first_day, last_day))
 
 
-def silent_reporter_spells(spark: SparkSession, location: str) -> DataFrame:
-    """Spells in which an institution reported nothing although others reported calls with it."""
-    return find_silent_spells(read_reports(spark, location, TWO_SIDED))
+def silent_reporter_spells(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
+    """Spells in which an institution reported nothing although others reported calls with it.
+
+    A spell that crosses an end of the window is cut off there.
+    """
+    return find_silent_spells(read_reports(spark, location, TWO_SIDED, first_day, last_day))

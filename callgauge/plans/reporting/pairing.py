@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import holds, ratio, sum_where
-from callgauge.functions.clock import Day, month_start
+from callgauge.functions.clock import Day, DayWindow, month_start
 from callgauge.operators.percentiles import exact_percentiles
 from callgauge.operators.timeline import distance_to_nearest
 from callgauge.sources.schemas import DAY, RATED, TWO_SIDED
@@ -111,13 +111,24 @@ def pair_reconciliation(
 
 
 def unpaired_near_matches(
-    spark: SparkSession, location: str, reach_seconds: float = 2.0
+    spark: SparkSession,
+    location: str,
+    reach_seconds: float = 2.0,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
 ) -> DataFrame:
-    """Unpaired reports that just failed to pair, told from those whose partner was never sent."""
-    reports = read_reports(spark, location, RATED)
-    return find_near_matches(reports, timedelta(seconds=reach_seconds))
+    """Unpaired reports that just failed to pair, told from those whose partner was never sent.
+
+    The days next to a window are searched for candidates too.
+    """
+    window = DayWindow.of(first_day, last_day)
+    read = window.widened(1, 1)
+    reports = read_reports(spark, location, RATED, read.first, read.last)
+    return window.restrict(find_near_matches(reports, timedelta(seconds=reach_seconds)), DAY)
 
 
-def failure_rate_by_side(spark: SparkSession, location: str) -> DataFrame:
+def failure_rate_by_side(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """Whether servers report fewer failures than their clients see."""
-    return compare_failure_rates(read_reports(spark, location, TWO_SIDED))
+    return compare_failure_rates(read_reports(spark, location, TWO_SIDED, first_day, last_day))

@@ -76,6 +76,8 @@ def arrival_completeness(
     return measure_completeness(read_reports(spark, location, TWO_SIDED, first_day, last_day))
 
 
-def report_delay_percentiles(spark: SparkSession, location: str) -> DataFrame:
+def report_delay_percentiles(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """How long each institution takes to report, so how much room it has before a deadline."""
-    return measure_delays(read_reports(spark, location, TWO_SIDED))
+    return measure_delays(read_reports(spark, location, TWO_SIDED, first_day, last_day))

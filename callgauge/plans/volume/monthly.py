@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import ratio
-from callgauge.functions.clock import month_number, month_start, start_of_month
+from callgauge.functions.clock import Day, DayWindow, month_number, month_start, start_of_month
 from callgauge.operators.groups import with_share
 from callgauge.operators.series import fill_gaps
 from callgauge.plans.volume.daily import calls_per_side
@@ -79,16 +79,33 @@ def break_down_codes(reports: DataFrame) -> DataFrame:
     )
 
 
-def volume_month_over_month(spark: SparkSession, location: str) -> DataFrame:
-    """Monthly growth of each institution's traffic as server and as client."""
-    return measure_growth(read_reports(spark, location, TWO_SIDED))
+def volume_month_over_month(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
+    """Monthly growth of each institution's traffic as server and as client.
 
-
-def top_clients_per_server(spark: SparkSession, location: str, top: int = 5) -> DataFrame:
+    A window is widened to whole months, and the month before it is read for comparison.
+    """
+    months = DayWindow.of(first_day, last_day).whole_months()
+    read = months.widened(1).whole_months()
+    reports = read_reports(spark, location, TWO_SIDED, read.first, read.last)
+    return months.restrict(measure_growth(reports), "month_start")
+
+
+def top_clients_per_server(
+    spark: SparkSession,
+    location: str,
+    top: int = 5,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+) -> DataFrame:
     """The clients that load each server most per month, and how often they were turned away."""
-    return rank_clients(read_reports(spark, location, TWO_SIDED), top)
+    return rank_clients(read_reports(spark, location, TWO_SIDED, first_day, last_day), top)
 
 
-def status_code_mix(spark: SparkSession, location: str) -> DataFrame:
+def status_code_mix(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """Monthly mix of response codes per server and source."""
-    return break_down_codes(read_reports(spark, location, ALL_SOURCES, local_days=True))
+    reports = read_reports(spark, location, ALL_SOURCES, first_day, last_day, local_days=True)
+    return break_down_codes(reports)

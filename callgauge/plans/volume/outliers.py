@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions import rules
+from callgauge.functions.clock import Day, DayWindow
 from callgauge.operators.series import fill_gaps
 from callgauge.sources.schemas import ALL_SOURCES, API, DAY, TWO_SIDED
 from callgauge.sources.tables import read_reports
@@ -73,12 +74,31 @@ def find_heavy_routes(reports: DataFrame, min_per_mille: int = 2) -> DataFrame:
 
 
 def volume_anomalies(
-    spark: SparkSession, location: str, weeks: int = 7, tolerance: int = 5
+    spark: SparkSession,
+    location: str,
+    weeks: int = 7,
+    tolerance: int = 5,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
 ) -> DataFrame:
-    """Days on which a server's traffic jumps or collapses against earlier weeks."""
-    return flag_unusual_days(read_reports(spark, location, TWO_SIDED), weeks, tolerance)
+    """Days on which a server's traffic jumps or collapses against earlier weeks.
 
-
-def heavy_routes_approx(spark: SparkSession, location: str, min_per_mille: int = 2) -> DataFrame:
+    Before a window, one week more is read than is compared; a server's series starts with its
+    first call in what is read.
+    """
+    window = DayWindow.of(first_day, last_day)
+    read = window.widened(7 * (weeks + 1))
+    reports = read_reports(spark, location, TWO_SIDED, read.first, read.last)
+    return window.restrict(flag_unusual_days(reports, weeks, tolerance), DAY)
+
+
+def heavy_routes_approx(
+    spark: SparkSession,
+    location: str,
+    min_per_mille: int = 2,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+) -> DataFrame:
     """The few server APIs that carry a large share of all traffic."""
-    return find_heavy_routes(read_reports(spark, location, ALL_SOURCES), min_per_mille)
+    reports = read_reports(spark, location, ALL_SOURCES, first_day, last_day)
+    return find_heavy_routes(reports, min_per_mille)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import ratio
-from callgauge.functions.clock import month_start
+from callgauge.functions.clock import Day, month_start
 from callgauge.operators.joins import join_lookup
 from callgauge.plans.volume.daily import count_valid_calls
 from callgauge.sources.schemas import ALL_SOURCES, CATALOGUE, DAY, TWO_SIDED
@@ -83,19 +83,25 @@ def estimate_connections(reports: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def product_volume_rollup(spark: SparkSession, location: str) -> DataFrame:
+def product_volume_rollup(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """Monthly calls and valid calls per endpoint, with subtotals per product and source."""
-    reports = read_reports(spark, location, ALL_SOURCES)
+    reports = read_reports(spark, location, ALL_SOURCES, first_day, last_day)
     return roll_up_volume(reports, read_table(spark, location, CATALOGUE))
 
 
-def api_version_adoption(spark: SparkSession, location: str) -> DataFrame:
+def api_version_adoption(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """How each product's traffic, servers and clients move to newer API versions."""
-    reports = read_reports(spark, location, TWO_SIDED)
+    reports = read_reports(spark, location, TWO_SIDED, first_day, last_day)
     return follow_versions(reports, read_table(spark, location, CATALOGUE))
 
 
-def distinct_usage_approx(spark: SparkSession, location: str) -> DataFrame:
+def distinct_usage_approx(
+    spark: SparkSession, location: str, first_day: Day | None = None, last_day: Day | None = None
+) -> DataFrame:
     """Estimated number of client-server connections that use each product."""
-    reports = read_reports(spark, location, TWO_SIDED)
+    reports = read_reports(spark, location, TWO_SIDED, first_day, last_day)
     return estimate_connections(reports, read_table(spark, location, CATALOGUE))

@@ -1,6 +1,8 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
+import inspect
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,7 +11,16 @@ from callgauge.operators import joins
 from callgauge.plans.availability.daily import availability_daily
 from callgauge.registry import QUERIES, TOPICS, sql_definition
 from callgauge.sources.tables import read_table
-from tests.support import assert_same_table, run_sql
+from tests.support import (
+    NOON,
+    TODAY,
+    assert_same_table,
+    frame_of,
+    report,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 READ_ONLY = [
     query.__name__
@@ -18,7 +29,8 @@ READ_ONLY = [
     for query in queries
 ]
 # The first two need a threshold before they can pick rows; the last is five indicators in one.
-SCANS_ALLOWED = {"slow_calls": 2, "audit_sample": 2, "institution_scorecard": 6}
+SCANS_ALLOWED = {"slow_calls": 2, "audit_sample": 2, "institution_scorecard": 3}
+WINDOWED = [name for name in READ_ONLY if "last_day" in inspect.signature(QUERIES[name]).parameters]
 WITH_LOOKUPS = [
     "slow_calls",
     "latency_p95_for_requests",
@@ -27,6 +39,7 @@ WITH_LOOKUPS = [
     "outage_client_impact",
     "missing_reports_by_pair",
     "status_code_mix",
+    "peak_load_daily",
 ]
 
 
@@ -45,8 +58,8 @@ def plans_of(spark, empty, configure, monkeypatch):
         plans.append(plan_of(frame))
         return checkpoint(frame)
 
-    def explain(name: str) -> str:
-        result = QUERIES[name](spark, empty)
+    def explain(name: str, location: str = empty, **settings: object) -> str:
+        result = QUERIES[name](spark, location, **settings)
         return "\n".join([*plans, plan_of(result)])
 
     monkeypatch.setattr(frame_class, "checkpoint", recording)
@@ -102,6 +115,53 @@ def test_days_outside_the_window_are_pruned_from_a_partitioned_table(spark, awkw
     assert_same_table(result, run_sql(awkward, sql_definition(availability_daily)))
 
 
+@pytest.fixture(scope="module")
+def split_by_day(spark, tmp_path_factory) -> str:
+    """One customer-data report in a table that is split by day, with a request for it."""
+    api = {"orgid": "B", "ndpnt": "/cards", "mthd": "GET"}
+    request = {"request_id": 1, "init_date": TODAY, "final_date": TODAY, **api}
+    location = write_tables(tmp_path_factory.mktemp("split"), p95_requests=[request])
+    writer = frame_of(spark, "reports_clients", [report()]).write.partitionBy("ts_to_date_gmt")
+    writer.mode("overwrite").parquet(f"{location}/reports_clients.parquet")
+    return location
+
+
+@pytest.mark.parametrize("name", WINDOWED)
+def test_a_window_of_days_reaches_every_scan(plans_of, split_by_day, name):
+    plan = plans_of(name, split_by_day, first_day="2024-03-10", last_day="2024-03-20")
+    scans = re.findall(r"FileScan .*/reports_\w+\.parquet.*", plan)
+    assert scans
+    for scan in scans:
+        pruned = r"PartitionFilters: \[[^\]]*>= 202[^\]]*<= 2024-03"
+        pushed = r"GreaterThanOrEqual\(ts_to_date.*LessThan(OrEqual)?\(ts_to_date"
+        assert re.search(pruned if "reports_clients" in scan else pushed, scan)
+
+
+def test_requests_and_limits_narrow_the_calls_before_they_are_ranked(plans_of, split_by_day):
+    below_counting = r"partial_count\(value.*\n(.*\n){0,3}?.*BroadcastHashJoin .*"
+    requests = plans_of("latency_p95_for_requests", split_by_day)
+    assert re.search(rf"PartitionFilters: \[[^\]]*>= {TODAY}[^\]]*<= {TODAY}", requests)
+    assert re.search(below_counting + "LeftSemi", requests)
+    assert re.search(below_counting + "endpoint.*Inner", plans_of("latency_limit_breaches"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["availability_trailing", "peak_load_daily", "volume_anomalies", "unpaired_near_matches"],
+)
+def test_a_window_still_sees_the_days_that_its_rows_look_back_on(spark, tmp_path, name):
+    midnight = NOON - timedelta(hours=12)
+    rows = [report(ts=NOON - timedelta(days=days), statuscode="500") for days in range(100)]
+    rows += [
+        report(ts=midnight, status="UNPAIRED"),
+        report(ts=midnight - timedelta(seconds=1), status="UNPAIRED", role="SERVER"),
+    ]
+    location = write_tables(tmp_path, reports_clients=rows)
+    of_all_days = QUERIES[name](spark, location).where(f"ts_to_date = '{TODAY}'")
+    windowed = QUERIES[name](spark, location, first_day=TODAY, last_day=TODAY)
+    assert rows_of(windowed) == rows_of(of_all_days) != []
+
+
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_results_are_the_same_when_no_look_up_table_may_be_broadcast(
     spark, awkward, configure, name
