@@ -7,11 +7,13 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from callgauge.jobs import (
+    call_pairs,
     extracts,
     indicators,
     ingest,
     late_reports,
     latency_history,
+    report_history,
     store,
     versions,
 )
@@ -125,6 +127,8 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         latency_history.backfill_p95_resumable,
         latency_history.latency_summary_rollup,
         extracts.export_institution_extracts,
+        call_pairs.rebuild_call_pairs,
+        report_history.indicators_as_of,
     ),
     "replays": (
         live_aggregates.stream_valid_calls,
