@@ -100,8 +100,8 @@ class RunningVolume:
         """Merge one wave of `count_waves`, whose reports must cover their days whole."""
         own = {side: f"{side}_{wave}" for side in self._SIDES}
         changes = counts.where(F.col("wave") == wave).withColumnsRenamed(own)
-        content = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))
-        batch = changes.agg(content).first()[0] or wave
+        content = F.coalesce(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))), F.lit(wave))
+        batch, days = changes.agg(content, F.collect_set(self._table.partition)).first()
         if self._table.has_batch(batch):
             return
 
@@ -111,7 +111,7 @@ class RunningVolume:
             merged = groups.agg(*(F.max(name).alias(name) for name in self._WAVE_COUNTS))
             return self._with_totals(merged.fillna(0)).where(F.col("volume_total") > 0)
 
-        self._table.rewrite(self._table.partitions_of(changes), combine, batch)
+        self._table.rewrite(days, combine, batch)
 
     def _with_totals(self, rows: DataFrame) -> DataFrame:
         def calls(sides: Iterable[str], waves: Iterable[int]) -> Column:

@@ -20,6 +20,8 @@ from callgauge.sources.workspace import materialize
 _SECONDS_PER_SLICE = 3600
 # The search for a peak narrows down through ticks of these lengths, in microseconds.
 _TICKS = (MICROS_PER_SECOND, 1000, 1)
+# A tick in which no more than this much enters and leaves goes straight to single microseconds.
+_QUIET_TICK = 1000
 _BOUNDS = ("_span", "_total", "_tick", "_opening", "_low", "_high", "_last")
 
 
@@ -45,8 +47,8 @@ def sliding_peaks(
     `<name>_at` the earliest time at which it is reached.
 
     Totals per second bound the load in each second from both sides, as weights are positive. Only
-    the seconds that may still hold a peak are counted again by millisecond, and only such
-    milliseconds by microsecond. The result is exact.
+    the seconds that may still hold a peak are counted again by microsecond, busy ones by way of
+    their milliseconds. The result is exact.
     """
     at = microsecond_number(time).alias("_at")
     timed = events.select(*keys, F.col(period).alias("_period"), F.col(weight).alias("_n"), at)
@@ -119,14 +121,17 @@ def _bound_finer(
     The load there is the opening load, plus the events of the tick so far, less those that have
     left the span meanwhile: the events of the tick that lies one span earlier.
     """
-    delay, search = F.col("_delay"), [*keys, period, "_span", "_total", "_tick", "_opening"]
+    delay, length = F.col("_delay"), F.col("_length")
+    search = [*keys, period, "_span", "_total", "_tick", "_opening", "_length"]
+    turnover = 2 * F.col("_high") - F.col("_opening") - F.col("_low")
+    ticks = ticks.withColumn("_length", F.when(turnover > _QUIET_TICK, fine).otherwise(1))
     delays = F.array(F.lit(0), F.col("_span").cast("bigint") * MICROS_PER_SECOND)
     wanted = ticks.select(*search, F.explode(delays).alias("_delay"))
     wanted = wanted.withColumn("_from", F.col("_tick") - quotient(delay, coarse))
     placed = timed.withColumn("_from", quotient("_at", coarse))
     moves = join_lookup(placed, wanted, [*keys, "_from"])
     own = (delay == 0) & F.col("_period").eqNullSafe(F.col(period))
-    counted = moves.groupBy(*search, quotient(F.col("_at") + delay, fine).alias("_fine")).agg(
+    counted = moves.groupBy(*search, quotient(F.col("_at") + delay, length).alias("_fine")).agg(
         sum_where(delay == 0, "_n").alias("_entered"),
         sum_where(delay > 0, "_n").alias("_left"),
         sum_where(own, "_n").alias("_n"),
@@ -135,7 +140,7 @@ def _bound_finer(
     change = F.col("_entered") - F.col("_left")
     closing = F.col("_opening") + F.sum(change).over(Window.partitionBy(*search).orderBy("_fine"))
     # Within one microsecond everything happens at once, which leaves nothing in doubt.
-    doubt = int(fine > 1)
+    doubt = (length > 1).cast("int")
     bounds = {
         "_tick": F.col("_fine"),
         "_opening": closing - change,

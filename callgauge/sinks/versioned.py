@@ -43,7 +43,7 @@ class VersionedTable:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
-        self._partition = F.coalesce(partition.cast("string"), F.lit("none")).alias(_PART)
+        self.partition = F.coalesce(partition.cast("string"), F.lit("none")).alias(_PART)
         self._commits = CommitLog(spark, path)
 
     def has_batch(self, batch: int | None) -> bool:
@@ -52,7 +52,7 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which `rows` fall."""
-        return [row[_PART] for row in rows.select(self._partition).distinct().collect()]
+        return [row[_PART] for row in rows.select(self.partition).distinct().collect()]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of some or all partitions; later changes do not affect the frame."""
@@ -121,7 +121,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
         """Write rows to a new place; return the folder of each partition that got any."""
         place = f"data/{version}-{uuid.uuid4().hex}"
-        labelled = rows.select(*self._schema.names, self._partition)
+        labelled = rows.select(*self._schema.names, self.partition)
         write_split(labelled, f"{self._path}/{place}", [_PART], format="parquet")
         names = Folder(self._spark, f"{self._path}/{place}").names()
         return {name.removeprefix(f"{_PART}="): f"{place}/{name}" for name in names}

@@ -136,8 +136,9 @@ def events_near_slice_edges(count: int) -> list[tuple]:
     return [(*instant, rng.randrange(1, 4)) for instant in sorted(instants, key=repr)]
 
 
-def test_sliding_peaks(spark):
-    events = events_near_slice_edges(500)
+@pytest.mark.parametrize("busyness", [1, 300])
+def test_sliding_peaks(spark, busyness):
+    events = [(*event, n * busyness) for *event, n in events_near_slice_edges(500)]
     frame = spark.createDataFrame(events, "key string, day int, ts timestamp_ntz, n bigint")
     spans = {"short": 1, "long": 60}
 
