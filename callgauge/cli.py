@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -44,11 +44,11 @@ def _add_query_command(commands, name: str, query: Query) -> None:
         _add_setting(command, setting)
     command.add_argument("--save", help="new folder for the result; without it, show some rows")
     command.add_argument("--format", default="parquet", help="file format for --save")
-    command.set_defaults(action=_run_query)
+    command.set_defaults(action=_run_query, query=query)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    query = QUERIES[options.command]
+    query = options.query
     settings = {setting.name: getattr(options, setting.name) for setting in _settings_of(query)}
     result = query(spark, options.input, **settings)
     if options.save:
@@ -98,9 +98,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def build_query_parser(prog: str, queries: Iterable[Query]) -> argparse.ArgumentParser:
+    """A parser like `build_parser` for queries that are not in the registry."""
+    parser = argparse.ArgumentParser(prog=prog)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for query in queries:
+        _add_query_command(commands, query.__name__, query)
+    return parser
+
+
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Parse the command line, then start Spark and run it."""
-    parser = build_parser()
+    parser = parser or build_parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("callgauge").setLevel(logging.INFO)
