@@ -241,3 +241,10 @@ def test_paths_find_their_most_specific_template(spark):
     paths = spark.createDataFrame([(path,) for path in expected], "path string")
     catalogue = spark.createDataFrame([(text,) for text in templates], "template string")
     assert dict(rows_of(match_templates(paths, "path", catalogue))) == expected
+
+
+def test_nested_values_count_towards_the_size_of_a_look_up_table(spark, configure):
+    configure(joins.BROADCAST_BYTES_SETTING, 1000)
+    schema = "parts array<struct<blob: binary>>"
+    assert joins.fits_broadcast(spark.createDataFrame([([(b"x" * 400,)],), (None,)], schema))
+    assert not joins.fits_broadcast(spark.createDataFrame([([(b"x" * 400,)] * 3,)], schema))

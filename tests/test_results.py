@@ -34,6 +34,11 @@ DATA_DEPENDENT = [
     "export_institution_extracts",
     "ingest_report_feed",
     "backfill_p95_resumable",
+    "merge_late_volume",
+    "peak_load_daily",
+    "latency_p95_for_requests",
+    "rebuild_call_pairs",
+    "indicators_as_of",
     "stream_daily_close",
     "stream_pairing_status",
 ]

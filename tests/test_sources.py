@@ -1,6 +1,7 @@
 """Reading inputs, cutting them into deliveries, and the shared folder."""
 
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -62,6 +63,22 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert first != second and first.startswith(f"{folder}/")
 
 
+def test_a_scratch_folder_goes_with_its_block_and_takes_nothing_else_along(spark):
+    neighbour = Path(workspace.new_folder(spark, "job"))
+    neighbour.mkdir()
+    with pytest.raises(ZeroDivisionError), workspace.scratch_folder(spark, "job") as folder:
+        spark.range(1).write.parquet(folder)
+        raise ZeroDivisionError
+    assert neighbour.exists() and not Path(folder).exists()
+
+
+def test_a_window_widens_only_at_the_ends_that_it_has():
+    leap = DayWindow.of("2024-02-10", "2024-02-11")
+    assert leap.whole_months() == DayWindow.of("2024-02-01", "2024-02-29")
+    assert leap.widened(10, 1) == DayWindow.of("2024-01-31", "2024-02-12")
+    assert DayWindow(None, date.max).widened(5, 5).whole_months() == DayWindow(None, date.max)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
