@@ -1,11 +1,8 @@
 """Strict parsing of the JSON payloads in the report feed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 TEXT_MEMBERS = (
     "role",
     "status",
@@ -16,9 +13,6 @@ TEXT_MEMBERS = (
     "statuscode",
 )
 
-# These too are first read as text, so that a value of the wrong form can be told from none.
-TYPED_MEMBERS = ("processtimespan", "ts", "arrived_at")
-
 # JSON as it is defined: nothing beyond its grammar, and no limit on depth or length within it.
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -31,37 +25,29 @@ _UTC_TIME = r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3})Z\z"
 def with_members(lines: DataFrame, *names: str) -> DataFrame:
     """Add `members`, a struct of the named top-level members of `payload`, as text.
 
-    It is null unless the payload is exactly one JSON object, and also if a named member is nested
-    too deeply to be turned into text.
+    It is null unless the payload is exactly one JSON object. Spark's parser ignores whatever
+    follows the first value, so the payload is parsed as the first element of an array whose
+    second element carries the payload's own hash: only a payload that ends where it should
+    lets the parser reach that seal in second place.
     """
+    seal = F.xxhash64("payload").cast("string")
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    fields = ",".join(f"{name}:string" for name in names)
+    parsed = F.from_json(sealed, f"array<struct<{fields},_seal:string>>", _STRICT_JSON)
     # A generator keeps the optimizer from repeating the parse inside later filters.
-    once = lines.withColumn("_parsed", F.explode(F.array(_parse_sealed(names))))
-    members = F.when(_is_intact(F.col("_parsed")), F.get("_parsed", 0))
-    return once.withColumn("members", members).drop("_parsed")
+    once = lines.withColumn("_parsed", F.explode(F.array(parsed)))
+    intact = F.get("_parsed", 1)["_seal"] == seal
+    return once.withColumn("members", F.when(intact, F.get("_parsed", 0))).drop("_parsed")
 
 
-def is_one_object() -> Column:
-    """`payload` is exactly one JSON object, whatever its members hold."""
-    return _is_intact(_parse_sealed([]))
+def typed_members() -> Column:
+    """A struct of the payload's `processtimespan` as a bigint, and of its two times as text.
 
-
-def _parse_sealed(names: Sequence[str]) -> Column:
-    """The payload parsed as the first element of an array whose second carries its hash.
-
-    Spark's parser ignores whatever follows the first value. Only a payload that ends where it
-    should lets the parser reach that seal in second place.
+    Its `_refused` is not null if one of them is there but cannot be read so, which tells a value
+    of the wrong type, such as a fraction or an object, from an absent one.
     """
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), _seal(), F.lit('"}]'))
-    fields = ",".join(f"{name}:string" for name in (*names, "_seal"))
-    return F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_JSON)
-
-
-def _seal() -> Column:
-    return F.xxhash64("payload").cast("string")
-
-
-def _is_intact(parsed: Column) -> Column:
-    return F.get(parsed, 1)["_seal"] == _seal()
+    schema = "processtimespan bigint, ts string, arrived_at string, _refused string"
+    return F.from_json("payload", schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "_refused"})
 
 
 def utc_time(text: Column) -> Column:
@@ -72,8 +58,3 @@ def utc_time(text: Column) -> Column:
 def is_time_or_absent(text: Column) -> Column:
     """The member is missing, null, or a time that `utc_time` can read."""
     return text.isNull() | utc_time(text).isNotNull()
-
-
-def integer_member(name: str) -> Column:
-    """The member of `payload` if it is a JSON integer that fits 64 bits, otherwise null."""
-    return F.from_json("payload", f"struct<{name}:bigint>", _STRICT_JSON)[name]

@@ -24,23 +24,21 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     has the wrong form, `incomplete` without a required member, and otherwise `accepted`. Only the
     lines that are not accepted keep their `payload`.
     """
-    lines = payload.with_members(feed, *payload.TEXT_MEMBERS, *payload.TYPED_MEMBERS)
-    lines = lines.withColumn("processtimespan", payload.integer_member("processtimespan"))
-    members = F.col("members")
+    lines = payload.with_members(feed, *payload.TEXT_MEMBERS)
+    lines = lines.withColumn("typed", payload.typed_members()).select("*", "members.*", "typed.*")
     requirements = {
-        "malformed": members.isNotNull() | payload.is_one_object(),
-        "bad_value": members.isNotNull()
-        & (members["processtimespan"].isNull() | F.col("processtimespan").isNotNull())
-        & payload.is_time_or_absent(members["ts"])
-        & payload.is_time_or_absent(members["arrived_at"]),
-        "incomplete": passes({name: members[name].isNotNull() for name in REQUIRED_MEMBERS}),
+        "malformed": F.col("members").isNotNull(),
+        "bad_value": F.col("_refused").isNull()
+        & payload.is_time_or_absent(F.col("ts"))
+        & payload.is_time_or_absent(F.col("arrived_at")),
+        "incomplete": passes({name: F.col(name).isNotNull() for name in REQUIRED_MEMBERS}),
     }
     typed = lines.withColumn("outcome", first_broken(requirements, ACCEPTED)).select(
         *_LINE,
         F.when(F.col("outcome") != ACCEPTED, F.col("payload")).alias("payload"),
-        *(members[name].alias(name) for name in payload.TEXT_MEMBERS),
+        *payload.TEXT_MEMBERS,
         "processtimespan",
-        *(payload.utc_time(members[name]).alias(name) for name in ("ts", "arrived_at")),
+        *(payload.utc_time(F.col(name)).alias(name) for name in ("ts", "arrived_at")),
     )
     return typed.withColumn("ts_to_date_gmt", local_day("ts"))
 

@@ -156,6 +156,7 @@ class TestIngest:
                 *(self.payload(ts=f"2025-07-02T{time}") for time in ("24:00:00.000Z", "10:00:00Z")),
                 *(self.payload(arrived_at=time) for time in (self.GOOD["ts"] + "\n", "", 17)),
                 *(f'{good[:-1]}, "processtimespan": {n}}}' for n in ('{"a":1,"a":2}', deep, "1e3")),
+                good[:-1] + ', "processtimespan": ' + '{"a":' * 1200 + "1" + "}" * 1201,
                 self.payload(role=None, ts="wrong and incomplete"),
             ],
             "incomplete": ["{}", self.payload(ts=None), good.replace("role", "ROLE")],
