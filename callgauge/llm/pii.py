@@ -87,10 +87,11 @@ def _is_issuable_ssn(text: str) -> bool:
 class Recognizer:
     """One kind of personal data.
 
-    `pattern` proposes leftmost, non-overlapping spans, and is tried only where `trigger`
-    occurs. A match that `confirm` refuses is dropped, unless `trim` lets it shed blank-separated
-    groups at its end. `run` names characters of which a match takes the whole run that it starts
-    in, so that a run which failed once is not tried again from each of its characters.
+    `pattern` proposes leftmost, non-overlapping spans. It is tried only on texts that have one of
+    the characters it `needs` and a match of the cheap `trigger`. A match that `confirm` refuses is
+    dropped, unless `trim` lets it shed blank-separated groups at its end. `run` names characters
+    of which a match takes the whole run that it starts in, so that a run which failed once is not
+    tried again from each of its characters.
     """
 
     kind: str
@@ -98,6 +99,7 @@ class Recognizer:
     confirm: Callable[[str], bool]
     score: float
     cues: str
+    needs: str = "0123456789"
     trigger: str = "[0-9]"
     run: str = ""
     trim: bool = False
@@ -134,6 +136,7 @@ RECOGNIZERS = (
         confirm=bool,
         score=0.9,
         cues="contact email mail mailto write",
+        needs="@",
         trigger="@",
         run="[A-Za-z0-9._%+-]",
     ),
@@ -231,9 +234,10 @@ def redact_personal_data(
 def _spans(min_score: float, recognizers: Sequence[Recognizer]) -> Column:
     """Only texts that can hold a find at all are sent to Python."""
     text = F.make_valid_utf8("text")
-    triggers = "|".join(sorted({recognizer.trigger for recognizer in recognizers}))
+    needed = sorted({char for recognizer in recognizers for char in recognizer.needs})
+    any_needed = "[" + "".join(rf"\x{{{ord(char):X}}}" for char in needed) + "]"
     scan = per_row(partial(_scan, min_score=min_score, recognizers=recognizers), _SPANS)
-    return scan(F.when(text.rlike(triggers), text))
+    return scan(F.when(text.rlike(any_needed), text))
 
 
 def _scan(text: str | None, min_score: float, recognizers: Sequence[Recognizer]) -> list[Span]:
