@@ -14,23 +14,32 @@ from pyspark.sql import functions as F
 
 from callgauge.llm.layouts import LAYOUTS, Layout, canonical_turns
 from callgauge.llm.rows import pack, unpack
+from callgauge.operators.joins import join_lookup
+from callgauge.sources.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TURNS_PER_PART = 1024
 
 
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Make records (`conv_id`, `part`, `turns`) of rows with `conv_id`, `turn`, `role` and `text`.
+    """Make records of rows with `conv_id`, `turn`, `role` and `text`.
 
-    A record covers `turns_per_part` turn numbers, so an endless conversation is spread over many
-    records and tasks; its formatted parts, end to end, are the whole. A null role or text is empty.
-    Rows without a turn number form a last part, whose `part` is null. Rows with the same number
-    all stay, ordered by role and text. Rows without `conv_id` are one conversation.
+    A record has `conv_id`, `part`, `turns`, and `whole` if it is sure to be the only one of its
+    conversation. It covers `turns_per_part` turn numbers, so an endless conversation is spread over
+    many records and tasks; its formatted parts, end to end, are the formatted conversation.
+
+    A null role or text is empty. Rows without a turn number form a last part, whose `part` is null.
+    Rows with the same number all stay, ordered by role and text. Rows without `conv_id` are one
+    conversation.
     """
     spoken = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    parts = rows.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
-    ordered = F.sort_array(F.collect_list(F.struct("turn", *spoken)))
-    return parts.agg(F.transform(ordered, lambda turn: turn.dropFields("turn")).alias("turns"))
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    placed = rows.select("conv_id", part, F.struct("turn", *spoken).alias("turn"))
+    turns = F.transform(F.sort_array(F.collect_list("turn")), lambda turn: turn.dropFields("turn"))
+    parts = placed.groupBy("conv_id", "part").agg(turns.alias("turns"))
+    beyond = placed.where(~F.col("part").eqNullSafe(0)).select("conv_id").distinct()
+    split = materialize(beyond.withColumn("whole", F.lit(False)))
+    return join_lookup(parts, split, ["conv_id"], "left").fillna({"whole": True})
 
 
 def format_chats(

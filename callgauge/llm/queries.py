@@ -158,11 +158,13 @@ def digest_chats(chats: DataFrame) -> DataFrame:
     """Read formatted parts back, and give each conversation's counts and SHA-256 digests.
 
     One digest covers the roles and texts of all turns, the other the text under the loss mask. The
-    parts of a conversation stream through the digests in order and are never held together.
+    parts of a split conversation stream through the digests in order and are never held together.
     """
-    parts = chats.select("conv_id", "part", "formatted", "loss_spans").repartition("conv_id")
-    ordered = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return ordered.mapInArrow(_digest_batches, from_arrow_schema(_CHAT_DIGEST))
+    parts = chats.select("conv_id", "part", "whole", "formatted", "loss_spans")
+    split = parts.where(~F.col("whole")).repartition("conv_id")
+    ordered = split.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    grouped = parts.where("whole").unionByName(ordered)
+    return grouped.mapInArrow(_digest_batches, from_arrow_schema(_CHAT_DIGEST))
 
 
 def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
