@@ -18,28 +18,36 @@ from callgauge.operators.joins import join_lookup
 from callgauge.sources.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
-TURNS_PER_PART = 1024
+MAX_TURNS = 1024
 
 
-def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def gather_turns(rows: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     """Make records of rows with `conv_id`, `turn`, `role` and `text`.
 
-    A record has `conv_id`, `part`, `turns`, and `whole` if it is sure to be the only one of its
-    conversation. It covers `turns_per_part` turn numbers, so an endless conversation is spread over
-    many records and tasks; its formatted parts, end to end, are the formatted conversation.
+    A record has `conv_id`, its `turns`, the number `turn` of the first of them, and `whole` if
+    they are all of the conversation. One of over `max_turns` rows is never gathered in a task:
+    each turn is a record, and their formatted texts, end to end, are the formatted conversation.
 
-    A null role or text is empty. Rows without a turn number form a last part, whose `part` is null.
-    Rows with the same number all stay, ordered by role and text. Rows without `conv_id` are one
-    conversation.
+    A null role or text is empty. Rows without a turn number come last. Rows with the same number
+    all stay, ordered by role and text. Rows without `conv_id` are one conversation.
     """
     spoken = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    placed = rows.select("conv_id", part, F.struct("turn", *spoken).alias("turn"))
-    turns = F.transform(F.sort_array(F.collect_list("turn")), lambda turn: turn.dropFields("turn"))
-    parts = placed.groupBy("conv_id", "part").agg(turns.alias("turns"))
-    beyond = placed.where(~F.col("part").eqNullSafe(0)).select("conv_id").distinct()
-    split = materialize(beyond.withColumn("whole", F.lit(False)))
-    return join_lookup(parts, split, ["conv_id"], "left").fillna({"whole": True})
+    entry = F.struct(F.isnull("turn").alias("last"), "turn", F.struct(*spoken).alias("spoken"))
+    entries = rows.select("conv_id", entry.alias("entry"))
+    sizes = entries.groupBy("conv_id").count()
+    endless = materialize(sizes.where(F.col("count") > max_turns).select("conv_id"))
+
+    usual = join_lookup(entries, endless, ["conv_id"], "left_anti").groupBy("conv_id")
+    records = usual.agg(F.sort_array(F.collect_list("entry")).alias("entries"), F.lit(True))
+    if not endless.isEmpty():
+        single = join_lookup(entries, endless, ["conv_id"], "left_semi")
+        records = records.union(single.select("conv_id", F.array("entry"), F.lit(False)))
+    return records.toDF("conv_id", "entries", "whole").select(
+        "conv_id",
+        F.col("entries")[0]["turn"].alias("turn"),
+        "whole",
+        F.col("entries.spoken").alias("turns"),
+    )
 
 
 def format_chats(

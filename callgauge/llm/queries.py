@@ -86,7 +86,7 @@ def shard_assignment(
 def formatted_chats(spark: SparkSession, location: str) -> DataFrame:
     """Every conversation as a training text, with the spans under its loss mask."""
     chats = format_chats(gather_turns(read_stored(spark, location, "conversations")))
-    return chats.select("conv_id", "part", "formatted", "loss_spans")
+    return chats.select("conv_id", "turn", "whole", "formatted", "loss_spans")
 
 
 def personal_data(spark: SparkSession, location: str) -> DataFrame:
@@ -160,10 +160,10 @@ def digest_chats(chats: DataFrame) -> DataFrame:
     One digest covers the roles and texts of all turns, the other the text under the loss mask. The
     parts of a split conversation stream through the digests in order and are never held together.
     """
-    parts = chats.select("conv_id", "part", "whole", "formatted", "loss_spans")
+    parts = chats.select("conv_id", "turn", "turns", "whole", "formatted", "loss_spans")
     split = parts.where(~F.col("whole")).repartition("conv_id")
-    ordered = split.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    grouped = parts.where("whole").unionByName(ordered)
+    ordered = split.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "turns")
+    grouped = parts.where("whole").unionByName(ordered).drop("turn", "turns", "whole")
     return grouped.mapInArrow(_digest_batches, from_arrow_schema(_CHAT_DIGEST))
 
 

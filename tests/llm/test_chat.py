@@ -109,21 +109,28 @@ def test_odd_rows_and_a_conversation_of_many_parts_are_digested_in_order(spark):
     endless = [(1, turn, "assistant", f"<|{turn}") for turn in range(-3, 50)]
     odd = [(2, None, "user", "last"), (2, 0, "user", None), (2, 0, None, "a"), (2, 0, None, "a")]
     rows = spark.createDataFrame([*endless[::-1], *odd, (None, 0, "user", "x")], TURN_ROWS)
-    chats = format_chats(gather_turns(with_clashes(rows), turns_per_part=8))
+    chats = format_chats(gather_turns(with_clashes(rows), max_turns=8))
     digests = by_key(digest_chats(chats), "conv_id")
-    assert chats.where("conv_id = 1").count() == 8
+    assert chats.where("conv_id = 1").count() == 53
     assert {key: row["n_turns"] for (key,), row in digests.items()} == {1: 53, 2: 4, None: 1}
     assert digests[1,]["loss_sha256"] == sha256("".join(row[3] for row in endless))
     assert digests[2,]["turns_sha256"] == sha256("\na\n\na\nuser\n\nuser\nlast\n")
     assert (digests[2,]["loss_chars"], digests[2,]["loss_sha256"]) == (0, sha256(""))
 
 
+def test_a_flood_of_rows_without_id_or_number_is_digested_alike_gathered_or_not(spark):
+    flood = [(None, None if n % 2 else n % 5, "assistant", str(n % 7)) for n in range(60)]
+    rows = spark.createDataFrame(flood, TURN_ROWS)
+    gathered, single = (digest_chats(format_chats(gather_turns(rows, n))) for n in (60, 59))
+    assert records(gathered) == records(single)
+
+
 def test_no_rows_give_no_chats(spark):
     assert digest_chats(format_chats(gather_turns(spark.createDataFrame([], TURN_ROWS)))).isEmpty()
 
 
 def test_the_stored_conversations_come_back_from_their_texts(spark, sample):
-    chats = records(formatted_chats(spark, sample).sort("conv_id", "part"))
+    chats = records(formatted_chats(spark, sample).sort("conv_id", "turn"))
     stored = records(read_stored(spark, sample, "conversations").sort("conv_id", "turn"))
     read = [(chat["conv_id"], *turn) for chat in chats for turn in parse_chat(chat["formatted"])]
     assert read == [(row["conv_id"], row["role"], row["text"]) for row in stored]
