@@ -75,12 +75,19 @@ def _outline(docs: DataFrame) -> DataFrame:
 
 
 def _find_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
-    """Each `doc` with the `earlier` documents it is to be aligned with: at most one per line."""
+    """Each `doc` with the `earlier` documents it is to be aligned with: at most one per line.
+
+    `here` and `there` hold the first and the last place, on either side, of the pointing lines.
+    """
     entries = F.posexplode(F.arrays_zip("hashes", "sizes")).alias("number", "entry")
     lines = outlines.select("doc", entries).select(
         "doc", "number", F.col("entry.hashes").alias("line"), F.col("entry.sizes").alias("size")
     )
-    holders = lines.groupBy("line").agg(F.min("doc").alias("earlier"), F.count("*").alias("uses"))
+    holders = lines.groupBy("line").agg(
+        F.min("doc").alias("earlier"),
+        F.min_by("number", "doc").alias("origin_number"),
+        F.count("*").alias("uses"),
+    )
     shared = materialize(holders.where(F.col("uses") > 1))
     seen = join_lookup(lines, shared, ["line"]).where(F.col("earlier") < F.col("doc"))
 
@@ -91,17 +98,36 @@ def _find_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
     from_holder = F.sum("size").over(Window.partitionBy("doc", "stretch", "earlier"))
     at_stake = F.when(is_rarest, F.sum("size").over(stretch)).otherwise(from_holder)
     pointers = seen.withColumn("at_stake", at_stake).where(F.col("at_stake") >= min_block_chars)
-    return materialize(pointers.select("doc", "earlier").distinct())
+    pairs = pointers.groupBy("doc", "earlier").agg(
+        F.array(F.min("number"), F.max("number")).alias("here"),
+        F.array(F.min("origin_number"), F.max("origin_number")).alias("there"),
+    )
+    return materialize(pairs)
 
 
 def _align_pairs(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
-    """For each document that loses lines, their sorted numbers as `cut`."""
+    """For each document that loses lines, their sorted numbers as `cut`.
+
+    No common block is longer than the shorter document, so the longer one takes part only that
+    far around the pointing lines. A huge document thus adds nothing to the cost of its partners.
+    """
     origins = outlines.select(F.col("doc").alias("earlier"), F.col("hashes").alias("origin"))
     origins = join_lookup(origins, pairs.select("earlier").distinct(), ["earlier"], "left_semi")
     both = join_lookup(join_lookup(outlines, pairs, ["doc"]), materialize(origins), ["earlier"])
+    reach = F.least(F.size("hashes"), F.size("origin"))
+
+    def start(pointed: str) -> Column:
+        return F.greatest(F.col(pointed)[0] - reach, F.lit(0))
+
+    def around(lines: str, pointed: str) -> Column:
+        length = F.col(pointed)[1] + reach + 1 - start(pointed)
+        return F.slice(lines, start(pointed) + 1, length).alias(lines)
+
+    sides = [around("hashes", "here"), around("sizes", "here"), around("origin", "there")]
+    clipped = both.select(*_IDENTITY, start("here").alias("start"), *sides)
     repeated = per_row(partial(_repeated_lines, min_block_chars=min_block_chars), "array<int>")
-    numbers = both.withColumn("line", F.explode(repeated("hashes", "sizes", "origin")))
-    cut = F.sort_array(F.collect_set("line")).alias("cut")
+    numbers = clipped.withColumn("line", F.explode(repeated("hashes", "sizes", "origin")))
+    cut = F.sort_array(F.collect_set(F.col("start") + F.col("line"))).alias("cut")
     return materialize(numbers.groupBy(*_IDENTITY).agg(cut))
 
 

@@ -56,6 +56,13 @@ def test_a_very_long_document_is_aligned_whole(spark):
     assert cleaned(spark, lines, [B, *lines[::-1], C]) == [lines, [B, C]]
 
 
+def test_huge_documents_with_thousands_of_small_partners(spark):
+    first, later = ([f"{name} {n} {A}" for n in range(6000)] for name in ("first", "later"))
+    small = [[*first[n : n + 2], *later[n : n + 2]] for n in range(0, 6000, 2)]
+    expected = [first, *(lines[2:] for lines in small), [B]]
+    assert cleaned(spark, first, *small, [*later, B]) == expected
+
+
 def test_odd_rows_keep_their_text_but_for_the_copy_without_an_id(spark):
     rows = records(remove_repeated_blocks(with_clashes(documents(spark, ODD_ROWS))))
     expected = [(n, "" if (n, text) == (None, prose(1, 60)) else text) for n, text, *_ in ODD_ROWS]
