@@ -94,10 +94,12 @@ def _bound_seconds(
     )
     sliced = _in_slices(seconds, F.col("_tick"), _SECONDS_PER_SLICE, max(spans), 0)
     in_order = Window.partitionBy("_slice", *keys).orderBy("_tick")
+    offsets = {0, -1, *(-span for span in spans), *(-1 - span for span in spans)}
+    frames = {f"_until_{-n}": in_order.rangeBetween(Window.unboundedPreceding, n) for n in offsets}
+    sliced = sliced.withColumns({name: F.sum("_n").over(frame) for name, frame in frames.items()})
 
     def total_until(offset: int) -> Column:
-        total = F.sum("_n").over(in_order.rangeBetween(Window.unboundedPreceding, offset))
-        return F.coalesce(total, F.lit(0))
+        return F.coalesce(f"_until_{-offset}", F.lit(0))
 
     def bounds(span: int) -> Column:
         return F.struct(
