@@ -2,8 +2,6 @@
 
 import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +9,16 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from callgauge.sources.workspace import materialize
 
-# Session settings: the largest look-up table that is broadcast, and the number of rows of one
+# Session settings: the largest look-up table that is broadcast, and the rows and bytes of one
 # key that a single task joins before the key is split.
 BROADCAST_BYTES_SETTING = "spark.callgauge.join.broadcastBytes"
 SLICE_ROWS_SETTING = "spark.callgauge.join.sliceRows"
+SLICE_BYTES_SETTING = "spark.callgauge.join.sliceBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_SLICE_ROWS = 2_000_000
+DEFAULT_SLICE_BYTES = 512 * 1024 * 1024
 
-# At most this many keys are split. Any other key holds under 1/100,000 of the rows and is
+# At most this many keys are split. Any other key holds under 1/100,000 of the work and is
 # joined in the ordinary way.
 _MAX_SPLIT_KEYS = 100_000
 
@@ -51,12 +51,12 @@ def join_lookup(
 
     The look-up table is measured first and broadcast if it fits, so the rows are not shuffled.
     Otherwise both sides are shuffled, with every crowded key split over as many tasks as its
-    size calls for. The look-up table is read twice and should be cheap to read.
+    rows or bytes call for. The look-up table is read twice and should be cheap to read.
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how, condition)
 
-    crowded = F.broadcast(_crowded_keys(rows, keys, rows_per_slice(rows.sparkSession)))
+    crowded = F.broadcast(_crowded_keys(rows, keys))
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -76,8 +76,7 @@ def join_lookup(
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame as it would lie in memory, against the session's budget."""
     budget = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = _bytes_of(F.struct("*"), frame.schema)
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= budget
+    return (frame.agg(_total_bytes(frame)).first()[0] or 0) <= budget
 
 
 def rows_per_slice(spark: SparkSession) -> int:
@@ -85,11 +84,15 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def _total_bytes(frame: DataFrame) -> Column:
+    return F.sum(_bytes_of(F.struct("*"), frame.schema))
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """The content of a value, plus `_VALUE_BYTES` for it and for each value inside it."""
     nothing = F.lit(0).cast("bigint")
     if isinstance(kind, StructType):
-        return reduce(add, (_bytes_of(value[field.name], field.dataType) for field in kind))
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), nothing)
     if isinstance(kind, ArrayType):
         content = F.aggregate(value, nothing, lambda n, x: n + _bytes_of(x, kind.elementType))
     else:
@@ -97,9 +100,11 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, nothing) + _VALUE_BYTES
 
 
-def _crowded_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
+def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the keys to split, with their number of slices: two numbers for each."""
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    largest = sizes.where(F.col("count") > slice_rows).orderBy(F.desc("count"))
-    slices = F.ceil(F.col("count") / slice_rows).alias("_slices")
-    return materialize(largest.limit(_MAX_SPLIT_KEYS).select("_key_hash", slices))
+    spark = rows.sparkSession
+    slice_bytes = int(spark.conf.get(SLICE_BYTES_SETTING, str(DEFAULT_SLICE_BYTES)))
+    load = F.greatest(F.count("*") / rows_per_slice(spark), _total_bytes(rows) / slice_bytes)
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.ceil(load).alias("_slices"))
+    largest = sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices"))
+    return materialize(largest.limit(_MAX_SPLIT_KEYS))

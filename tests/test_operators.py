@@ -89,6 +89,25 @@ def test_a_salted_lookup_spreads_even_identical_rows(spark, configure):
     assert max(rows_per_task.values()) < 6400 / 4
 
 
+def test_a_salted_lookup_spreads_a_key_of_few_but_wide_rows(spark, configure):
+    configure(joins.BROADCAST_BYTES_SETTING, 0)
+    configure(joins.SLICE_BYTES_SETTING, 50_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 16)
+    wide = F.col("id") % 2 == 0
+    body = F.struct("id", F.when(wide, F.lit("x" * 10_000)).alias("text"))
+    rows = spark.range(400).select(wide.alias("wide"), body.alias("body"))
+    lookup = spark.createDataFrame([(False,), (True,)], "wide boolean")
+
+    tasks = joins.join_lookup(rows, lookup, ["wide"]).select("wide", F.spark_partition_id())
+
+    rows_per_task = Counter(rows_of(tasks))
+    assert rows_per_task.total() == 400
+    assert [n for (is_wide, _), n in rows_per_task.items() if not is_wide] == [200]
+    assert max(n for (is_wide, _), n in rows_per_task.items() if is_wide) < 200 / 4
+
+
 def test_roots_of_deep_chains_loops_and_dangling_links(spark):
     parents = {f"n{depth}": f"n{depth + 1}" for depth in range(70)} | {"n70": None}
     parents |= {"a": "b", "b": "c", "c": "a", "into loop": "a", "self": "self"}
