@@ -96,14 +96,18 @@ class RunningVolume:
         """The current table; `last_batch` is the highest wave that has calls in a row."""
         return self._table.read().drop(*self._WAVE_COUNTS)
 
-    def merge(self, counts: DataFrame, wave: int) -> None:
-        """Merge one wave of `count_waves`, whose reports must cover their days whole."""
+    def merge(self, counts: DataFrame, waves: Iterable[int]) -> None:
+        """Merge the `waves` of `count_waves` in turn; its reports must cover their days whole."""
+        content = F.bit_xor(F.xxhash64(*counts.columns, *map(F.isnull, VOLUME_KEYS)))
+        described = counts.groupBy("wave").agg(content, F.collect_set(self._table.partition))
+        batches = {wave: (batch, days) for wave, batch, days in described.collect()}
+        for wave in waves:
+            if wave in batches:
+                self._merge_wave(counts, wave, *batches[wave])
+
+    def _merge_wave(self, counts: DataFrame, wave: int, batch: int, days: list[str]) -> None:
         own = {side: f"{side}_{wave}" for side in self._SIDES}
         changes = counts.where(F.col("wave") == wave).withColumnsRenamed(own)
-        content = F.coalesce(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))), F.lit(wave))
-        batch, days = changes.agg(content, F.collect_set(self._table.partition)).first()
-        if self._table.has_batch(batch):
-            return
 
         def combine(stored: DataFrame) -> DataFrame:
             others = stored.drop(*own.values())
@@ -156,6 +160,5 @@ def merge_late_volume(
         raise ValueError(f"the waves are {list(WAVES)}, not {unknown}")
     table = RunningVolume(spark, f"{output or new_folder(spark, 'volume')}/volume")
     counts = materialize(count_waves(read_reports(spark, location, [CLIENTS], first_day, last_day)))
-    for wave in deliveries:
-        table.merge(counts, wave)
+    table.merge(counts, deliveries)
     return table.read()
