@@ -55,16 +55,18 @@ def sliding_peaks(
     best_so_far = F.max("_low").over(Window.partitionBy(*keys, period, "_span"))
     undecided = F.col("_low") < F.col("_high")
 
-    def contending(ticks: DataFrame) -> DataFrame:
-        rated = ticks.withColumn("_best", best_so_far).where(F.col("_high") >= F.col("_best"))
-        return materialize(rated.drop("_best"))
-
-    contenders = contending(_bound_seconds(timed, keys, period, sorted(set(spans.values()))))
+    contenders = _contending_seconds(timed, keys, period, sorted(set(spans.values())))
     for coarse, fine in pairwise(_TICKS):
-        if contenders.where(undecided).isEmpty():
+        contenders = materialize(contenders)
+        busiest = contenders.where(undecided).agg(F.max(_turnover())).first()[0]
+        if busiest is None:
             break
         refined = _bound_finer(timed, contenders.where(undecided), keys, period, coarse, fine)
-        contenders = contending(contenders.where(~undecided).unionByName(refined))
+        contenders = contenders.where(~undecided).unionByName(refined)
+        if fine == 1 or busiest <= _QUIET_TICK:
+            break
+        rated = contenders.withColumn("_best", best_so_far)
+        contenders = rated.where(F.col("_high") >= F.col("_best")).drop("_best")
 
     def peak(span: int) -> Column:
         earliest_best = F.struct(F.col("_low").alias("load"), (-F.col("_last")).alias("earliness"))
@@ -80,10 +82,15 @@ def sliding_peaks(
     )
 
 
-def _bound_seconds(
+def _turnover() -> Column:
+    """At least the weight that enters and leaves a span during a tick."""
+    return 2 * F.col("_high") - F.col("_opening") - F.col("_low")
+
+
+def _contending_seconds(
     timed: DataFrame, keys: Sequence[str], period: str, spans: list[int]
 ) -> DataFrame:
-    """Per key, period, `_span` and second with events: bounds on the load of those events.
+    """Per key, period, `_span` and second that may hold the peak: bounds on its events' load.
 
     None has more than `_high`, and the `_last` has at least `_low`. `_opening` is the load just
     before the second, and `_total` the weight of the whole period.
@@ -94,6 +101,7 @@ def _bound_seconds(
     )
     sliced = _in_slices(seconds, F.col("_tick"), _SECONDS_PER_SLICE, max(spans), 0)
     in_order = Window.partitionBy("_slice", *keys).orderBy("_tick")
+    whole_period = Window.partitionBy(*keys, period)
     offsets = {0, -1, *(-span for span in spans), *(-1 - span for span in spans)}
     frames = {f"_until_{-n}": in_order.rangeBetween(Window.unboundedPreceding, n) for n in offsets}
     sliced = sliced.withColumns({name: F.sum("_n").over(frame) for name, frame in frames.items()})
@@ -102,17 +110,21 @@ def _bound_seconds(
         return F.coalesce(f"_until_{-offset}", F.lit(0))
 
     def bounds(span: int) -> Column:
+        opening = total_until(-1) - total_until(-1 - span)
+        low = total_until(-1) - total_until(-span) + F.col("_n")
+        high = total_until(0) - total_until(-1 - span)
         return F.struct(
             F.lit(span).alias("_span"),
-            (total_until(-1) - total_until(-1 - span)).alias("_opening"),
-            (total_until(-1) - total_until(-span) + F.col("_n")).alias("_low"),
-            (total_until(0) - total_until(-1 - span)).alias("_high"),
+            opening.alias("_opening"),
+            low.alias("_low"),
+            high.alias("_high"),
+            (high >= F.max(low).over(whole_period)).alias("_contends"),
         )
 
-    bounded = sliced.withColumn("_spans", F.array(*map(bounds, spans))).where("_own")
-    total = F.sum("_n").over(Window.partitionBy(*keys, period, "_span"))
-    per_span = bounded.select("*", F.inline("_spans")).withColumn("_total", total)
-    return per_span.select(*keys, period, *_BOUNDS)
+    rated = sliced.where("_own").withColumns(
+        {"_spans": F.array(*map(bounds, spans)), "_total": F.sum("_n").over(whole_period)}
+    )
+    return rated.select("*", F.inline("_spans")).where("_contends").select(*keys, period, *_BOUNDS)
 
 
 def _bound_finer(
@@ -125,8 +137,7 @@ def _bound_finer(
     """
     delay, length = F.col("_delay"), F.col("_length")
     search = [*keys, period, "_span", "_total", "_tick", "_opening", "_length"]
-    turnover = 2 * F.col("_high") - F.col("_opening") - F.col("_low")
-    ticks = ticks.withColumn("_length", F.when(turnover > _QUIET_TICK, fine).otherwise(1))
+    ticks = ticks.withColumn("_length", F.when(_turnover() > _QUIET_TICK, fine).otherwise(1))
     delays = F.array(F.lit(0), F.col("_span").cast("bigint") * MICROS_PER_SECOND)
     wanted = ticks.select(*search, F.explode(delays).alias("_delay"))
     wanted = wanted.withColumn("_from", F.col("_tick") - quotient(delay, coarse))
