@@ -9,7 +9,7 @@ weight changed, never between two that stayed as they were.
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import count, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,9 +59,12 @@ class Topology:
         return cls([Shard(*place) for place in places])
 
     def grown(self, weight: float = 1.0) -> "Topology":
-        """One more shard in a region of its own, so that documents move to it and nowhere else."""
+        """One more shard in a region of its own, so that documents move to it and nowhere else.
+
+        A `uniform` tree whose regions are full grows into the `uniform` tree of one more shard.
+        """
         number = max(leaf.shard for leaf in self.shards) + 1
-        added = Shard(f"annex-{number}", f"annex-{number}", number, weight)
+        added = Shard(self._unused_name("region"), self._unused_name("rack"), number, weight)
         return Topology([*self.shards, added], self.pinned)
 
     def place(self, key: Column, seed: int = 0) -> Column:
@@ -80,6 +83,10 @@ class Topology:
             node = F.array_min(F.transform(node, waiting_time))["child"]["below"]
         return node
 
+    def _unused_name(self, level: str) -> str:
+        used = {getattr(leaf, level) for leaf in self.shards}
+        return next(name for n in count() if (name := f"{level}-{n}") not in used)
+
     def _branches(self, leaves: Iterable[Shard], depth: int = 1) -> list[dict]:
         """The nodes at `depth` that can take documents, each with all that hangs below it."""
         nodes = []
