@@ -12,7 +12,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -92,7 +92,8 @@ def link_fingerprints(
 
     `blocks` and `slice_size` shape the work, not the components. By default the blocks grow in
     number with the fingerprints, which keeps chance meetings few. A bucket of over `slice_size`
-    members is cut into slices, and every two slices meet in a task of their own.
+    members is cut into slices. Their inner links nearly always join a crowd of near copies, and
+    only members that those leave outside the bucket's largest component meet all the others.
     """
     if not 0 <= max_distance < (blocks or 64) <= 64:
         raise ValueError("the distance must be below the number of blocks, which is at most 64")
@@ -102,20 +103,51 @@ def link_fingerprints(
     keyed = keyed.select("fingerprint", bucket)
 
     sizes = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
-    keyed = join_lookup(keyed, materialize(sizes.where(F.col("slices") > 1)), ["bucket"], "left")
-    slices = F.coalesce("slices", F.lit(1))
-    met = keyed.select(
-        "bucket",
-        "fingerprint",
-        F.pmod(F.xxhash64("fingerprint"), slices).alias("own"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("met"),
-    )
-    meetings = met.groupBy("bucket", F.least("own", "met"), F.greatest("own", "met"))
+    crowded = materialize(sizes.where(F.col("slices") > 1))
+    if crowded.isEmpty():
+        return _link_within(keyed.groupBy("bucket"), max_distance)
+    sliced = join_lookup(keyed, crowded, ["bucket"], "left")
+    slices = sliced.groupBy("bucket", _one_of(F.col("slices")))
+    roots = connected_components(_link_within(slices, max_distance))
+    meetings = _undecided_meetings(_with_roots(sliced.dropna(subset="slices"), roots), slice_size)
+    return roots.toDF("node", "other").unionByName(_link_within(meetings, max_distance))
+
+
+def _one_of(slices: Column) -> Column:
+    """A member's slice. Every bucket deals anew, so a crowd is cut differently in each."""
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), slices)
+
+
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = members.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+
+
+def _link_within(meetings: GroupedData, max_distance: int) -> DataFrame:
     members = meetings.agg(F.collect_list("fingerprint").alias("members")).select("members")
     verify = partial(_spanning_links, max_distance=max_distance)
     return members.where(F.size("members") > 1).mapInArrow(verify, "node bigint, other bigint")
 
 
+def _undecided_meetings(members: DataFrame, slice_size: int) -> GroupedData:
+    """Every two slices of a bucket, except where both lie in its largest component, the *core*."""
+    parts = members.groupBy("bucket", "root").count().groupBy("bucket")
+    layouts = parts.agg(
+        F.max(F.struct("count", "root"))["root"].alias("core"),
+        F.ceil(F.max("count") / slice_size).alias("inner"),
+        F.ceil((F.sum("count") - F.max("count")) / slice_size).alias("outer"),
+    )
+    inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("root") == F.col("core")
+    partners = F.when(in_core, outer).otherwise(outer + inner)
+    met = join_lookup(members, materialize(layouts.where(outer > 0)), ["bucket"]).select(
+        "bucket",
+        "fingerprint",
+        F.when(in_core, outer + _one_of(inner)).otherwise(_one_of(outer)).alias("own"),
+        F.explode(F.sequence(F.lit(0), partners - 1)).alias("met"),
+    )
+    return met.groupBy("bucket", F.least("own", "met"), F.greatest("own", "met"))
+
+
 def _seniority() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
 
@@ -128,9 +160,7 @@ def _find_groups(
     prints = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), hashed))
     equals = prints.groupBy("fingerprint")
     distinct = materialize(equals.agg(F.min(_seniority()).alias("first"), F.count("*").alias("n")))
-    roots = connected_components(link_fingerprints(distinct, max_distance))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = _with_roots(distinct, connected_components(link_fingerprints(distinct, max_distance)))
     keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("n").alias("rows"))
     groups = join_lookup(rooted, materialize(keepers.where(F.col("rows") > 1)), ["root"])
     return prints, materialize(groups.select("fingerprint", "keeper"))

@@ -84,6 +84,19 @@ def test_a_dense_crowd_gives_a_tree_and_not_its_pairs(spark):
     assert 1023 <= link_fingerprints(crowd).count() < 5 * 1024
 
 
+def test_slices_of_a_crowd_that_is_already_joined_do_not_meet(spark):
+    crowd = spark.range(4096).toDF("fingerprint")
+    assert link_fingerprints(crowd, slice_size=128).count() == 4095
+
+
+def test_a_stray_joins_a_sliced_crowd_through_its_only_neighbour(spark):
+    strays = [n * 25 + (0b1111 << 13 + n) for n in range(0, 40, 4)]
+    prints = [*range(1024), *strays, 0b11111 << 56]
+    distinct = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint")
+    groups = plain_components(prints, rows_of(link_fingerprints(distinct, slice_size=32)))
+    assert groups[0] == set(prints[:-1])
+
+
 def test_components_of_a_shuffled_path_a_star_and_a_loop(spark):
     path = random.Random(2).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((500, n) for n in range(200, 260)), (700, 700), (500, 200)]
