@@ -109,22 +109,27 @@ def _align_pairs(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) ->
     """For each document that loses lines, their sorted numbers as `cut`.
 
     No common block is longer than the shorter document, so the longer one takes part only that
-    far around the pointing lines. A huge document thus adds nothing to the cost of its partners.
+    far around the pointing lines. Each side is clipped as soon as it is joined to its pairs, so a
+    huge document is never shuffled once for each of its partners.
     """
     origins = outlines.select(F.col("doc").alias("earlier"), F.col("hashes").alias("origin"))
     origins = join_lookup(origins, pairs.select("earlier").distinct(), ["earlier"], "left_semi")
-    both = join_lookup(join_lookup(outlines, pairs, ["doc"]), materialize(origins), ["earlier"])
-    reach = F.least(F.size("hashes"), F.size("origin"))
+    origins = materialize(origins)
+    lengths = origins.select("earlier", F.size("origin").alias("origin_lines"))
+    later = join_lookup(outlines, materialize(join_lookup(pairs, lengths, ["earlier"])), ["doc"])
+    later = later.withColumn("reach", F.least(F.size("hashes"), "origin_lines"))
+    reach = F.col("reach")
 
     def start(pointed: str) -> Column:
         return F.greatest(F.col(pointed)[0] - reach, F.lit(0))
 
     def around(lines: str, pointed: str) -> Column:
         length = F.col(pointed)[1] + reach + 1 - start(pointed)
-        return F.slice(lines, start(pointed) + 1, length).alias(lines)
+        return F.slice(lines, start(pointed) + 1, length)
 
-    sides = [around("hashes", "here"), around("sizes", "here"), around("origin", "there")]
-    clipped = both.select(*_IDENTITY, start("here").alias("start"), *sides)
+    later = later.withColumns({lines: around(lines, "here") for lines in ("hashes", "sizes")})
+    both = join_lookup(later, origins, ["earlier"]).withColumn("origin", around("origin", "there"))
+    clipped = both.select(*_IDENTITY, start("here").alias("start"), "hashes", "sizes", "origin")
     repeated = per_row(partial(_repeated_lines, min_block_chars=min_block_chars), "array<int>")
     numbers = clipped.withColumn("line", F.explode(repeated("hashes", "sizes", "origin")))
     cut = F.sort_array(F.collect_set(F.col("start") + F.col("line"))).alias("cut")

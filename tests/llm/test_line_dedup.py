@@ -2,10 +2,13 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from callgauge.llm.line_dedup import MIN_BLOCK_CHARS, remove_repeated_blocks
 from callgauge.llm.patience import align, common_blocks
 from callgauge.llm.queries import deduplicated_lines
 from callgauge.llm.rows import read_documents
+from callgauge.operators.joins import BROADCAST_BYTES_SETTING, join_lookup
 from tests.llm.corpus import ODD_ROWS, assert_clashes_untouched, documents, prose, with_clashes
 from tests.support import records, rows_of
 
@@ -63,6 +66,22 @@ def test_huge_documents_with_thousands_of_small_partners(spark):
     assert cleaned(spark, first, *small, [*later, B]) == expected
 
 
+def test_a_huge_document_is_clipped_before_it_goes_to_its_partners(spark, configure, monkeypatch):
+    joined_lines = []
+
+    def counting_join(rows, *others):
+        if "hashes" in rows.columns:
+            joined_lines.append(rows.agg(F.sum(F.size("hashes"))).first()[0])
+        return join_lookup(rows, *others)
+
+    configure(BROADCAST_BYTES_SETTING, 0)
+    monkeypatch.setattr("callgauge.llm.line_dedup.join_lookup", counting_join)
+    anthology = [f"{n} {A}" for n in range(500)]
+    small = [[line] for line in anthology]
+    assert cleaned(spark, *small, [*anthology, B]) == [*small, [B]]
+    assert max(joined_lines) <= 3 * len(anthology)
+
+
 def test_odd_rows_keep_their_text_but_for_the_copy_without_an_id(spark):
     rows = records(remove_repeated_blocks(with_clashes(documents(spark, ODD_ROWS))))
     expected = [(n, "" if (n, text) == (None, prose(1, 60)) else text) for n, text, *_ in ODD_ROWS]
