@@ -19,14 +19,18 @@ from callgauge.sources.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 MAX_TURNS = 1024
+MAX_BYTES = 4 << 20
 
 
-def gather_turns(rows: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
+def gather_turns(
+    rows: DataFrame, max_turns: int = MAX_TURNS, max_bytes: int = MAX_BYTES
+) -> DataFrame:
     """Make records of rows with `conv_id`, `turn`, `role` and `text`.
 
     A record has `conv_id`, its `turns`, the number `turn` of the first of them, and `whole` if
-    they are all of the conversation. One of over `max_turns` rows is never gathered in a task:
-    each turn is a record, and their formatted texts, end to end, are the formatted conversation.
+    they are all of the conversation. One of over `max_turns` rows, or over `max_bytes` of roles
+    and texts, is never gathered in a task: each turn is a record, and their formatted texts, end
+    to end, are the formatted conversation.
 
     A null role or text is empty. Rows without a turn number come last. Rows with the same number
     all stay, ordered by role and text. Rows without `conv_id` are one conversation.
@@ -34,8 +38,10 @@ def gather_turns(rows: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     spoken = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     entry = F.struct(F.isnull("turn").alias("last"), "turn", F.struct(*spoken).alias("spoken"))
     entries = rows.select("conv_id", entry.alias("entry"))
-    sizes = entries.groupBy("conv_id").count()
-    endless = materialize(sizes.where(F.col("count") > max_turns).select("conv_id"))
+    content = sum(F.sum(F.octet_length(f"entry.spoken.{name}")) for name in ("role", "text"))
+    sizes = entries.groupBy("conv_id").agg(F.count("*").alias("count"), content.alias("bytes"))
+    allowed = F.when(F.col("bytes") > max_bytes, 1).otherwise(max_turns)
+    endless = materialize(sizes.where(F.col("count") > allowed).select("conv_id"))
 
     usual = join_lookup(entries, endless, ["conv_id"], "left_anti").groupBy("conv_id")
     records = usual.agg(F.sort_array(F.collect_list("entry")).alias("entries"), F.lit(True))

@@ -125,6 +125,17 @@ def test_a_flood_of_rows_without_id_or_number_is_digested_alike_gathered_or_not(
     assert records(gathered) == records(single)
 
 
+def test_a_few_heavy_turns_are_not_gathered_and_are_digested_alike(spark):
+    heavy = [(1, turn, "assistant", f"{turn}" + "é" * 20) for turn in range(3)]
+    light = [(2, 0, "user", "Hi"), (2, 1, "assistant", None)]
+    rows = spark.createDataFrame([*heavy, *light, (3, 0, "user", "x" * 200)], TURN_ROWS)
+    parts = gather_turns(rows, max_bytes=100)
+    shapes = sorted((row["conv_id"], len(row["turns"]), row["whole"]) for row in records(parts))
+    assert shapes == [*[(1, 1, False)] * 3, (2, 2, True), (3, 1, True)]
+    split, gathered = (digest_chats(format_chats(each)) for each in (parts, gather_turns(rows)))
+    assert by_key(split, "conv_id") == by_key(gathered, "conv_id")
+
+
 def test_no_rows_give_no_chats(spark):
     assert digest_chats(format_chats(gather_turns(spark.createDataFrame([], TURN_ROWS)))).isEmpty()
 
