@@ -11,9 +11,9 @@ _ITERATIONS = 30
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """Finite, non-zero vectors as the rows of a matrix, each scaled to length one."""
+    """Finite, non-zero vectors as the rows of a matrix of doubles, each scaled to length one."""
     flat = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    rows = flat.flatten().to_numpy().reshape(-1, dimension)
+    rows = flat.flatten().to_numpy().astype(np.float64, copy=False).reshape(-1, dimension)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))

@@ -174,9 +174,10 @@ class _SliceSearch:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(
-        F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector")
-    )
+    """Single-precision vectors stay so, which halves what is stored and shuffled."""
+    vectors = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
+    if dict(vectors.dtypes)["vector"] != "array<float>":
+        vectors = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     return vectors.dropna().where(finite & F.exists("vector", lambda component: component != 0))
 

@@ -86,3 +86,14 @@ def test_recall_on_the_stored_embeddings(spark, sample):
     assert len(true & {(row["query_id"], row["vec_id"]) for row in rows}) >= 0.9 * len(true)
     exact = [cosine(vectors[row["query_id"]], vectors[row["vec_id"]]) for row in rows]
     assert [row["score"] for row in rows] == pytest.approx(exact, abs=1e-14)
+
+
+def test_single_precision_vectors_are_stored_as_such_and_scored_as_doubles(spark):
+    drawn = np.random.default_rng(5).standard_normal((60, 8)).tolist()
+    odd = [[3e38] * 8, [1e-44] * 8, [float("nan")] * 8, [float("inf")] * 8, [None] * 8, None]
+    singles = spark.createDataFrame(enumerate(drawn + odd), "vec_id bigint, embedding array<float>")
+    doubles = singles.withColumn("embedding", singles["embedding"].cast("array<double>"))
+    index = VectorIndex.build(singles)
+    assert (dict(index.entries.dtypes)["vector"], index.size) == ("array<float>", 62)
+    expected = VectorIndex.build(doubles).search(doubles, radius=64)
+    assert sorted(rows_of(index.search(singles, radius=64))) == sorted(rows_of(expected))
