@@ -1,15 +1,18 @@
 """Deleting blocks of lines that an earlier document already has.
 
-Only *outlines* are shuffled: the hashes and sizes of a document's lines. A stretch of lines that
-have all been seen before points to its origin through its rarest line. The document is aligned with
-the first holder of that line, and with any other first holder of a block's worth of the stretch.
-Rarity is thus relative, and a passage in a million documents gives a million pairs, all with the
-first of them.
+Only *outlines* are shuffled: the hashes and sizes of a document's lines. A *run* is the shortest
+stretch from a line onwards, or back from it, that is large enough to be a block. Every block is
+covered by the runs inside it, so aligning a document with the first holder of each of its runs
+finds all that any earlier document shares with it. A line gives at most two such runs, and a
+passage in a million documents gives a million pairs, all with the first of them.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.llm.batches import per_row
@@ -21,6 +24,8 @@ from callgauge.sources.workspace import materialize
 MIN_BLOCK_CHARS = 32
 
 _IDENTITY = ["doc_id", "text_hash"]
+_RUNS = "doc bigint, run bigint, start int, stop int"
+_HASH_FACTOR = 0x9E3779B97F4A7C15
 
 
 def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
@@ -75,41 +80,75 @@ def _outline(docs: DataFrame) -> DataFrame:
 
 
 def _find_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
-    """Each `doc` with the `earlier` documents it is to be aligned with: at most one per line.
+    """Each `doc` with the `earlier` documents that are the first to hold one of its runs.
 
-    `here` and `there` hold the first and the last place, on either side, of the pointing lines.
+    `runs` has the start and stop of each such run, and its start in the earlier document. `here`
+    and `there` hold the first and the last of those starts on either side.
     """
-    entries = F.posexplode(F.arrays_zip("hashes", "sizes")).alias("number", "entry")
-    lines = outlines.select("doc", entries).select(
-        "doc", "number", F.col("entry.hashes").alias("line"), F.col("entry.sizes").alias("size")
-    )
-    holders = lines.groupBy("line").agg(
+    listing = partial(_list_runs, min_block_chars=min_block_chars)
+    runs = outlines.select("doc", "hashes", "sizes").mapInArrow(listing, _RUNS)
+    holders = runs.groupBy("run").agg(
         F.min("doc").alias("earlier"),
-        F.min_by("number", "doc").alias("origin_number"),
+        F.min_by("start", "doc").alias("origin_start"),
         F.count("*").alias("uses"),
     )
     shared = materialize(holders.where(F.col("uses") > 1))
-    seen = join_lookup(lines, shared, ["line"]).where(F.col("earlier") < F.col("doc"))
-
-    in_order = Window.partitionBy("doc").orderBy("number")
-    seen = seen.withColumn("stretch", F.col("number") - F.row_number().over(in_order))
-    stretch = Window.partitionBy("doc", "stretch")
-    is_rarest = F.row_number().over(stretch.orderBy("uses", F.desc("size"), "number")) == 1
-    from_holder = F.sum("size").over(Window.partitionBy("doc", "stretch", "earlier"))
-    at_stake = F.when(is_rarest, F.sum("size").over(stretch)).otherwise(from_holder)
-    pointers = seen.withColumn("at_stake", at_stake).where(F.col("at_stake") >= min_block_chars)
-    pairs = pointers.groupBy("doc", "earlier").agg(
-        F.array(F.min("number"), F.max("number")).alias("here"),
-        F.array(F.min("origin_number"), F.max("origin_number")).alias("there"),
+    seen = join_lookup(runs, shared, ["run"]).where(F.col("earlier") < F.col("doc"))
+    pairs = seen.groupBy("doc", "earlier").agg(
+        F.collect_list(F.array("start", "stop", "origin_start")).alias("runs"),
+        F.array(F.min("start"), F.max("start")).alias("here"),
+        F.array(F.min("origin_start"), F.max("origin_start")).alias("there"),
     )
     return materialize(pairs)
 
 
+def _list_runs(batches: Iterator[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
+    """The runs of each outline. The lines of a batch are laid end to end and treated at once."""
+    for batch in batches:
+        counts = batch["sizes"].value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(batch)), counts)
+        chars = np.append(0, np.cumsum(batch["sizes"].flatten().to_numpy(), dtype=np.int64))
+        starts, stops = _shortest_spans(chars, min_block_chars)
+        inside = owners[starts] == owners[stops - 1]
+        starts, stops = starts[inside], stops[inside]
+        first_lines = (np.cumsum(counts) - counts)[owners[starts]]
+        runs = {
+            "doc": batch["doc"].take(owners[starts]),
+            "run": _span_hashes(batch["hashes"].flatten().to_numpy(), starts, stops),
+            "start": (starts - first_lines).astype(np.int32),
+            "stop": (stops - first_lines).astype(np.int32),
+        }
+        yield pa.record_batch(runs)
+
+
+def _shortest_spans(chars: np.ndarray, least: int) -> np.ndarray:
+    """Starts and stops of the shortest spans of `least` characters from and up to each line.
+
+    `chars` holds the number of characters before each line, and last that of all.
+    """
+    lines = np.arange(len(chars) - 1)
+    stops = np.searchsorted(chars, chars[:-1] + least)
+    starts = np.searchsorted(chars, chars[1:] - least, "right") - 1
+    onwards = np.stack([lines, stops])[:, stops < len(chars)]
+    backwards = np.stack([starts, lines + 1])[:, (starts >= 0) & (stops[starts] != lines + 1)]
+    return np.hstack([onwards, backwards])
+
+
+def _span_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each span, from running sums, so that its length costs nothing."""
+    powers, inverses = (
+        np.cumprod(np.full(len(hashes), pow(_HASH_FACTOR, sign, 1 << 64), np.uint64))
+        for sign in (1, -1)
+    )
+    sums = np.append(np.uint64(0), np.cumsum(hashes.view(np.uint64) * powers))
+    return ((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
 def _align_pairs(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
     """For each document that loses lines, their sorted numbers as `cut`.
 
     No common block is longer than the shorter document, so the longer one takes part only that
-    far around the pointing lines. Each side is clipped as soon as it is joined to its pairs, so a
+    far around the shared runs. Each side is clipped as soon as it is joined to its pairs, so a
     huge document is never shuffled once for each of its partners.
     """
     origins = outlines.select(F.col("doc").alias("earlier"), F.col("hashes").alias("origin"))
@@ -129,16 +168,27 @@ def _align_pairs(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) ->
 
     later = later.withColumns({lines: around(lines, "here") for lines in ("hashes", "sizes")})
     both = join_lookup(later, origins, ["earlier"]).withColumn("origin", around("origin", "there"))
-    clipped = both.select(*_IDENTITY, start("here").alias("start"), "hashes", "sizes", "origin")
+    here, there = start("here"), start("there")
+    runs = F.transform("runs", lambda run: F.array(run[0] - here, run[1] - here, run[2] - there))
+    clipped = both.select(
+        *_IDENTITY, here.alias("start"), "hashes", "sizes", "origin", runs.alias("runs")
+    )
     repeated = per_row(partial(_repeated_lines, min_block_chars=min_block_chars), "array<int>")
-    numbers = clipped.withColumn("line", F.explode(repeated("hashes", "sizes", "origin")))
+    numbers = clipped.withColumn("line", F.explode(repeated("hashes", "sizes", "origin", "runs")))
     cut = F.sort_array(F.collect_set(F.col("start") + F.col("line"))).alias("cut")
     return materialize(numbers.groupBy(*_IDENTITY).agg(cut))
 
 
 def _repeated_lines(
-    hashes: list[int], sizes: list[int], origin: list[int], min_block_chars: int
+    hashes: list[int], sizes: list[int], origin: list[int], runs: list[list], min_block_chars: int
 ) -> list[int]:
-    blocks = common_blocks(hashes, origin)
-    large = (block for block in blocks if sum(sizes[block.start : block.stop]) >= min_block_chars)
-    return [number for block in large for number in block]
+    """The lines of the large aligned blocks, and of the shared runs that the diff passed over."""
+    cut = bytearray(len(hashes))
+    for block in common_blocks(hashes, origin):
+        if sum(sizes[block.start : block.stop]) >= min_block_chars:
+            cut[block.start : block.stop] = b"\1" * len(block)
+    for start, stop, there in runs:
+        length = stop - start
+        if cut.find(0, start, stop) >= 0 and hashes[start:stop] == origin[there : there + length]:
+            cut[start:stop] = b"\1" * length
+    return [number for number, gone in enumerate(cut) if gone]

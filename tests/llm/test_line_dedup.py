@@ -1,6 +1,7 @@
 """Blocks that an earlier document has are cut from later ones, and nothing else is."""
 
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,26 @@ def test_short_lines_go_only_as_a_block_which_their_rarest_line_finds(spark):
     assert cleaned(spark, *docs) == [docs[0], docs[1], [C, D], docs[3]]
 
 
+def test_a_block_goes_although_each_of_its_lines_was_first_seen_elsewhere(spark):
+    menu = [f"menu entry {n}" for n in range(20)]
+    scattered = [[prose(200 + n, 8), line] for n, line in enumerate(menu)]
+    assert cleaned(spark, *scattered, menu, menu, [A, *menu, B]) == [*scattered, menu, [""], [A, B]]
+
+
+def test_cuts_equal_those_of_trying_every_block_of_every_earlier_document(spark):
+    chance = random.Random(3)
+    pool = ["", "a", "bb", *(letter * chance.randint(5, 9) for letter in "cdef"), A]
+    docs = [[f"{n}", *chance.choices(pool, k=chance.randint(1, 40))] for n in range(150)]
+    seen, expected = set(), []
+    for lines in docs:
+        blocks = {(i, j): tuple(lines[i:j]) for i, j in combinations(range(len(lines) + 1), 2)}
+        large = {at: own for at, own in blocks.items() if len("".join(own)) >= MIN_BLOCK_CHARS}
+        cut = {n for at, block in large.items() if block in seen for n in range(*at)}
+        expected.append([line for n, line in enumerate(lines) if n not in cut])
+        seen.update(large.values())
+    assert cleaned(spark, *docs) == expected
+
+
 def test_a_passage_that_most_documents_share_stays_in_the_first(spark, as_if_large):
     docs = [[prose(100 + n, 8), A, B] for n in range(60)]
     assert cleaned(spark, *docs) == [docs[0], *(lines[:1] for lines in docs[1:])]
