@@ -5,9 +5,11 @@ stretch from a line onwards, or back from it, that is large enough to be a block
 covered by the runs inside it, so aligning a document with the first holder of each of its runs
 finds all that any earlier document shares with it. A line gives at most two such runs, and a
 passage in a million documents gives a million pairs, all with the first of them.
+
+Smaller stretches are listed as runs too where they may be a frequent line or a whole document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,9 +24,10 @@ from callgauge.operators.joins import join_lookup
 from callgauge.sources.workspace import materialize
 
 MIN_BLOCK_CHARS = 32
+BEYOND_CHANCE = 10
 
 _IDENTITY = ["doc_id", "text_hash"]
-_RUNS = "doc bigint, run bigint, start int, stop int"
+_RUNS = "doc bigint, run bigint, start int, stop int, size bigint, whole boolean"
 _HASH_FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -36,6 +39,10 @@ def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHA
     chance stays. `removed_lines` lists line numbers from 0, and `removed_chars` is the loss in
     length. A document that loses all its lines stays as a row with an empty text.
 
+    A smaller block that is not blank goes too if it is the whole later document, or a line that
+    occurs `BEYOND_CHANCE` times as often as chance explains. Prose carries about a bit a character,
+    so chance explains a given line of n characters once in 2^n lines, and once in any corpus.
+
     Earlier means a smaller `doc_id`; null ids come last, and equal ids go by a hash of the text.
     Rows with equal id and text are one document and all get its result. A null text stays null.
     Repeats inside a document are left alone unless an earlier document has them too.
@@ -85,7 +92,10 @@ def _find_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
     `runs` has the start and stop of each such run, and its start in the earlier document. `here`
     and `there` hold the first and the last of those starts on either side.
     """
-    listing = partial(_list_runs, min_block_chars=min_block_chars)
+    length, chars = F.size("sizes"), F.aggregate("sizes", F.lit(0), lambda n, size: n + size)
+    small = F.when(chars.between(1, min_block_chars - 1), length)
+    all_lines, small_lengths = outlines.agg(F.sum(length), F.collect_set(small)).first()
+    listing = partial(_list_runs, least=min_block_chars, small_lengths=sorted({1, *small_lengths}))
     runs = outlines.select("doc", "hashes", "sizes").mapInArrow(listing, _RUNS)
     holders = runs.groupBy("run").agg(
         F.min("doc").alias("earlier"),
@@ -94,7 +104,10 @@ def _find_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
     )
     shared = materialize(holders.where(F.col("uses") > 1))
     seen = join_lookup(runs, shared, ["run"]).where(F.col("earlier") < F.col("doc"))
-    pairs = seen.groupBy("doc", "earlier").agg(
+    by_chance = F.greatest(F.pow(0.5, "size") * (all_lines or 0), F.lit(1))
+    frequent = (F.col("stop") - F.col("start") == 1) & (F.col("uses") >= BEYOND_CHANCE * by_chance)
+    repeated = seen.where((F.col("size") >= min_block_chars) | F.col("whole") | frequent)
+    pairs = repeated.groupBy("doc", "earlier").agg(
         F.collect_list(F.array("start", "stop", "origin_start")).alias("runs"),
         F.array(F.min("start"), F.max("start")).alias("here"),
         F.array(F.min("origin_start"), F.max("origin_start")).alias("there"),
@@ -102,13 +115,16 @@ def _find_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
     return materialize(pairs)
 
 
-def _list_runs(batches: Iterator[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
+def _list_runs(
+    batches: Iterator[pa.RecordBatch], least: int, small_lengths: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
     """The runs of each outline. The lines of a batch are laid end to end and treated at once."""
     for batch in batches:
         counts = batch["sizes"].value_lengths().to_numpy()
         owners = np.repeat(np.arange(len(batch)), counts)
         chars = np.append(0, np.cumsum(batch["sizes"].flatten().to_numpy(), dtype=np.int64))
-        starts, stops = _shortest_spans(chars, min_block_chars)
+        small = (_small_spans(chars, least, length) for length in small_lengths)
+        starts, stops = np.hstack([_shortest_spans(chars, least), *small])
         inside = owners[starts] == owners[stops - 1]
         starts, stops = starts[inside], stops[inside]
         first_lines = (np.cumsum(counts) - counts)[owners[starts]]
@@ -117,6 +133,8 @@ def _list_runs(batches: Iterator[pa.RecordBatch], min_block_chars: int) -> Itera
             "run": _span_hashes(batch["hashes"].flatten().to_numpy(), starts, stops),
             "start": (starts - first_lines).astype(np.int32),
             "stop": (stops - first_lines).astype(np.int32),
+            "size": chars[stops] - chars[starts],
+            "whole": stops - starts == counts[owners[starts]],
         }
         yield pa.record_batch(runs)
 
@@ -134,6 +152,13 @@ def _shortest_spans(chars: np.ndarray, least: int) -> np.ndarray:
     return np.hstack([onwards, backwards])
 
 
+def _small_spans(chars: np.ndarray, least: int, length: int) -> np.ndarray:
+    """Starts and stops of the spans of `length` lines with some characters, but under `least`."""
+    sizes = chars[length:] - chars[:-length]
+    starts = np.flatnonzero((sizes > 0) & (sizes < least))
+    return np.stack([starts, starts + length])
+
+
 def _span_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A polynomial hash of each span, from running sums, so that its length costs nothing."""
     powers, inverses = (

@@ -1,11 +1,12 @@
 """Blocks that an earlier document has are cut from later ones, and nothing else is."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from callgauge.llm.line_dedup import MIN_BLOCK_CHARS, remove_repeated_blocks
+from callgauge.llm.line_dedup import BEYOND_CHANCE, MIN_BLOCK_CHARS, remove_repeated_blocks
 from callgauge.llm.patience import align, common_blocks
 from callgauge.llm.queries import deduplicated_lines
 from callgauge.llm.rows import read_documents
@@ -60,16 +61,30 @@ def test_cuts_equal_those_of_trying_every_block_of_every_earlier_document(spark)
     chance = random.Random(3)
     pool = ["", "a", "bb", *(letter * chance.randint(5, 9) for letter in "cdef"), A]
     docs = [[f"{n}", *chance.choices(pool, k=chance.randint(1, 40))] for n in range(150)]
+    uses = Counter(line for lines in docs for line in lines)
+    frequent = {x for x in uses if uses[x] >= BEYOND_CHANCE * max(uses.total() / 2 ** len(x), 1)}
     seen, expected = set(), []
     for lines in docs:
         blocks = {(i, j): tuple(lines[i:j]) for i, j in combinations(range(len(lines) + 1), 2)}
         large = {at: own for at, own in blocks.items() if len("".join(own)) >= MIN_BLOCK_CHARS}
+        large |= {(n, n + 1): (line,) for n, line in enumerate(lines) if line in frequent}
         cut = {n for at, block in large.items() if block in seen for n in range(*at)}
         expected.append([line for n, line in enumerate(lines) if n not in cut])
         seen.update(large.values())
     assert cleaned(spark, *docs) == expected
 
 
+def test_a_short_document_goes_if_an_earlier_one_has_all_of_it(spark):
+    firsts = [["So it is."], [A, "to", "", "fro", B]]
+    copies, others = [["So it is."], ["to", "", "fro"], ["fro"]], [["fro", "to"], ["So it is.", C]]
+    assert cleaned(spark, *firsts, *copies, *others) == [*firsts, [""], [""], [""], *others]
+
+
+def test_a_short_line_goes_if_it_recurs_far_beyond_chance(spark):
+    docs = [["And.", prose(300 + n, 8), "Share this page"] for n in range(40)]
+    assert cleaned(spark, *docs) == [docs[0], *(lines[:2] for lines in docs[1:])]
+
+
 def test_a_passage_that_most_documents_share_stays_in_the_first(spark, as_if_large):
     docs = [[prose(100 + n, 8), A, B] for n in range(60)]
     assert cleaned(spark, *docs) == [docs[0], *(lines[:1] for lines in docs[1:])]
