@@ -23,8 +23,6 @@ _START, _GAP = 1, ord(" ")
 _PASSAGE_CHARS = 1 << 16
 _CHARS_AT_ONCE = 1 << 20
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-# Pruning keeps or drops n-grams by tiers of their count, so many to each doubling.
-_TIERS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -76,28 +74,33 @@ def count_ngrams(texts: DataFrame, keys: Sequence[str], order: int) -> DataFrame
 
 
 def estimate_models(
-    counts: DataFrame, keys: Sequence[str], order: int, max_ngrams: int
+    counts: DataFrame,
+    keys: Sequence[str],
+    order: int,
+    max_ngrams: int | None = None,
+    apart: Sequence[str] = (),
 ) -> dict[tuple, CharacterModel]:
-    """One model per value of the `keys` in `counts`, with at most `max_ngrams` in all of them.
+    """One model per value of the `keys` in `counts`, with all its n-grams unless a bound is given.
 
     Discounts, totals and the continuation counts of the shorter n-grams come from all counts.
-    Every model and length gets an equal part of the bound. Where that is too little, the rarest
-    n-grams hand their share to the shorter context, so that probabilities still sum to one.
+    Models that agree in the keys named `apart` share `max_ngrams`. Where that is too little, the
+    rarest n-grams hand their share to the shorter context, so that probabilities still sum to one.
     """
     counts = materialize(counts)
-    quota = max_ngrams // max(order * counts.select(*keys).distinct().count(), 1)
     endings = F.array(*(F.right("gram", F.lit(length)) for length in range(2, order + 1)))
     seen = counts.select(*keys, F.explode(endings).alias("gram")).distinct()
     continued = seen.groupBy(*keys, F.substring("gram", 2, order).alias("gram")).count()
     context = Window.partitionBy(*keys, F.left("gram", F.length("gram") - 1))
-    described = {
-        "total": F.sum("count").over(context),
-        "length": F.length("gram"),
-        "tier": F.floor(F.log2("count") * _TIERS_PER_DOUBLING),
-    }
+    described = {"total": F.sum("count").over(context), "length": F.length("gram")}
     grams = materialize(counts.unionByName(continued).withColumns(described))
 
-    kept = join_lookup(grams, _kept_tiers(grams, keys, quota), [*keys, "length", "tier"])
+    levels = _levels(grams, keys)
+    kept = join_lookup(grams, levels, [*keys, "length"])
+    if max_ngrams is not None:
+        kept = join_lookup(kept, _quotas(levels, keys, apart, max_ngrams), [*keys, "length"])
+        commonest = Window.partitionBy(*keys, "length").orderBy(F.desc("count"), "gram")
+        kept = kept.withColumn("rank", F.row_number().over(commonest))
+        kept = kept.where(F.col("rank") <= F.col("quota"))
     share = (F.col("count") - F.col("discount")) / F.col("total")
     table = kept.select(*keys, "gram", share.alias("share")).toArrow()
     lists = table.group_by(keys, use_threads=False).aggregate([("gram", "list"), ("share", "list")])
@@ -136,21 +139,30 @@ def code_lengths(
     return bits, symbols
 
 
-def _kept_tiers(grams: DataFrame, keys: Sequence[str], quota: int) -> DataFrame:
-    """The tiers that fit the quota, with the discount n1 / (n1 + 2 n2) of their model and length.
+def _levels(grams: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each model and length, the number of `grams` and the `discount` n1 / (n1 + 2 n2).
 
     n1 and n2, the n-grams seen once and twice, are each raised by one so that it is never 0 or 1.
     """
-    tiers = grams.groupBy(*keys, "length", "tier").agg(
-        F.count("*").alias("grams"),
-        F.count_if(F.col("count") == 1).alias("once"),
-        F.count_if(F.col("count") == 2).alias("twice"),
-    )
-    alike = Window.partitionBy(*keys, "length")
-    once, twice = F.sum("once").over(alike) + 1, F.sum("twice").over(alike) + 1
-    fits = F.sum("grams").over(alike.orderBy(F.desc("tier"))) <= quota
-    tiers = tiers.withColumns({"discount": once / (once + 2 * twice), "fits": fits})
-    return materialize(tiers.where("fits").select(*keys, "length", "tier", "discount"))
+    once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
+    discount = (once / (once + 2 * twice)).alias("discount")
+    return materialize(grams.groupBy(*keys, "length").agg(F.count("*").alias("grams"), discount))
+
+
+def _quotas(levels: DataFrame, keys: Sequence[str], apart: Sequence[str], bound: int) -> DataFrame:
+    """The `quota` of each model and length: equal parts, and what one leaves goes to the others.
+
+    Single characters are served first, because they have no shorter context to fall back on.
+    """
+    single = F.col("length") == 1
+    alphabets = F.sum(F.when(single, F.col("grams"))).over(Window.partitionBy(*apart))
+    budget = F.when(single, bound).otherwise(bound - alphabets)
+    rivals = Window.partitionBy(*apart, single)
+    by_need = rivals.orderBy("grams", *keys, "length")
+    left = budget - F.sum("grams").over(by_need) + F.col("grams")
+    waiting = F.count("*").over(rivals) - F.row_number().over(by_need) + 1
+    parts = levels.withColumn("part", F.floor(left / waiting))
+    return materialize(parts.select(*keys, "length", F.max("part").over(rivals).alias("quota")))
 
 
 def _count_batches(

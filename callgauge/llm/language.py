@@ -21,7 +21,6 @@ from callgauge.llm.rows import pack, unpack
 
 UNDETERMINED = "und"
 ORDER = 4
-MAX_NGRAMS = 2_000_000
 FALSE_REJECTIONS = 0.001
 
 _CALIBRATION_FOLDS = 10
@@ -70,12 +69,13 @@ class LanguageModels:
 def train_language_models(
     labelled: DataFrame,
     order: int = ORDER,
-    max_ngrams: int = MAX_NGRAMS,
+    max_ngrams: int | None = None,
     false_rejections: float = FALSE_REJECTIONS,
 ) -> LanguageModels:
     """Learn from the whole `text` of every row that has a `lang`; repeated rows count again.
 
-    `max_ngrams` bounds the stored models, not what is counted. A language's limit lies midway
+    The models keep every n-gram. `max_ngrams`, if given, bounds the stored models, not what is
+    counted, and the trial models have such a bound of their own. A language's limit lies midway
     between the medians for known and unknown text, or higher where that would reject more than
     `false_rejections` of its own texts. A language without calibration texts takes the most
     lenient limit of the others; if there is none, no text with a letter is rejected.
@@ -86,7 +86,7 @@ def train_language_models(
     uses = counts.withColumn("trial", F.explode(F.lit([False, True])))
     uses = uses.where(~(F.col("trial") & F.col("aside")))
     counts = uses.groupBy("trial", "lang", "gram").agg(F.sum("count").alias("count"))
-    estimated = estimate_models(counts, ["trial", "lang"], order, max_ngrams)
+    estimated = estimate_models(counts, ["trial", "lang"], order, max_ngrams, apart=["trial"])
 
     def assemble(trial: bool, limits: dict[str, float]) -> LanguageModels:
         languages = sorted(lang for is_trial, lang in estimated if is_trial == trial)

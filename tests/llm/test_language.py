@@ -65,6 +65,25 @@ def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(spark):
     assert np.exp2(-next(surprisals([model], grams))).sum() == pytest.approx(1)
 
 
+def test_a_bound_that_the_models_fit_together_prunes_nothing(spark):
+    rows = [(n, prose(n, 50, "bb"), None, "bb") for n in range(30)]
+    docs = documents(spark, [*rows, (30, "la la", None, "x"), (31, "no no", None, "y")])
+
+    def sizes(**bound) -> list[int]:
+        return [len(model.shares.keys) for model in train_language_models(docs, **bound).models]
+
+    whole = sizes()
+    assert sizes(max_ngrams=sum(whole)) == whole
+    assert sizes(max_ngrams=sum(whole) - 7) == [whole[0] - 7, *whole[1:]]
+
+
+def test_a_large_alphabet_stays_whole_among_many_languages(spark):
+    # A made-up text of 3,000 different ideographs.
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 3000)))
+    docs = documents(spark, [(0, text, None, "a"), *((n, "la", None, f"x{n}") for n in range(200))])
+    assert len(train_language_models(docs).models[0].shares.keys) == 4 * (len(text) + 1)
+
+
 def test_known_languages_are_kept_and_strangers_rejected(spark, models):
     known = [(n, prose(n, 2 + n % 40, x), None, x) for n in range(500, 600) for x in ("aa", "bb")]
     strangers = [(1, prose(1, 30, "cc")), (2, "The quick brown fox jumps over the lazy dog.")]
