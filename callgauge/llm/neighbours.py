@@ -94,13 +94,18 @@ class VectorIndex:
         """The smallest radius that holds a share `recall` of the true neighbours.
 
         That is measured by brute force: `trials` of the entries are compared with all others.
+        Each has a code of its own, so copies cannot fill the trial. If the trial finds no
+        neighbour, nothing speaks for a narrow radius, and the widest is taken.
         """
-        tried = hash_sample(self.entries, "code", trials).toArrow()
+        codes = materialize(hash_sample(self.entries.select("code").distinct(), "code", trials))
+        holders = self.entries.join(F.broadcast(codes), "code").groupBy("code")
+        firsts = holders.agg(F.min(F.struct("vec_id", "vector")).alias("first"))
+        tried = firsts.select("first.*", "code").toArrow()
         scan = partial(_scan_all, queries=tried, k=k, dimension=len(self.codebook.centre))
         truth = _rank(self.entries.mapInArrow(scan, _HITS), k)
         counts = dict(truth.groupBy("distance").count().collect())
         within = np.cumsum([counts.get(distance, 0) for distance in range(CODE_BITS + 1)])
-        return int(np.searchsorted(within, recall * within[-1]))
+        return int(np.searchsorted(within, recall * within[-1])) if counts else CODE_BITS
 
     def _probe(self, queries: DataFrame, k: int, radius: int, slice_rows: int | None) -> DataFrame:
         """For each query, the `k` best entries within `radius` from each slice it reaches."""

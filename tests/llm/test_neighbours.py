@@ -3,8 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from callgauge.llm.binary_codes import Codebook
+from callgauge.llm.binary_codes import CODE_BITS, Codebook
 from callgauge.llm.neighbours import VectorIndex
 from callgauge.llm.queries import nearest_vectors
 from callgauge.sources.tables import read_stored
@@ -50,6 +51,22 @@ def test_a_search_ranks_exactly_the_codes_within_its_radius(spark, cloud, radius
     assert sorted(rows_of(found, "query_id", "rank", "vec_id")) == expected
 
 
+def test_copies_neither_fill_nor_empty_the_trial_for_the_radius(spark, cloud):
+    vectors, index = cloud
+    asked = [n for n in range(150) if n % 3]
+    queries = embeddings(spark, [(n, vectors[n]) for n in asked])
+    drawn_first = index.entries.orderBy(F.xxhash64(F.lit(0), "code")).limit(1).drop("vec_id")
+    copies = spark.range(1000, 1300).toDF("vec_id").crossJoin(drawn_first)
+    crowded = VectorIndex(index.codebook, index.entries.unionByName(copies).checkpoint(), 900)
+    stored = dict(rows_of(crowded.entries, "vec_id", "vector"))
+    truth = {(query, n) for query in asked for _, _, n in plain_nearest(stored, query, stored)}
+    found = set(rows_of(crowded.search(queries), "query_id", "vec_id"))
+    assert len(found & truth) / len(truth) > 0.95
+
+    alone = VectorIndex(index.codebook, index.entries.where("vec_id = 1"), 1)
+    assert alone.calibrate_radius() == CODE_BITS
+
+
 def test_the_learned_rotation_brings_points_nearer_to_their_codes():
     chance = np.random.default_rng(2)
     turn = np.linalg.qr(chance.standard_normal((64, 64))).Q
