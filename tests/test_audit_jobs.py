@@ -52,6 +52,27 @@ def test_widening_slices_match_as_one_pass_over_all_pairs_would(spark):
     assert Counter(found) == Counter(greedy(events, 20))
 
 
+def test_a_crowded_route_is_matched_in_small_slices_with_the_same_result(spark, monkeypatch):
+    def bounded(instants, *others):
+        if sum(len(instant.events) for instant in instants) > 20_000:
+            raise MemoryError("a slice holds too many events")
+        return settle_slice(instants, *others)
+
+    monkeypatch.setattr("callgauge.operators.matching.settle_slice", bounded)
+    chance = random.Random(3)
+    calls = [("busy", 20 * n) for n in range(15_000)] + [("calm", 10**6 * n) for n in range(9)]
+    events = [
+        (route, time + side * chance.randrange(9), side, name)
+        for name, (route, time) in enumerate(calls)
+        for side in (0, 1)
+    ]
+    rows = spark.createDataFrame(events, "route string, time bigint, side int, name int")
+    second, reach = F.col("side") == 1, timedelta(seconds=2)
+    matched = match_closest(rows, ["route"], F.col("time"), second, ["name"], reach)
+    found = rows_of(matched.select(F.col("first.name").alias("a"), F.col("second.name").alias("b")))
+    assert Counter(found) == Counter((name, name) for name in range(len(calls)))
+
+
 def test_reports_pair_within_two_seconds_and_each_appears_once(spark):
     def at(seconds: float, role: str, **changes) -> dict:
         return report(ts=NOON + timedelta(seconds=seconds), role=role, **changes)
