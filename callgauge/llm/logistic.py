@@ -1,4 +1,4 @@
-"""Sparse logistic regression on a bounded training sample, by coordinate descent."""
+"""Sparse logistic regression on a bounded training sample, by coordinate and Newton steps."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,10 +6,14 @@ from dataclasses import dataclass
 import numpy as np
 
 _RIDGE = 0.01
-_MAX_STEP = 2.0
-_ADMISSIONS = 8
+# With inputs from 0 to 1, a Newton step under 1.79 always lowers the loss, so the fit must end.
+_MAX_STEP = 1.5
+_TOLERANCE = 0.01
 _ADMITTED_AT_ONCE = 200
-_SWEEPS = 4
+_MOVED_AT_ONCE = 2000
+_ROWS_AT_ONCE = 2000
+_INNER_STEPS = 300
+_STEP_SHARES = 0.5 ** np.arange(10)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -64,6 +68,7 @@ def fit_logistic(
 
     The binary features bear an L1 `penalty`, so most keep weight 0. Only a working set is swept,
     and the features whose gradient most clearly outweighs the penalty are admitted to it in turn.
+    The fit ends when no gradient, of any feature or dense input, calls for another step.
     """
     counted, targets = ~np.isnan(labels), np.nan_to_num(labels)
     margins = np.zeros(len(labels))
@@ -79,17 +84,73 @@ def fit_logistic(
         margins[rows] += change * inputs
         return weight + change
 
+    def joint_step(block: np.ndarray) -> None:
+        """Move many weights at once by Newton's method; single steps crawl on like features."""
+        inputs = np.zeros((len(block), len(labels)), bool)
+        for place, column in enumerate(block):
+            inputs[place, columns.rows_of(column)] = True
+        start = np.append(weights[block], dense_weights)
+        l1 = penalty * (np.arange(len(start)) < len(block))
+        predicted = sigmoid(margins)
+        residuals = counted * (targets - predicted)
+        slopes = [*(residuals[columns.rows_of(j)].sum() for j in block), *(residuals @ dense)]
+        curvatures = _curvatures(inputs, dense, counted * predicted * (1 - predicted))
+        change = _best_change(curvatures, slopes - _RIDGE * start, start, l1)
+        shift = dense @ change[len(block) :]
+        for column, amount in zip(block, change):
+            shift[columns.rows_of(column)] += amount
+
+        def loss(share: float) -> float:
+            moved, tried = margins + share * shift, start + share * change
+            errors = counted * (np.logaddexp(0, moved) - targets * moved)
+            return errors.sum() + l1 @ np.abs(tried) + _RIDGE / 2 * tried @ tried
+
+        share = min([0.0, *_STEP_SHARES], key=loss)
+        weights[block], dense_weights[:] = np.split(start + share * change, [len(block)])
+        margins[:] += share * shift
+
     working = np.array([], np.int64)
-    for _ in range(_ADMISSIONS + 1):
-        for _ in range(_SWEEPS):
-            for column in working:
-                weights[column] = step(weights[column], columns.rows_of(column), 1, penalty)
-            for column, inputs in enumerate(dense.T):
-                dense_weights[column] = step(dense_weights[column], slice(None), inputs, 0.0)
-        excess = np.abs(columns.sums(counted * (targets - sigmoid(margins)))) - penalty
+    while True:
+        for column in working:
+            weights[column] = step(weights[column], columns.rows_of(column), 1, penalty)
+        for column, inputs in enumerate(dense.T):
+            dense_weights[column] = step(dense_weights[column], slice(None), inputs, 0.0)
+        for block in np.array_split(working, len(working) // _MOVED_AT_ONCE + 1):
+            joint_step(block)
+        residuals = counted * (targets - sigmoid(margins))
+        slopes = columns.sums(residuals) - _RIDGE * weights
+        excess = np.abs(slopes - penalty * np.sign(weights)) - penalty * (weights == 0)
+        dense_excess = np.abs(residuals @ dense - _RIDGE * dense_weights)
+        if not (excess > _TOLERANCE).any() and not (dense_excess > _TOLERANCE).any():
+            break
         promise = np.where(weights == 0, excess / np.sqrt(np.diff(columns.starts)), 0)
         admitted = np.flatnonzero(promise > 0)
         admitted = admitted[np.argsort(-promise[admitted], kind="stable")[:_ADMITTED_AT_ONCE]]
         working = np.append(np.flatnonzero(weights), admitted)
     used = weights != 0
     return LinearModel(columns.features[used], weights[used], dense_weights), sigmoid(margins)
+
+
+def _curvatures(binary: np.ndarray, dense: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """The second derivatives of the loss by the weights of the binary, then the dense inputs."""
+    total = _RIDGE * np.eye(len(binary) + dense.shape[1], dtype=np.float32)
+    for first in range(0, len(dense), _ROWS_AT_ONCE):
+        rows = slice(first, first + _ROWS_AT_ONCE)
+        scaled = np.vstack([binary[:, rows], dense[rows].T], dtype=np.float32)
+        scaled *= np.sqrt(variances[rows]).astype(np.float32)
+        total += scaled @ scaled.T
+    return total
+
+
+def _best_change(
+    curvatures: np.ndarray, slopes: np.ndarray, start: np.ndarray, l1: np.ndarray
+) -> np.ndarray:
+    """A step towards the least of a penalised quadratic, by proximal steps with momentum."""
+    spreads = np.sqrt(curvatures.diagonal())
+    rates = 1 / (spreads * (curvatures @ (1 / spreads)))
+    best = ahead = start
+    for turn in range(_INNER_STEPS):
+        free = ahead + rates * (slopes - curvatures @ (ahead - start).astype(np.float32))
+        earlier, best = best, free - free.clip(-rates * l1, rates * l1)
+        ahead = best + turn / (turn + 3) * (best - earlier)
+    return best - start

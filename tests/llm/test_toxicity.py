@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callgauge.llm.logistic import BinaryColumns
+from callgauge.llm.logistic import BinaryColumns, fit_logistic
 from callgauge.llm.queries import toxicity_scores
 from callgauge.llm.toxicity import classify_toxicity, out_of_fold, train_chain
 from callgauge.sources.tables import read_stored
@@ -55,6 +55,17 @@ def test_an_out_of_fold_prediction_ignores_the_labels_of_its_fold():
     assert ((before == after) == (folds == 0)).all()
 
 
+def test_every_term_of_a_large_vocabulary_gets_its_weight():
+    terms, uses = 2500, 4
+    features = [np.array([n % terms]) for n in range(terms * uses)] + [np.array([])] * 30_000
+    truth = (np.arange(len(features)) < terms * uses).astype(float)
+    columns = BinaryColumns.of(features)
+    model, predicted = fit_logistic(columns, np.ones((len(truth), 1)), truth, 0.5)
+    assert ((predicted > 0.5) == truth).all()
+    assert np.abs(columns.sums(truth - predicted)).max() < 0.6
+    assert set(range(terms)) <= set(model.features)
+
+
 def test_odd_rows_are_scored_and_an_insult_at_the_far_end_counts(spark, chain):
     odd = [*ODD_ROWS, (9, "ka " * 400_000 + INSULTS[0].upper())]
     docs = with_clashes(documents(spark, odd)).withColumn("Insult", F.lit("stale"))
