@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import holds
 from callgauge.functions.clock import Day, DayWindow
+from callgauge.session import bounded_tasks
 from callgauge.sinks.partitioned import PartitionedTable
 from callgauge.sources.schemas import (
     ALL_SOURCES,
@@ -104,7 +105,8 @@ def deduplicate_reports(
     path = f"{output or new_folder(spark, 'distinct')}/distinct_reports"
     distinct = collapse_copies(read_reports(spark, location, TWO_SIDED))
     table = PartitionedTable(spark, path, ["ts_to_date_gmt"])
-    return table.replace_days(distinct, DayWindow.of(first_day, last_day))
+    with bounded_tasks(distinct):
+        return table.replace_days(distinct, DayWindow.of(first_day, last_day))
 
 
 def unified_calls(

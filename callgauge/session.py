@@ -1,8 +1,10 @@
-"""Spark session defaults, and running independent Spark actions side by side."""
+"""Spark session defaults, task sizes, and running independent Spark actions side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,18 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark sizes tasks by compressed bytes, but in a hash table or a sort reports take about 20 times
+# the room that they take in Parquet, and up to 10 times that in a shuffle.
+MAX_SCAN_BYTES = 16 * 1024 * 1024
+MAX_SHUFFLE_BYTES = 32 * 1024 * 1024
+_STORED_BYTES_PER_PARTITION = 8 * 1024 * 1024
+_MAX_PARTITIONS = 32_768
+
+# By session: how many `bounded_tasks` blocks are open, and the settings that they have replaced.
+_bounds_lock = Lock()
+_open_bounds: Counter[SparkSession] = Counter()
+_replaced: dict[SparkSession, dict[str, str | None]] = {}
+
 
 def build_session(
     app_name: str = "callgauge", overrides: Mapping[str, str] | None = None
@@ -55,6 +69,56 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def stored_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame reads, as far as it is known; joins do not inflate it."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = (leaves.apply(place) for place in range(leaves.size()))
+    sizes = (int(leaf.stats().sizeInBytes()) for leaf in inputs if "Relation" in leaf.nodeName())
+    unknown = _size_setting(frame.sparkSession, "spark.sql.defaultSizeInBytes")
+    return sum(size for size in sizes if size != unknown)
+
+
+@contextmanager
+def bounded_tasks(frame: DataFrame) -> Iterator[None]:
+    """For the actions of a block, let a larger `frame` take more tasks instead of larger ones.
+
+    Settings that already make smaller tasks stay. The others are changed for the whole session,
+    and come back when the last of the blocks that run side by side has ended.
+    """
+    spark = frame.sparkSession
+    partitions = min(stored_bytes(frame) // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    bounds = {
+        "spark.sql.files.maxPartitionBytes": (min, MAX_SCAN_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": (min, MAX_SHUFFLE_BYTES),
+        "spark.sql.shuffle.partitions": (max, partitions),
+    }
+    try:
+        with _bounds_lock:
+            _open_bounds[spark] += 1
+            replaced = _replaced.setdefault(spark, {})
+            for key, (stricter, bound) in bounds.items():
+                current = _size_setting(spark, key)
+                if stricter(current, bound) != current:
+                    replaced.setdefault(key, spark.conf.get(key, None))
+                    spark.conf.set(key, str(bound))
+        yield
+    finally:
+        with _bounds_lock:
+            _open_bounds[spark] -= 1
+            if not _open_bounds[spark]:
+                del _open_bounds[spark]
+                for key, value in _replaced.pop(spark).items():
+                    if value is None:
+                        spark.conf.unset(key)
+                    else:
+                        spark.conf.set(key, value)
+
+
+def _size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as `200` or `64m` as a number."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
