@@ -5,11 +5,13 @@ from collections import Counter, deque
 from datetime import datetime, timedelta
 from itertools import groupby, product
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from callgauge.jobs.call_pairs import pair_reports
 from callgauge.jobs.report_history import indicators_as_of
-from callgauge.operators.matching import Instant, match_closest, settle_slice
+from callgauge.operators.matching import Instant, match_closest, settle_slice, settle_slices
 from tests.support import NOON, TODAY, feed_line, report, reports_of, rows_of, write_tables
 
 
@@ -73,6 +75,74 @@ def test_a_crowded_route_is_matched_in_small_slices_with_the_same_result(spark,
     assert Counter(found) == Counter((name, name) for name in range(len(calls)))
 
 
+@pytest.mark.parametrize("first_slice", [1, 40, 10**6])
+def test_pairs_of_neighbours_are_those_of_one_pass_over_all_pairs(spark, first_slice):
+    chance, tick, rows, expected = random.Random(5), timedelta(microseconds=1), [], Counter()
+    for route, span in enumerate([200, 2000, 20_000]):
+        events = [(chance.randrange(span), chance.randrange(2), 3 * n + route) for n in range(400)]
+        rows += [(route, *event) for event in events]
+        expected.update(greedy(events, 20))
+    rows += [(None, 7, 0, -1), (None, 8, 1, -2), (0, None, 0, -3), (0, None, 1, -4)]
+    expected.update([(-1, None), (None, -2), (-3, None), (None, -4)])
+    keyed = spark.createDataFrame(rows, "route int, time bigint, side int, name int")
+    spans = 20 * tick, first_slice * tick
+    matched = match_closest(keyed, ["route"], F.col("time"), F.col("side") == 1, ["name"], *spans)
+    found = rows_of(matched.select(F.col("first.name").alias("a"), F.col("second.name").alias("b")))
+    assert Counter(found) == expected
+
+
+def test_what_many_slices_at_once_call_final_holds_too():
+    chance, final_count = random.Random(4), 0
+    for _ in range(2000):
+        span, width, reach = chance.choice([20, 60, 300]), chance.choice([7, 50, 400]), 5
+        names = range(chance.randrange(1, 40))
+        events = sorted((chance.randrange(span), chance.randrange(2), name) for name in names)
+        at, side, name = np.array(events).T
+        *sides, final = settle_slices(at // width, at, side, np.full(len(at), width), reach)
+        assert sorted(row for rows in sides for row in rows if row >= 0) == list(names)
+        named = zip(*(np.where(rows < 0, None, name[rows])[final == 1] for rows in sides))
+        assert set(named) <= greedy(events, reach)
+        assert final.all() or width <= span + reach
+        final_count += final.sum()
+    assert final_count > 15_000
+
+
+def test_uncontested_reports_are_not_taken_one_at_a_time(spark, monkeypatch):
+    def refuse(*_):
+        raise TimeoutError("a slice was settled event by event")
+
+    monkeypatch.setattr("callgauge.operators.matching.settle_slice", refuse)
+    # A call's reports lie closer to each other than to another call or to the end of a slice.
+    rows = [
+        report(ts=NOON + timedelta(milliseconds=250 * call + delay), role=role)
+        for call in range(500)
+        for role, delay in [("CLIENT", 120), ("SERVER", 100 + call % 40)]
+        if call % 10 or role == "CLIENT"
+    ]
+    outcomes = Counter(rows_of(pair_reports(reports_of(spark, rows)), "outcome"))
+    assert outcomes == {("agreed",): 450, ("client_only",): 50}
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_contested_slices_stay_small_and_whole_over_batches(
+    spark, configure, monkeypatch, batch_rows
+):
+    def bounded(instants, *others):
+        if sum(len(instant.events) for instant in instants) > 100:
+            raise MemoryError("a slice holds too many events")
+        return settle_slice(instants, *others)
+
+    monkeypatch.setattr("callgauge.operators.matching.settle_slice", bounded)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    events = [(50 * (n // 4) + n % 2, n % 2, n) for n in range(400)]
+    rows = spark.createDataFrame(events, "time bigint, side int, name int")
+    keyed, second = rows.withColumn("route", F.explode(F.lit(["r", "s"]))), F.col("side") == 1
+    reach = timedelta(microseconds=20)
+    pairs = match_closest(keyed, ["route"], F.col("time"), second, ["name"], reach, slice_rows=100)
+    found = rows_of(pairs.select(F.col("first.name").alias("a"), F.col("second.name").alias("b")))
+    assert Counter(found) == dict.fromkeys(greedy(events, 20), 2)
+
+
 def test_reports_pair_within_two_seconds_and_each_appears_once(spark):
     def at(seconds: float, role: str, **changes) -> dict:
         return report(ts=NOON + timedelta(seconds=seconds), role=role, **changes)
