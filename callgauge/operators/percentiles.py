@@ -5,7 +5,8 @@ counts finds the range that holds the wanted rank. Values below 65,536 (65 secon
 times) each have a range of their own, so one scan nearly always settles every group. Where the
 rank falls inside a wider range, only that range is counted again in finer steps, which ends
 after at most four more scans. A task never sees more than about 80,000 counts of one group,
-however many rows or distinct values the group has.
+however many rows or distinct values the group has. With many groups there are nearly as many
+counts as rows, so a task's share of the input is bounded too.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions.arithmetic import as_column, quotient
 from callgauge.operators.joins import join_lookup
+from callgauge.session import bounded_tasks
 from callgauge.sources.workspace import materialize
 
 _FINE_RANGES = 1 << 16
@@ -42,14 +44,15 @@ def exact_percentiles(
         raise ValueError(f"percentiles must lie between 0 and 100: {dict(percents)}")
     values = rows.select(*keys, as_column(value).cast("bigint").alias("value"))
 
-    passes = [materialize(_first_pass(values, keys, sorted(set(percents.values()))))]
-    while True:
-        undecided = passes[-1].where(_is_undecided())
-        lowest, highest = undecided.agg(F.min("low"), F.max("high")).first()
-        if lowest is None:
-            break
-        in_question = values.where(F.col("value").between(lowest, highest))
-        passes.append(materialize(_narrow(in_question, keys, undecided)))
+    with bounded_tasks(values):
+        passes = [materialize(_first_pass(values, keys, sorted(set(percents.values()))))]
+        while True:
+            undecided = passes[-1].where(_is_undecided())
+            lowest, highest = undecided.agg(F.min("low"), F.max("high")).first()
+            if lowest is None:
+                break
+            in_question = values.where(F.col("value").between(lowest, highest))
+            passes.append(materialize(_narrow(in_question, keys, undecided)))
 
     found = reduce(DataFrame.unionByName, passes).where(~_is_undecided())
     answer = F.when(F.col("rank") == 1, F.col("low")).otherwise(F.col("high"))

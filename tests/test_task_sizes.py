@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from callgauge import session
 from callgauge.jobs.store import deduplicate_reports
+from callgauge.plans.latency.daily import latency_p95_exact_daily
+from callgauge.plans.latency.evidence import latency_p95_rule_comparison
 from callgauge.sources.tables import read_table
 from tests.support import add_file, report, rows_of, write_tables
 
@@ -49,6 +51,14 @@ def test_copies_are_collapsed_in_small_parts_of_the_input(spark, many_files):
     assert rows_of(distinct, "copies") == [(24,)] * 20
 
 
+@pytest.mark.parametrize("query", [latency_p95_rule_comparison, latency_p95_exact_daily])
+def test_response_times_are_counted_in_small_parts_of_the_input(spark, many_files, query):
+    with tasks_by_stage(spark) as tasks:
+        daily = query(spark, many_files)
+    assert tasks[0] >= 6
+    assert rows_of(daily, "qtd", "p95") == [(480, 19)]
+
+
 def test_shuffles_widen_with_the_tables_read_and_not_with_guesses(spark, many_files, monkeypatch):
     reports = read_table(spark, many_files, "reports_clients")
     monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", session.stored_bytes(reports) // 5)
