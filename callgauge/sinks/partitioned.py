@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from callgauge.functions.clock import DayWindow
-from callgauge.session import estimated_bytes, session_defaults
+from callgauge.session import MAX_SHUFFLE_BYTES, bounded_tasks, estimated_bytes, session_defaults
 from callgauge.sinks.folder import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MIN_TASK_BYTES = 4 * 1024 * 1024
-_MAX_TASK_BYTES = 128 * 1024 * 1024
 
 
 def many_folders(spark: SparkSession) -> AbstractContextManager:
@@ -37,7 +36,7 @@ def task_sizing(spark: SparkSession, total_bytes: int) -> AbstractContextManager
     It holds for the whole session, so writers that run side by side must share one such block.
     """
     share = total_bytes // spark.sparkContext.defaultParallelism
-    task_bytes = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    task_bytes = min(max(share, _MIN_TASK_BYTES), MAX_SHUFFLE_BYTES)
     return session_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
 
 
@@ -45,10 +44,11 @@ def write_split(rows: DataFrame, path: str, split_by: Sequence[str], **options:
     """Write one level of folders for each column of `split_by`; `options` are those of `save`.
 
     The rows are rebalanced first: small partitions share a task and get one file each, and a
-    partition with more than one core's share of the data is split over several tasks.
+    partition with more than one core's share of the data is split over several tasks. A task sorts
+    its rows by folder before it writes them, so that share is bounded however large the table is.
     """
     spark = rows.sparkSession
-    with many_folders(spark), task_sizing(spark, estimated_bytes(rows)):
+    with many_folders(spark), task_sizing(spark, estimated_bytes(rows)), bounded_tasks(rows):
         rows.hint("rebalance", *split_by).write.save(path, partitionBy=list(split_by), **options)
 
 

@@ -1,14 +1,16 @@
 """More input must make more tasks, not larger ones. All reports are made up."""
 
+import random
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from callgauge import session
-from callgauge.jobs.store import deduplicate_reports
+from callgauge.jobs.store import deduplicate_reports, unified_calls
 from callgauge.plans.latency.daily import latency_p95_exact_daily
 from callgauge.plans.latency.evidence import latency_p95_rule_comparison
 from callgauge.sources.tables import read_table
@@ -59,6 +61,19 @@ def test_response_times_are_counted_in_small_parts_of_the_input(spark, many_file
     assert rows_of(daily, "qtd", "p95") == [(480, 19)]
 
 
+def test_a_large_day_is_written_in_parts_even_where_large_tasks_are_set(spark, tmp_path, configure):
+    configure(SHUFFLE, "1g")
+    chance, location = random.Random(1), tmp_path / "in"
+    for _ in range(8):
+        # Made-up paths of random digits, which a shuffle cannot compress: 10 MB in each file.
+        rows = [report(endpoint=chance.randbytes(5000).hex()) for _ in range(1000)]
+        add_file(location, "reports_clients", rows)
+    unified_calls(spark, write_tables(location), str(tmp_path))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("calls/*/*.parquet")]
+    assert sum(sizes) == 8000
+    assert max(sizes) <= 4000
+
+
 def test_shuffles_widen_with_the_tables_read_and_not_with_guesses(spark, many_files, monkeypatch):
     reports = read_table(spark, many_files, "reports_clients")
     monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", session.stored_bytes(reports) // 5)
