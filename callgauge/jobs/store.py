deduplicate_reports: shuffle the reports once instead of twice

Symptom: Deduplicating 0.09 GB of reports wrote and read 639 MB of shuffle.
Evidence: Hardly any reports collapse, so 5 million rows were shuffled to find copies (322 MB) and again to be written by day (316 MB).
Fix: One shuffle into ranges of day and time now serves both steps. A measuring scan finds the instants that would crowd a task, and only those are aggregated first. No table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 969 -> 841 s, shuffle 7.85 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 3.19 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 4669 -> 3774 s, shuffle 48.93 -> 15.43 GB, spill 0.00 -> 0.00 GB, read 11.42 -> 19.13 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 361 -> 176 MB; with hot keys, at 1 GB of input CPU 1015 -> 696 s, shuffle 7.86 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 3.19 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 185 -> 117 MB.

@@ -1,11 +1,13 @@
 """Row-level tables for others to build on: validated reports, distinct reports, and calls."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions import rules
 from callgauge.functions.arithmetic import holds
 from callgauge.functions.clock import Day, DayWindow
+from callgauge.operators.joins import split_crowded
+from callgauge.session import bounded_tasks
 from callgauge.sinks.partitioned import PartitionedTable
 from callgauge.sources.schemas import (
     ALL_SOURCES,
@@ -20,6 +22,9 @@ from callgauge.sources.workspace import new_folder
 
 LOADED = "loaded"
 
+# The reports that one task sorts and writes, by their size in memory.
+_TASK_BYTES = 96 * 1024 * 1024
+
 
 def validate_reports(reports: DataFrame) -> DataFrame:
     """Add `outcome`: the first reason why the report is unusable, or `loaded`."""
@@ -35,11 +40,30 @@ def validate_reports(reports: DataFrame) -> DataFrame:
 def collapse_copies(reports: DataFrame) -> DataFrame:
     """One row per report, with its earliest arrival and its number of `copies`.
 
-    This is an aggregation, so a flood of copies collapses within each task before the shuffle.
+    Copies share their day and time, so one shuffle into stretches of time both brings them together
+    and leaves the rows ready to be written by day. Only instants that would crowd a task are
+    aggregated before that, so a flood of copies collapses within each task that reads it.
     """
-    return reports.groupBy("source", *REPORT_IDENTITY).agg(
+    identity, instant = ("source", *REPORT_IDENTITY), ("ts_to_date_gmt", "ts")
+    arrivals = reports.select(*identity, "arrived_at")
+    with bounded_tasks(arrivals):
+        ordinary, crowded, tasks = split_crowded(arrivals, instant, _TASK_BYTES)
+    collapsed = crowded.groupBy(*identity).agg(
         F.min("arrived_at").alias("arrived_at"), F.count("*").alias("copies")
     )
+    # The salt lets the distinct reports of a crowded instant go to several tasks.
+    salted = ordinary.withColumns({"copies": F.lit(1), "salt": F.lit(0)}).unionByName(
+        collapsed.withColumn("salt", F.hash(*identity))
+    )
+
+    # With the day first, the window's sort is also the one that writing by day needs.
+    report = Window.partitionBy(*instant, "salt", *(key for key in identity if key not in instant))
+    by_arrival = report.orderBy(F.asc_nulls_last("arrived_at"))
+    every_copy = by_arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = salted.repartitionByRange(tasks, *instant, "salt").withColumns(
+        {"copies": F.sum("copies").over(every_copy), "place": F.row_number().over(by_arrival)}
+    )
+    return numbered.where(F.col("place") == 1).drop("salt", "place")
 
 
 def list_calls(reports: DataFrame) -> DataFrame:
@@ -102,9 +126,10 @@ def deduplicate_reports(
     Copies share their day, so a run replaces just the days of its window, by default all.
     """
     path = f"{output or new_folder(spark, 'distinct')}/distinct_reports"
-    distinct = collapse_copies(read_reports(spark, location, TWO_SIDED))
-    table = PartitionedTable(spark, path, ["ts_to_date_gmt"])
-    return table.replace_days(distinct, DayWindow.of(first_day, last_day))
+    window, day = DayWindow.of(first_day, last_day), "ts_to_date_gmt"
+    distinct = collapse_copies(window.restrict(read_reports(spark, location, TWO_SIDED), day))
+    table = PartitionedTable(spark, path, [day], rebalance=False)
+    return table.replace_days(distinct, window)
 
 
 def unified_calls(

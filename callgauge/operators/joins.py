@@ -1,5 +1,6 @@
-"""Joins for keys that may be null and may be very unevenly filled."""
+"""Joins and shuffles for keys that may be null and may be very unevenly filled."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from callgauge.session import stored_bytes
 from callgauge.sources.workspace import materialize
 
 # Session settings: the largest look-up table that is broadcast, and the rows and bytes of one
@@ -24,6 +26,14 @@ _MAX_SPLIT_KEYS = 100_000
 
 _VALUE_BYTES = 16
 
+# A key is crowded if it fills more than an eighth of a task. Keys are measured in hash buckets,
+# of which an average one stays well below that.
+_CROWDS_PER_TASK = 8
+_MAX_CROWDS = 32_768
+_STORED_BYTES_PER_BUCKET = 64 * 1024
+_MIN_BUCKETS = 1024
+_MAX_BUCKETS = 4 * _MAX_CROWDS
+
 
 def join_null_safe(
     left: DataFrame,
@@ -84,6 +94,30 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], task_bytes: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of ordinary keys, those of crowded keys, and the number of tasks to shuffle them to.
+
+    A task is to hold about `task_bytes` in memory, or less where cores would idle. An ordinary key
+    can go to one task as it is, while a crowded one should be aggregated first. A key's rows always
+    stay on one side. Telling them apart takes a scan, which measures a bounded number of hash
+    buckets; keys that share a crowd's bucket go with it.
+    """
+    buckets = min(max(stored_bytes(rows) // _STORED_BYTES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).agg(_total_bytes(rows)).collect())
+    total = sum(sizes.values())
+
+    limit = max(task_bytes // _CROWDS_PER_TASK, total // _MAX_CROWDS)
+    crowds = [number for number, size in sizes.items() if size > limit]
+    is_crowded = bucket.isin(crowds) if crowds else F.lit(False)
+
+    share = math.ceil(total / rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = math.ceil(total / max(min(share, task_bytes), limit))
+    return rows.where(~is_crowded), rows.where(is_crowded), max(tasks, 1)
+
+
 def _total_bytes(frame: DataFrame) -> Column:
     return F.sum(_bytes_of(F.struct("*"), frame.schema))
 

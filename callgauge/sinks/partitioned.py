@@ -40,25 +40,33 @@ def task_sizing(spark: SparkSession, total_bytes: int) -> AbstractContextManager
     return session_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
 
 
-def write_split(rows: DataFrame, path: str, split_by: Sequence[str], **options: object) -> None:
+def write_split(
+    rows: DataFrame, path: str, split_by: Sequence[str], rebalance: bool = True, **options: object
+) -> None:
     """Write one level of folders for each column of `split_by`; `options` are those of `save`.
 
     The rows are rebalanced first: small partitions share a task and get one file each, and a
     partition with more than one core's share of the data is split over several tasks. A task sorts
     its rows by folder before it writes them, so that share is bounded however large the table is.
+    Rows that are spread over their tasks like that already can do without `rebalance`.
     """
     spark = rows.sparkSession
+    spread = rows.hint("rebalance", *split_by) if rebalance else rows
     with many_folders(spark), task_sizing(spark, estimated_bytes(rows)), bounded_tasks(rows):
-        rows.hint("rebalance", *split_by).write.save(path, partitionBy=list(split_by), **options)
+        spread.write.save(path, partitionBy=list(split_by), **options)
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table at `path` with one level of folders for each column of `split_by`."""
+    """A table at `path` with one level of folders for each column of `split_by`.
+
+    `rebalance` is that of `write_split`.
+    """
 
     spark: SparkSession
     path: str
     split_by: Sequence[str]
+    rebalance: bool = True
 
     def partition_folders(self) -> list[str]:
         """The stored partitions as relative paths, such as `source=clients/day=2025-07-02`."""
@@ -112,7 +120,9 @@ class PartitionedTable:
         return Folder(self.spark, f"{self.path}/{folder}").names()
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        write_split(rows, self.path, self.split_by, format="parquet", mode=mode, **options)
+        write_split(
+            rows, self.path, self.split_by, self.rebalance, format="parquet", mode=mode, **options
+        )
 
 
 def _is_within(folder: str, window: DayWindow) -> bool:
