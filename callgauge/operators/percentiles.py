pair_reconciliation: take both sides' medians from one small shuffle

Symptom: Reconciling 0.09 GB of reports wrote and read 358 MB of shuffle.
Evidence: Response times rarely repeat within a connection's day, so counting them left 4 million rows with full keys. They were shuffled twice (163 and 165 MB), and the two sides met in a third shuffle (30 MB).
Fix: exact_percentiles can now measure subsets of a group side by side. A measuring scan finds the crowded groups, which keep the counting search. Every other group sends its keys once per task with a list of times for each side. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 327 -> 290 s, shuffle 4.19 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.31 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 1386 -> 800 s, shuffle 24.98 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 3.09 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 226 -> 152 MB; with hot keys, at 1 GB of input CPU 329 -> 209 s, shuffle 4.15 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.31 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 168 -> 117 MB.

@@ -1,4 +1,4 @@
-"""Exact nearest-rank percentiles of whole numbers, without sorting any group's rows.
+"""Exact nearest-rank percentiles of whole numbers, without sorting any large group's rows.
 
 Rows are counted per group and value range before the shuffle, and a running total over those
 counts finds the range that holds the wanted rank. Values below 65,536 (65 seconds, for response
@@ -7,6 +7,10 @@ rank falls inside a wider range, only that range is counted again in finer steps
 after at most four more scans. A task never sees more than about 80,000 counts of one group,
 however many rows or distinct values the group has. With many groups there are nearly as many
 counts as rows, so a task's share of the input is bounded too.
+
+To compare subsets of each group, such as its two sides, counting takes a set of counts per subset
+and three shuffles. So there only the crowded groups are counted. The others list their values,
+which takes one shuffle with one row per group and task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,14 +19,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from callgauge.functions.arithmetic import as_column, quotient
-from callgauge.operators.joins import join_lookup
-from callgauge.session import bounded_tasks
+from callgauge.functions.arithmetic import as_column, quotient, sum_where
+from callgauge.operators.joins import join_lookup, split_crowded
+from callgauge.session import bounded_tasks, session_defaults
 from callgauge.sources.workspace import materialize
 
 _FINE_RANGES = 1 << 16
 _RANGES_PER_DOUBLING = 256
 
+# The rows whose values one task may list. Without their keys they take a fraction of this room.
+_TASK_BYTES = 256 * 1024 * 1024
+
+# Beyond 128 groups Spark's hash aggregation of lists sorts as well, but holds every key twice.
+_SORT_BASED = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
 # What each pass hands to the next about one group's search for one percentile.
 _SEARCH = ("row_count", "value_count", "percent", "rank")
 
@@ -33,26 +43,74 @@ def nearest_rank(count: Column | str, percent: Column | int) -> Column:
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: Column | str, percents: Mapping[str, int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column | str,
+    percents: Mapping[str, int],
+    subsets: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per group with `row_count`, `value_count` and a column per entry of `percents`.
 
     Null values count as rows only. Each percentile is a value that occurs in the group, or null if
-    the group has none.
+    the group has none. `subsets` names conditions on the rows, which may overlap. With them, each
+    of these columns comes once per subset, as in `<subset>_row_count`, for the rows that meet it.
     """
     if not all(0 <= percent <= 100 for percent in percents.values()):
         raise ValueError(f"percentiles must lie between 0 and 100: {dict(percents)}")
-    values = rows.select(*keys, as_column(value).cast("bigint").alias("value"))
+    marks = (condition.alias(subset) for subset, condition in (subsets or {}).items())
+    values = rows.select(*keys, *marks, as_column(value).cast("bigint").alias("value"))
 
     with bounded_tasks(values):
-        passes = [materialize(_first_pass(values, keys, sorted(set(percents.values()))))]
-        while True:
-            undecided = passes[-1].where(_is_undecided())
-            lowest, highest = undecided.agg(F.min("low"), F.max("high")).first()
-            if lowest is None:
-                break
-            in_question = values.where(F.col("value").between(lowest, highest))
-            passes.append(materialize(_narrow(in_question, keys, undecided)))
+        if not subsets:
+            return _search(values, keys, percents)
+        ordinary, crowded, _ = split_crowded(values, keys, _TASK_BYTES)
+        with session_defaults(rows.sparkSession, _SORT_BASED):
+            listed = materialize(_list_subsets(ordinary, keys, percents, list(subsets)))
+        return listed.unionByName(_search_subsets(crowded, keys, percents, list(subsets)))
+
+
+def _list_subsets(
+    values: DataFrame, keys: Sequence[str], percents: Mapping[str, int], subsets: Sequence[str]
+) -> DataFrame:
+    """List each subset's values in ascending order, and take those at the wanted ranks."""
+    measures = []
+    for subset in subsets:
+        listed = F.collect_list(F.when(F.col(subset), F.col("value")))
+        count = F.size(listed).cast("bigint")
+        measures.append(F.count_if(subset).alias(f"{subset}_row_count"))
+        measures.append(count.alias(f"{subset}_value_count"))
+        for name, percent in percents.items():
+            rank = nearest_rank(count, percent).cast("int")
+            measures.append(F.try_element_at(F.sort_array(listed), rank).alias(f"{subset}_{name}"))
+    return values.groupBy(*keys).agg(*measures)
+
+
+def _search_subsets(
+    values: DataFrame, keys: Sequence[str], percents: Mapping[str, int], subsets: Sequence[str]
+) -> DataFrame:
+    """`_search` each subset as a group of its own, and set the results side by side."""
+    labels = F.array_compact(F.array(*(F.when(F.col(subset), subset) for subset in subsets)))
+    labelled = values.select(*keys, F.explode_outer(labels).alias("subset"), "value")
+    measures = []
+    for subset in subsets:
+        is_own = F.col("subset") == subset
+        for count in ("row_count", "value_count"):
+            measures.append(sum_where(is_own, count).alias(f"{subset}_{count}"))
+        for name in percents:
+            measures.append(F.max(F.when(is_own, F.col(name))).alias(f"{subset}_{name}"))
+    return _search(labelled, [*keys, "subset"], percents).groupBy(*keys).agg(*measures)
+
+
+def _search(values: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+    """Count ever narrower ranges until each group's percentiles are known."""
+    passes = [materialize(_first_pass(values, keys, sorted(set(percents.values()))))]
+    while True:
+        undecided = passes[-1].where(_is_undecided())
+        lowest, highest = undecided.agg(F.min("low"), F.max("high")).first()
+        if lowest is None:
+            break
+        in_question = values.where(F.col("value").between(lowest, highest))
+        passes.append(materialize(_narrow(in_question, keys, undecided)))
 
     found = reduce(DataFrame.unionByName, passes).where(~_is_undecided())
     answer = F.when(F.col("rank") == 1, F.col("low")).otherwise(F.col("high"))

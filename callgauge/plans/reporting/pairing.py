@@ -23,21 +23,15 @@ def reconcile_pairs(reports: DataFrame) -> DataFrame:
         rules.has_status(rules.PAIRED) & rules.has_role(rules.CLIENT, rules.SERVER)
     )
     latency = F.when(F.col("processtimespan") > 0, F.col("processtimespan"))
-    sides = exact_percentiles(paired, [*_CONNECTION_DAY, "role"], latency, {"median": 50})
-
-    def count(role: str) -> Column:
-        return sum_where(rules.has_role(role), "row_count")
-
-    def median(role: str) -> Column:
-        return F.max(F.when(rules.has_role(role), F.col("median")))
-
-    return sides.groupBy(*_CONNECTION_DAY).agg(
-        count(rules.CLIENT).alias("client_reports"),
-        count(rules.SERVER).alias("server_reports"),
-        (count(rules.CLIENT) - count(rules.SERVER)).alias("count_gap"),
-        median(rules.CLIENT).alias("client_median_ms"),
-        median(rules.SERVER).alias("server_median_ms"),
-        (median(rules.CLIENT) - median(rules.SERVER)).alias("latency_gap_ms"),
+    sides = {"client": rules.has_role(rules.CLIENT), "server": rules.has_role(rules.SERVER)}
+    return exact_percentiles(paired, _CONNECTION_DAY, latency, {"median_ms": 50}, sides).select(
+        *_CONNECTION_DAY,
+        F.col("client_row_count").alias("client_reports"),
+        F.col("server_row_count").alias("server_reports"),
+        (F.col("client_row_count") - F.col("server_row_count")).alias("count_gap"),
+        "client_median_ms",
+        "server_median_ms",
+        (F.col("client_median_ms") - F.col("server_median_ms")).alias("latency_gap_ms"),
     )
 
 

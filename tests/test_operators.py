@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from callgauge.operators import joins, sampling
+from callgauge.operators import joins, percentiles, sampling
 from callgauge.operators.groups import with_rank, with_share
 from callgauge.operators.hierarchy import find_roots
 from callgauge.operators.percentiles import exact_percentiles
@@ -51,6 +51,40 @@ def test_exact_percentiles_over_the_whole_64_bit_range(spark, configure, broadca
         assert found[key,] == {"key": key, **counts, **expected}
 
 
+@pytest.mark.parametrize("task_bytes", [8, 64 * 1024, 1 << 30])
+def test_percentiles_of_subsets_whether_all_some_or_no_groups_are_crowded(
+    spark, monkeypatch, task_bytes
+):
+    monkeypatch.setattr(percentiles, "_TASK_BYTES", task_bytes)
+    rng = random.Random(2)
+    groups = {
+        "ties": [rng.randrange(50) for _ in range(333)],
+        "wide": [rng.randrange(2 ** rng.randrange(1, 63)) for _ in range(500)],
+        "extremes": [-(2**63), -7, -1, 0, 65_535, 65_536, 2**63 - 2, 2**63 - 1] * 2,
+        "only nulls": [None] * 9,
+        None: [None, 5, 70_000, 70_001, 70_002] * 6,
+    }
+    kinds = (None, 0, 1, 2)
+    rows = [(key, rng.choice(kinds), value) for key, values in groups.items() for value in values]
+    rows.append(("in no subset", None, 1))
+    members, percents = {"low": (0, 1), "high": (1, 2), "absent": (3,)}, {"p0": 0, "p95": 95}
+    subsets = {subset: F.col("kind").isin(*own) for subset, own in members.items()}
+    frame = spark.createDataFrame(rows, "key string, kind int, time bigint")
+
+    found = by_key(exact_percentiles(frame, ["key"], "time", percents, subsets), "key")
+
+    assert len(found) == len(groups) + 1
+    for (key,), row in found.items():
+        expected = {"key": key}
+        for subset, own in members.items():
+            values = [value for group, kind, value in rows if group == key and kind in own]
+            known = [value for value in values if value is not None]
+            expected |= {f"{subset}_row_count": len(values), f"{subset}_value_count": len(known)}
+            for name, percent in percents.items():
+                expected[f"{subset}_{name}"] = value_at_percent(known, percent)
+        assert row == expected
+
+
 def test_a_percentile_above_100_is_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 100"):
         exact_percentiles(spark.range(1), [], "id", {"p": 101})

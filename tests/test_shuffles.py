@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from callgauge.jobs import store
 from callgauge.jobs.store import deduplicate_reports
+from callgauge.operators import percentiles
 from callgauge.operators.joins import split_crowded
+from callgauge.plans.reporting.pairing import pair_reconciliation
 from callgauge.registry import sql_definition
 from tests.support import NOON, assert_same_table, report, rows_of, run_sql, write_tables
 
@@ -101,3 +104,38 @@ def test_copies_with_nulls_collapse_alike_whether_all_some_or_no_instants_are_cr
     rows += [dict.fromkeys(report())] * 2
     location = write_tables(tmp_path, reports_clients=rows, reports_security=rows[::3])
     assert_follows_sql(spark, deduplicate_reports, location)
+
+
+def test_both_sides_of_a_connection_are_shuffled_as_one_row(spark, tmp_path):
+    rows = [
+        report(clientorgid=client, role=role, processtimespan=time + lag)
+        for time in range(1, 501)
+        for client in "ACD"
+        for role, lag in (("CLIENT", 7), ("SERVER", 0))
+    ]
+    location = write_tables(tmp_path, reports_clients=rows)
+    with shuffled_rows(spark) as shuffled:
+        found = rows_of(pair_reconciliation(spark, location), "server_median_ms", "latency_gap_ms")
+    assert sum(shuffled) < 10
+    assert found == [(250, 7)] * 3
+
+
+def test_a_crowded_connection_is_counted_and_never_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(percentiles, "_TASK_BYTES", SMALL_TASK)
+    rows = [report(processtimespan=n % 7) for n in range(3000)] + [report(clientorgid="C")]
+    location = write_tables(tmp_path, reports_clients=rows)
+    with patch.object(percentiles, "_list_subsets", wraps=percentiles._list_subsets) as listing:
+        assert_follows_sql(spark, pair_reconciliation, location)
+    assert rows_of(listing.call_args.args[0], "clientorgid") == [("C",)]
+
+
+@pytest.mark.parametrize("task_bytes", [8, 1 << 30])
+def test_connections_with_nulls_repeats_or_one_side_are_reconciled(
+    spark, tmp_path, monkeypatch, task_bytes
+):
+    monkeypatch.setattr(percentiles, "_TASK_BYTES", task_bytes)
+    rows = [report(**{column: None}) for column in report()] * 2
+    rows += [report(role="SERVER", processtimespan=time) for time in (0, 3, 9, 2**40, 2**41)]
+    rows += [report(role="SERVER", clientorgid="", processtimespan=time) for time in (None, 0, -1)]
+    location = write_tables(tmp_path, reports_clients=rows, reports_payments=rows[::2])
+    assert_follows_sql(spark, pair_reconciliation, location)
