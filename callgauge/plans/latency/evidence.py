latency_p95_rule_comparison: rank both code lists in one small shuffle

Symptom: Comparing the code lists on 0.06 GB of reports wrote and read 299 MB of shuffle.
Evidence: Nearly every call was copied for the second code list, and counting collapsed little. 3.5 million rows with full keys were shuffled twice (140 MB each), and the two results met in a third shuffle (20 MB).
Fix: The code lists are now two subsets of one group in exact_percentiles, so an API's day travels as one row per task. Crowded APIs keep the counting search. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 268 -> 172 s, shuffle 3.31 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.55 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 151 -> 75 MB; at 6 GB of input CPU 1074 -> 473 s, shuffle 18.36 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 3.30 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 226 -> 110 MB; with hot keys, at 1 GB of input CPU 268 -> 146 s, shuffle 3.27 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 151 -> 75 MB.

@@ -1,6 +1,6 @@
 """Answers for institutions that question a latency figure."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions import rules
@@ -55,20 +55,16 @@ def find_slow_calls(reports: DataFrame) -> DataFrame:
 
 
 def compare_code_lists(reports: DataFrame) -> DataFrame:
-    """Exact daily p95 per API under the current and the older code list, from one scan."""
+    """Exact daily p95 per API under the current and the older code list, side by side."""
     in_both = ~F.col("statuscode").isin(*rules.LOCKED_OR_THROTTLED_CODES)
-    lists = F.when(in_both, F.lit([False, True])).otherwise(F.lit([False]))
-    calls = timed_calls(reports).withColumn("older", F.explode(lists))
-    found = exact_percentiles(calls, [*DAY_API, "older"], "processtimespan", {"p95": 95})
-
-    def under(older: bool, measure: str) -> Column:
-        return F.max(F.when(F.col("older") == older, F.col(measure)))
-
-    compared = found.groupBy(*DAY_API).agg(
-        under(False, "value_count").alias("qtd"),
-        under(False, "p95").alias("p95"),
-        F.coalesce(under(True, "value_count"), F.lit(0)).alias("qtd_old"),
-        under(True, "p95").alias("p95_old"),
+    lists = {"current": F.lit(True), "older": in_both}
+    found = exact_percentiles(timed_calls(reports), DAY_API, "processtimespan", {"p95": 95}, lists)
+    compared = found.select(
+        *DAY_API,
+        F.col("current_value_count").alias("qtd"),
+        F.col("current_p95").alias("p95"),
+        F.col("older_value_count").alias("qtd_old"),
+        F.col("older_p95").alias("p95_old"),
     )
     return compared.withColumn("difference", F.col("p95") - F.col("p95_old"))
 

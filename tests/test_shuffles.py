@@ -15,6 +15,7 @@ from callgauge.jobs import store
 from callgauge.jobs.store import deduplicate_reports
 from callgauge.operators import percentiles
 from callgauge.operators.joins import split_crowded
+from callgauge.plans.latency.evidence import latency_p95_rule_comparison
 from callgauge.plans.reporting.pairing import pair_reconciliation
 from callgauge.registry import sql_definition
 from tests.support import NOON, assert_same_table, report, rows_of, run_sql, write_tables
@@ -139,3 +140,33 @@ def test_connections_with_nulls_repeats_or_one_side_are_reconciled(
     rows += [report(role="SERVER", clientorgid="", processtimespan=time) for time in (None, 0, -1)]
     location = write_tables(tmp_path, reports_clients=rows, reports_payments=rows[::2])
     assert_follows_sql(spark, pair_reconciliation, location)
+
+
+def test_both_code_lists_of_an_api_are_shuffled_as_one_row(spark, tmp_path):
+    rows = [
+        report(serverorgid=server, processtimespan=time, statuscode="423" if time > 900 else "200")
+        for time in range(1, 1001)
+        for server in "BCD"
+    ]
+    location = write_tables(tmp_path, reports_clients=rows)
+    with shuffled_rows(spark) as shuffled:
+        compared = latency_p95_rule_comparison(spark, location)
+        found = rows_of(compared, "qtd", "p95", "qtd_old", "p95_old", "difference")
+    assert sum(shuffled) < 10
+    assert found == [(1000, 950, 900, 855, 95)] * 3
+
+
+@pytest.mark.parametrize("task_bytes", [8, SMALL_TASK, 1 << 30])
+def test_code_lists_are_compared_with_nulls_repeats_or_nothing_but_423(
+    spark, tmp_path, monkeypatch, task_bytes
+):
+    monkeypatch.setattr(percentiles, "_TASK_BYTES", task_bytes)
+    rows = [report(**{column: None}) for column in report()] * 2
+    rows += [report(endpoint="", statuscode="423"), report(endpoint="/idle", statuscode="429")]
+    rows += [
+        report(endpoint="/slow", statuscode=code, processtimespan=2**40 + step * int(code))
+        for step in range(75)
+        for code in ("200", "423", "529")
+    ]
+    location = write_tables(tmp_path, reports_clients=rows)
+    assert_follows_sql(spark, latency_p95_rule_comparison, location)
